@@ -43,7 +43,8 @@ def cluster_sites(events: DataFrame, max_clusters: int = MAX_CLUSTERS, seed: int
     if sites.isEmpty():
         return sites.withColumn("cluster_no", F.lit(0).cast("bigint"))
     points = sites.withColumn("features", array_to_vector(F.array(*HABITS)))
-    model = KMeans(k=max_clusters, seed=seed, maxIter=100, tol=1e-6).fit(points)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=max_clusters, seed=seed, maxIter=100, tol=1e-6, solver="row").fit(points)
     return model.transform(points).select(*sites.columns, F.col("prediction").cast("bigint").alias("cluster_no"))
 
 

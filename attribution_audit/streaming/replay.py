@@ -28,8 +28,8 @@ def replay(job: StreamJob, data_dir: str, batches: int = MIN_BATCHES) -> DataFra
         for name, columns in job.inputs.items():
             table = read_table(spark, data_dir, name)
             stored_files = len(table.inputFiles())
-            if stored_files >= batches:
-                files_per_batch = min(stored_files // batches, MAX_FILES_PER_BATCH)
+            if stored_files >= batches or table.isEmpty():
+                files_per_batch = min(max(stored_files // batches, 1), MAX_FILES_PER_BATCH)
                 streams.append(read_stream(spark, name, table_path(data_dir, name), columns, files_per_batch))
                 continue
             delivery = F.pmod(F.xxhash64(table.columns[0]), batches).alias("delivery")
