@@ -1,6 +1,9 @@
 -- The IPv4 /24 subnets with three or more fraud devices.
 WITH rejected AS (
-    SELECT *, list_transform(string_split(ip, '.'), lambda part: try_cast(part AS UTINYINT)) AS octets, octets[:3] AS prefix
+    SELECT
+        *,
+        list_transform(string_split(ip, '.'), lambda part: try_cast(part AS UTINYINT)) AS octets,
+        octets[:3] AS prefix
     FROM fraud_records
     WHERE fraud_reason IS NOT NULL AND device_id IS NOT NULL AND len(octets) = 4 AND array_to_string(octets, '.') = ip
 ),

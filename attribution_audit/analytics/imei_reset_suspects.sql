@@ -3,7 +3,8 @@
 WITH appearances AS (
     SELECT imei, os, device_id, min(install_time) AS appeared_at
     FROM inapp_events
-    WHERE install_time IS NOT NULL AND NOT regexp_full_match(imei, '[0-]*') AND NOT regexp_full_match(device_id, '[0-]*')
+    WHERE install_time IS NOT NULL
+        AND NOT regexp_full_match(imei, '[0-]*') AND NOT regexp_full_match(device_id, '[0-]*')
     GROUP BY ALL
 ),
 counted AS (

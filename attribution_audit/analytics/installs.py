@@ -67,7 +67,8 @@ def find_reset_handsets(events: DataFrame, fraud: DataFrame, min_peak: int = MIN
         *(moment, F.lit(True), -arrivals),
     ).alias("moment", "is_change", "change")
     sweep = suspects.groupBy("imei", "appeared_at").count().select("imei", marks)
-    in_view = running_total(sweep, ["imei"], slot_number(F.col("moment"), HOUR), ["moment", "is_change"], F.col("change"))
+    hour = slot_number(F.col("moment"), HOUR)
+    in_view = running_total(sweep, ["imei"], hour, ["moment", "is_change"], F.col("change"))
     peaks = (
         in_view.where(~F.col("is_change") & (F.col("running") >= min_peak))
         .groupBy("imei")

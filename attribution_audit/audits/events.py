@@ -5,12 +5,10 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attribution_audit.functions.events import is_blank, is_conversion, is_country_code
+from attribution_audit.functions.events import event_fingerprint, is_blank, is_conversion, is_country_code
 from attribution_audit.functions.measures import min_if
 from attribution_audit.functions.periods import Days
 from attribution_audit.functions.shards import shard_date
-from attribution_audit.operators.firsts import keep_first
-from attribution_audit.schemas import SOURCE_COLUMNS
 from attribution_audit.settings import CONVERSIONS
 from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sinks.workspace import new_folder
@@ -34,9 +32,10 @@ def _rules() -> dict[str, Column]:
 
 def failing_events(events: DataFrame) -> DataFrame:
     """Each event that fails some rule, once, with the names of its ``failed_rules``."""
-    failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in _rules().items())))
-    checked = events.withColumn("shard_date", shard_date()).select(*events.columns, failed.alias("failed_rules"))
-    return checked.where(F.size("failed_rules") > 0)
+    rules = _rules()
+    failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in rules.items())))
+    failing = events.withColumn("shard_date", shard_date()).where(F.greatest(*rules.values()))
+    return failing.select(*events.columns, failed.alias("failed_rules"))
 
 
 def count_failures(events: DataFrame) -> DataFrame:
@@ -59,11 +58,17 @@ def profile_deliveries(events: DataFrame) -> DataFrame:
 
     ``missed_close`` counts conversions that arrived after the last shard that their month's report reads.
     """
-    originals = keep_first(events, ["os", *SOURCE_COLUMNS], ["shard_suffix"]).withColumn("shard_date", shard_date())
-    delay = F.datediff("shard_date", F.to_date("event_time"))
-    missed_close = is_conversion() & (F.col("shard_date") > Days.month_of(F.to_date("event_time")).day_after)
+    traits = is_conversion().alias("is_conversion"), F.to_date("event_time").alias("event_day")
+    originals = events.groupBy(event_fingerprint(), "os", *traits).agg(
+        F.min_by(shard_date(), "ingest_seq").alias("shard_date")
+    )
+    after_close = F.col("shard_date") > Days.month_of(F.col("event_day")).day_after
     first_deliveries = originals.select(
-        "os", "shard_date", F.lit(True).alias("is_original"), delay.alias("delay"), missed_close.alias("missed_close")
+        "os",
+        "shard_date",
+        F.lit(True).alias("is_original"),
+        F.datediff("shard_date", "event_day").alias("delay"),
+        (F.col("is_conversion") & after_close).alias("missed_close"),
     )
     delivered = events.groupBy("os", "shard_suffix").count().select("os", shard_date().alias("shard_date"), "count")
     return (

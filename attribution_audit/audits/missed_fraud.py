@@ -12,6 +12,7 @@ from attribution_audit.operators.firsts import ARRIVAL
 from attribution_audit.operators.lookup import lookup
 from attribution_audit.operators.reconcile import reconcile
 from attribution_audit.plans.conversions import attribution_models, event_regions, scope_conversions
+from attribution_audit.plans.devices import fraud_by_view
 from attribution_audit.plans.verdicts import (
     by_export_region,
     first_verdicts,
@@ -19,7 +20,7 @@ from attribution_audit.plans.verdicts import (
     period_verdicts,
     scope_verdicts,
 )
-from attribution_audit.schemas import DEVICE, DEVICE_EVENT, PLATFORM, SLICE, VARIANT
+from attribution_audit.schemas import DEVICE, PLATFORM, SLICE
 from attribution_audit.settings import DEFAULT_SETTINGS, EXPORT_ROW_LIMIT, ReportSettings
 from attribution_audit.sources.tables import read_events, read_fraud
 
@@ -109,14 +110,8 @@ def measure_cap_impact(
 def restate(events: DataFrame, fraud: DataFrame, settings: ReportSettings) -> DataFrame:
     """The partners whose fraud devices differ between the period's last day and now."""
     views = {"close": F.col("detection_date") <= settings.period.end, "final": F.lit(True)}
-    verdicts = scope_verdicts(fraud, settings).split("view", views)
-    devices = (
-        reconcile(scope_conversions(events, settings), verdicts, ["partner"], ["fraud_reason"])
-        .where(has_values("partner"))
-        .groupBy(*DEVICE_EVENT, *VARIANT, "partner")
-        .agg(*(F.bool_or((F.col("view") == view) & is_fraud()).alias(view) for view in views))
-    )
-    at_close, final = F.col("close"), F.col("final")
+    devices = fraud_by_view(scope_conversions(events, settings), scope_verdicts(fraud, settings), views)
+    at_close, final = map(F.col, views)
     return (
         devices.groupBy(*SLICE, "partner")
         .agg(

@@ -13,6 +13,7 @@ SELECT
     count(*) FILTER (is_copy) AS copies,
     count(*) FILTER (NOT is_copy AND delay > 0) AS late_rows,
     coalesce(max(delay) FILTER (NOT is_copy AND delay > 0), 0) AS max_days_late,
-    count(label) FILTER (NOT is_copy AND shard_date > date_trunc('month', event_time) + INTERVAL 1 MONTH) AS missed_close
+    count(label) FILTER (NOT is_copy AND shard_date > date_trunc('month', event_time) + INTERVAL 1 MONTH)
+        AS missed_close
 FROM deliveries
 GROUP BY ALL

@@ -78,12 +78,11 @@ def salt(count: int) -> Column:
 
 
 def event_fingerprint() -> Column:
-    """A SHA-256 digest that two rows share when they are deliveries of the same event.
+    """A 128-bit digest that two rows share when they are deliveries of the same event.
 
-    It stands in for the platform and all source columns where only equality matters. Values are
-    written as a JSON array of text, which keeps nulls, empty strings and microseconds apart.
+    It stands in for the platform and all source columns where only equality matters. Among a
+    trillion events, the chance that any two different ones collide is below one in 10^14.
     """
-    # Adding zero turns -0.0 into 0.0, which it equals.
-    values = [F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in SOURCE_COLUMNS.items()]
-    text = F.to_json(F.array(F.col("os"), *(value.cast("string") for value in values)))
-    return F.unhex(F.sha2(text, 256))
+    # Spark's hash skips nulls, so each value is preceded by whether it is one.
+    values = ", ".join(f"{name} IS NULL, {name}" for name in ("os", *SOURCE_COLUMNS))
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")

@@ -45,7 +45,9 @@ def _bundle_links(events: DataFrame, fraud: DataFrame) -> DataFrame:
     links = events.where(~is_blank("site_id") & ~is_blank("device_id")).select(*DEVICE, "site_id").distinct()
     devices = with_flag(links.groupBy(*DEVICE).agg((F.count("*") > 1).alias("is_shared")), fraud)
     shared = F.col("is_shared")
-    carrier = F.struct(F.when(shared, F.struct(*DEVICE)).alias("device"), F.when(~shared, F.col("site_id")).alias("site"))
+    carrier = F.struct(
+        F.when(shared, F.struct(*DEVICE)).alias("device"), F.when(~shared, F.col("site_id")).alias("site")
+    )
     return (
         lookup(links, devices, DEVICE)
         .groupBy("site_id", carrier.alias("carrier"))

@@ -15,7 +15,9 @@ from attribution_audit.sinks.versions import Versions
 # Trait values are hashed to weights, so the model's size is bounded however many sites there are.
 MIN_WEIGHTS = 1 << 14
 MAX_WEIGHTS = 1 << 22
-MAX_ITERATIONS = 100
+
+# Each iteration is a pass over the examples, and held-out quality stops improving before this many.
+MAX_ITERATIONS = 20
 
 
 def delay_band(earlier: str, later: str) -> Column:
@@ -38,16 +40,22 @@ class Classifier:
 
     def train(self, rows: DataFrame, label: str) -> None:
         """Fit and save the model. Without examples of both outcomes it only learns their smoothed share."""
-        examples, positives = rows.agg(F.count("*"), F.count_if(label)).first()
-        weights = min(max(1 << examples.bit_length(), MIN_WEIGHTS), MAX_WEIGHTS)
+        examples, positives, *cardinalities = rows.agg(
+            F.count("*"), F.count_if(label), *map(F.approx_count_distinct, self.traits.values())
+        ).first()
+        weights = min(max(4 << sum(cardinalities).bit_length(), MIN_WEIGHTS), MAX_WEIGHTS)
         version = self.versions.next_folder()
         is_fitted = 0 < positives < examples
         if is_fitted:
+            # Rows that are alike in every trait become one weighted example.
+            alike = rows.groupBy(*self._trait_values(), F.col(label).cast("double").alias("label")).count()
             regression = LogisticRegression(
-                regParam=1 / (self.prior_variance * examples), standardization=False, maxIter=MAX_ITERATIONS
+                weightCol="count",
+                regParam=1 / (self.prior_variance * examples),
+                standardization=False,
+                maxIter=MAX_ITERATIONS,
             )
-            examples_by_trait = self._with_features(rows, weights).withColumn("label", F.col(label).cast("double"))
-            regression.fit(examples_by_trait).save(f"{self.versions.path}/{version}/regression")
+            regression.fit(self._hash(alike, weights)).save(f"{self.versions.path}/{version}/regression")
         share = (positives + 1) / (examples + 2)
         self.versions.complete(version, [version], weights=weights, is_fitted=is_fitted, share=share)
 
@@ -57,15 +65,19 @@ class Classifier:
         if not saved["is_fitted"]:
             return rows.withColumn("score", F.lit(saved["share"]))
         model = LogisticRegressionModel.load(f"{self.versions.path}/{saved['live'][0]}/regression")
-        scored = model.transform(self._with_features(rows, saved["weights"]))
+        scored = model.transform(self._hash(rows.select("*", *self._trait_values()), saved["weights"]))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
-    def _with_features(self, rows: DataFrame, weights: int) -> DataFrame:
-        values = {
-            f"trait_{name}": F.concat_ws("=", F.lit(name), trait.cast("string")) for name, trait in self.traits.items()
-        }
-        hasher = FeatureHasher(numFeatures=weights, inputCols=list(values), outputCol="features")
-        return hasher.transform(rows.withColumns(values))
+    def _trait_values(self) -> list[Column]:
+        """Each trait as never-null text: ``name=value``, or the bare name for null."""
+        return [
+            F.concat_ws("=", F.lit(name), trait.cast("string")).alias(f"trait_{name}")
+            for name, trait in self.traits.items()
+        ]
+
+    def _hash(self, rows: DataFrame, weights: int) -> DataFrame:
+        columns = [f"trait_{name}" for name in self.traits]
+        return FeatureHasher(numFeatures=weights, inputCols=columns, outputCol="features").transform(rows)
 
 
 def measure_quality(scored: DataFrame, label: str) -> DataFrame:

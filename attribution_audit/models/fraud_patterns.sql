@@ -3,14 +3,15 @@
 WITH combinations AS (
     SELECT
         media_source, site_id, country_code, carrier, match_type, attributed_touch_type, ad_type,
-        7 - bit_count(grouping(media_source, site_id, country_code, carrier, match_type, attributed_touch_type, ad_type))
-            AS width,
+        7 - bit_count(
+            grouping(media_source, site_id, country_code, carrier, match_type, attributed_touch_type, ad_type)
+        )::BIGINT AS width,
         count(*) AS total,
         count(*) FILTER (is_fraud) AS fraud
     FROM judged_conversions
     GROUP BY CUBE (media_source, site_id, country_code, carrier, match_type, attributed_touch_type, ad_type)
 )
-SELECT * EXCLUDE (all_total, all_fraud) REPLACE (width::BIGINT AS width), (fraud / total) / (all_fraud / all_total) AS lift
+SELECT * EXCLUDE (all_total, all_fraud), (fraud / total) / (all_fraud / all_total) AS lift
 FROM (SELECT *, max(total) OVER () AS all_total, max(fraud) OVER () AS all_fraud FROM combinations)
 WHERE width > 0
     AND width = list_count([media_source, site_id, country_code, carrier, match_type, attributed_touch_type, ad_type])

@@ -26,7 +26,11 @@ def describe_sites(events: DataFrame) -> DataFrame:
     """Each site with enough registrations, and the share of them that shows each habit."""
     to_install = seconds_between("attributed_touch_time", "install_time")
     to_register = seconds_between("install_time", "event_time")
-    shows = to_install < FAST_INSTALL_SECONDS, to_install > SLOW_INSTALL_SECONDS, to_register < FAST_REGISTRATION_SECONDS
+    shows = (
+        to_install < FAST_INSTALL_SECONDS,
+        to_install > SLOW_INSTALL_SECONDS,
+        to_register < FAST_REGISTRATION_SECONDS,
+    )
     shares = ((F.count_if(shown) / F.count("*")).alias(habit) for habit, shown in zip(HABITS, shows, strict=True))
     return (
         events.where(is_named(REGISTRATION))

@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, staging: Staging) -> DataFrame:
     leaders = steps.pop()
     for earlier in reversed(steps):
         later = leaders.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        leaders = lookup(earlier, later, ["leader"], "left").select("node", F.coalesce("final", "leader").alias("leader"))
+        followed = lookup(earlier, later, ["leader"], "left")
+        leaders = followed.select("node", F.coalesce("final", "leader").alias("leader"))
     return leaders
 
 

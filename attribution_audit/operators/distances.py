@@ -17,7 +17,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame, staging: Staging) -> D
     from the frontier to its groups and on to their members, so a group of n nodes costs n rows, not
     n squared. The search runs until the frontier is empty. The result reads from ``staging``.
     """
-    levels = [staging.save(sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source")))]
+    starts = sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
+    levels = [staging.save(starts)]
     for hops in count(1):
         groups = lookup(links, levels[-1], ["node"]).groupBy("group").agg(F.min("source").alias("source"))
         reached = lookup(links, groups, ["group"]).select("node", F.lit(hops).alias("hops"), "source")

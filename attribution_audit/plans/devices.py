@@ -1,6 +1,6 @@
 """The per-device tables of the report: unique converting devices, and each partner's segments of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from attribution_audit.operators.reconcile import reconcile
 from attribution_audit.operators.scopes import ScopedRows
 from attribution_audit.plans.conversions import scope_conversions
 from attribution_audit.plans.verdicts import scope_verdicts
-from attribution_audit.schemas import DEVICE_EVENT, PLATFORM, SOURCE_COLUMNS
+from attribution_audit.schemas import DEVICE_EVENT, PLATFORM, SOURCE_COLUMNS, VARIANT
 from attribution_audit.settings import ReportSettings
 
 # The verdict's columns in the device table. Those that events have too are prefixed.
@@ -52,6 +52,19 @@ def credited_devices(
     return reconcile(conversions, verdicts, ["partner", *event_columns], verdict_columns).where(has_values("partner"))
 
 
+def fraud_by_view(
+    conversions: ScopedRows, verdicts: ScopedRows, views: Mapping[str, Column], verdict_order: Column | None = None
+) -> DataFrame:
+    """Each credited device with one column per view of the verdicts: whether it is fraud in that view."""
+    viewed = verdicts.split("view", views)
+    return (
+        reconcile(conversions, viewed, ["partner"], ["fraud_reason"], verdict_order=verdict_order)
+        .where(has_values("partner"))
+        .groupBy(*DEVICE_EVENT, *VARIANT, "partner")
+        .agg(*(F.bool_or((F.col("view") == view) & is_fraud()).alias(view) for view in views))
+    )
+
+
 def partner_segments(devices: DataFrame) -> DataFrame:
     """Each credited device once per segment. Segments overlap: a device can be both clean and organic."""
     segments = {"All": F.lit(True), "Fraud": is_fraud(), "OrganicFraud": is_organic(), "Clean": ~is_fraud()}

@@ -1,3 +1,3 @@
 -- Every event with its credited partner.
-SELECT * REPLACE (CASE WHEN partner IS NULL AND ends_with(media_source, '_int') THEN media_source ELSE partner END AS partner)
+SELECT * REPLACE (if(partner IS NULL AND ends_with(media_source, '_int'), media_source, partner) AS partner)
 FROM inapp_events

@@ -1,5 +1,6 @@
 """The monthly run: from event shards and raw fraud downloads to every table of every variant."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -45,8 +46,8 @@ def publish_month(
     Besides the six tables, the folder gets ``delivery``, the device table as size-limited CSV parts,
     and ``unusable_downloads``, the files whose fraud is missing from the report and why.
 
-    Devices are reconciled once and staged, and every table is derived from that copy. Each table is
-    replaced whole, so running the month again finishes a stopped run and changes nothing otherwise.
+    Devices are reconciled once, and the other tables are derived from the stored result. Each table
+    is replaced whole, so running the month again finishes a stopped run and changes nothing otherwise.
     """
     spark = events.sparkSession
     folder = period_folder(output, settings.period)
@@ -54,29 +55,28 @@ def publish_month(
     verdicts = scope_downloaded_verdicts(downloads, settings)
     unusable = unusable_downloads(period_downloads(downloads, settings.period))
 
+    def publish(table: outputs.ReportTable, rows: DataFrame) -> Callable[[], StoredTable]:
+        return partial(table.per_variant().write, rows, folder)
+
+    first_writes = [
+        publish(outputs.USER_EVENTS, user_events(conversions, verdicts, download_order())),
+        publish(outputs.PARTNER_LIST, list_partners(conversions)),
+        partial(StoredTable(spark, f"{folder}/unusable_downloads").replace, unusable),
+    ]
+    devices, partners = (table.read() for table in run_together(spark, first_writes)[:2])
+
     with Staging(spark) as staging:
-        devices, partners, _ = run_together(
-            spark,
-            [
-                partial(staging.save, user_events(conversions, verdicts, download_order())),
-                partial(staging.save, list_partners(conversions)),
-                partial(StoredTable(spark, f"{folder}/unusable_downloads").replace, unusable),
-            ],
-        )
         summary = staging.save(rank_partners(count_devices(devices, partners, settings.conversions)))
-        pivot = to_pivot(summary, settings.conversions)
-        tables = {
-            outputs.USER_EVENTS: devices,
-            outputs.SEGMENTS: outputs.with_partner_folder(partner_segments(devices)),
-            outputs.PARTNER_LIST: partners,
-            outputs.SUMMARY: summary,
-            outputs.CHARTS: to_chart_series(summary),
-            outputs.PIVOT: pivot.withColumnsRenamed(pivot_headers(settings.conversions)),
-        }
-        writes = [partial(table.per_variant().write, rows, folder) for table, rows in tables.items()]
-        run_together(spark, [partial(write_parts, devices, VARIANT, f"{folder}/delivery", max_part_bytes), *writes])
+        pivot = to_pivot(summary, settings.conversions).withColumnsRenamed(pivot_headers(settings.conversions))
+        other_writes = [
+            partial(write_parts, devices, VARIANT, f"{folder}/delivery", max_part_bytes),
+            publish(outputs.SEGMENTS, outputs.with_partner_folder(partner_segments(devices))),
+            publish(outputs.CHARTS, to_chart_series(summary)),
+            publish(outputs.PIVOT, pivot),
+            publish(outputs.SUMMARY, summary),
+        ]
+        stored = run_together(spark, other_writes)[-1].read()
 
-    stored = outputs.SUMMARY.per_variant().under(spark, folder).read()
     period = settings.period
     return stored.select(F.lit(period.start).alias("period_start"), F.lit(period.end).alias("period_end"), "*")
 

@@ -1,26 +1,13 @@
 -- The summary of March 2024 with fraud taken from the raw downloads.
--- uses: load_fraud_exports, first_conversion_per_device, partner_event_grid
-WITH verdicts AS (
-    SELECT upper(r.export_region) AS region, r.os, event_name, device_id, fraud_reason, rejected_reason_value
-    FROM load_fraud_exports AS r JOIN fraud_export_files AS f USING (file_id)
-    WHERE period_start = DATE '2024-03-01' AND period_end = DATE '2024-03-31' AND r.export_region IN ('ru', 'all')
-    QUALIFY row_number() OVER (PARTITION BY r.export_region, r.os, event_name, device_id ORDER BY file_id, record_no) = 1
-),
-devices AS (
-    SELECT e.*, fraud_reason, rejected_reason_value
-    FROM first_conversion_per_device AS e
-    LEFT JOIN verdicts AS f
-        ON f.region = e.region AND f.os = e.os AND f.event_name = e.event_name
-        AND f.device_id IS NOT DISTINCT FROM e.device_id
-),
-counts AS (
+-- uses: partner_event_grid, downloaded_user_events
+WITH counts AS (
     SELECT
         region, model, os, event_name, partner,
         count(fraud_reason) AS fraud,
         count(*) FILTER (rejected_reason_value = 'organic') AS organic_fraud,
         count(ingest_seq) - count(fraud_reason) AS clean,
         count(ingest_seq) AS total
-    FROM partner_event_grid LEFT JOIN devices USING (region, model, os, event_name, partner)
+    FROM partner_event_grid LEFT JOIN downloaded_user_events USING (region, model, os, event_name, partner)
     GROUP BY ALL
 )
 SELECT

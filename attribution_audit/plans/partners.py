@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from attribution_audit.functions.events import has_values
 from attribution_audit.functions.measures import fraud_counts, percent_of_total
+from attribution_audit.operators.reconcile import reconcile
 from attribution_audit.operators.scopes import ScopedRows
 from attribution_audit.plans.conversions import scope_conversions
-from attribution_audit.plans.devices import OUTCOME_COLUMNS, credited_devices
+from attribution_audit.plans.devices import OUTCOME_COLUMNS
+from attribution_audit.plans.verdicts import scope_verdicts
 from attribution_audit.schemas import PLATFORM, SLICE
 from attribution_audit.settings import ReportSettings
 
@@ -63,8 +65,9 @@ def rank_partners(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def period_counts(events: DataFrame, fraud: DataFrame, settings: ReportSettings) -> DataFrame:
     """:func:`count_devices` of a period, from the events and the landed fraud feed."""
-    partners = list_partners(scope_conversions(events, settings))
-    return count_devices(credited_devices(events, fraud, settings), partners, settings.conversions)
+    conversions = scope_conversions(events, settings)
+    devices = reconcile(conversions, scope_verdicts(fraud, settings), ["partner"], OUTCOME_COLUMNS)
+    return count_devices(devices, list_partners(conversions), settings.conversions)
 
 
 def summarize(events: DataFrame, fraud: DataFrame, settings: ReportSettings) -> DataFrame:

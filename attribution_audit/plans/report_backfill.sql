@@ -54,5 +54,6 @@ SELECT
     *,
     round(fraud / (total + 1e-4), 4) * 100 AS fraud_pct,
     round(organic_fraud / (total + 1e-4), 4) * 100 AS organic_fraud_pct,
-    row_number() OVER (PARTITION BY period_start, region, model, os, event_name ORDER BY total DESC, partner) AS position
+    row_number() OVER (PARTITION BY period_start, region, model, os, event_name ORDER BY total DESC, partner)
+        AS position
 FROM counts

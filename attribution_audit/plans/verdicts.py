@@ -20,11 +20,19 @@ from attribution_audit.sources.tables import read_fraud
 VERDICT_DETAILS = ("attributed_touch_time", "install_time", "fraud_reason", "detection_date", "rejected_reason_value")
 
 
+def in_country(country: str) -> Column:
+    """Whether a verdict is from the country, which the tracker spells in any case.
+
+    Listing the spellings, unlike changing the column's case, gives a filter that reaches the scan.
+    """
+    spellings = product(*((letter.upper(), letter.lower()) for letter in country))
+    return F.col("country_code").isin(*map("".join, spellings))
+
+
 def period_verdicts(fraud: DataFrame, settings: ReportSettings, days: Days | None = None) -> ScopedRows:
-    """All verdicts on conversions of the period, by region. The tracker spells countries in any case."""
+    """All verdicts on conversions of the period, by region."""
     days = days or Days.of(settings.period)
-    spellings = map("".join, product(*((letter.upper(), letter.lower()) for letter in settings.country)))
-    regions = {ALL_COUNTRIES: F.lit(True), settings.country: F.col("country_code").isin(*spellings)}
+    regions = {ALL_COUNTRIES: F.lit(True), settings.country: in_country(settings.country)}
     verdicts = fraud.where(is_conversion(settings.conversions) & days.hold("event_time"))
     return ScopedRows.whole(verdicts).split("region", regions)
 

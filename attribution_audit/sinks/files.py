@@ -54,3 +54,7 @@ class Files:
     def remove_folder(self, path: str) -> None:
         system, resolved = self._resolve(path)
         system.delete(resolved, True)
+
+    def remove_folder_at_exit(self, path: str) -> None:
+        system, resolved = self._resolve(path)
+        system.deleteOnExit(resolved)

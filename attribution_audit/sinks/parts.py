@@ -61,6 +61,8 @@ def read_parts(spark: SparkSession, path: str) -> DataFrame:
         header=True,
         multiLine=True,
         escape='"',
+        # Left unset, this is the NUL character, which the reader would then drop from texts.
+        charToEscapeQuoteEscaping='"',
         lineSep="\n",
         # With a null token that no text equals, only an unquoted empty field is read as null.
         nullValue=uuid4().hex,

@@ -37,8 +37,11 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into a table that stays for as long as results built on it may be read."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+    """Compute ``rows`` once, into a table that results can be built on until the application ends."""
+    folder = new_folder(rows.sparkSession, purpose)
+    written = _write_and_read(rows, folder)
+    Files(rows.sparkSession).remove_folder_at_exit(folder)
+    return written
 
 
 class Staging:

@@ -41,7 +41,8 @@ def apply_screen(rows: DataFrame, screen: DataFrame) -> DataFrame:
     any_block = screen.select("blocks").first()
     blocks = any_block.blocks if any_block else 1
     all_set = F.least(*(F.zeroifnull(word).bitwiseAND(_bit(word)) != 0 for word in WORDS))
-    return rows.select("*", _block(blocks)).join(screen, "block", "left").select(*rows.columns, all_set.alias("suspect"))
+    probed = rows.select("*", _block(blocks)).join(screen, "block", "left")
+    return probed.select(*rows.columns, all_set.alias("suspect"))
 
 
 def fraud_device_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -104,7 +104,7 @@ def download_records(downloads: DataFrame, columns: Sequence[str] = NEEDED_COLUM
     """
     request = downloads.drop("csv_text").columns
     usable_text = F.when(F.col("problem").isNull(), F.col("csv_text"))
-    files = inspect_downloads(downloads).select(
+    files = inspect_downloads(_on_every_core(downloads)).select(
         *request,
         usable_text.alias("text"),
         F.size("header").alias("width"),
@@ -124,6 +124,12 @@ def download_records(downloads: DataFrame, columns: Sequence[str] = NEEDED_COLUM
     )
 
 
+def _on_every_core(downloads: DataFrame) -> DataFrame:
+    """Downloads compress so well that much parsing can hide in one input split. A large table is left as it is."""
+    cores = downloads.sparkSession.sparkContext.defaultParallelism
+    return downloads.repartition(cores, "file_id") if downloads.rdd.getNumPartitions() * 2 <= cores else downloads
+
+
 def parse_record_times(records: DataFrame) -> DataFrame:
     """Type the three times and the detection date, with times in the report's zone.
 

@@ -24,6 +24,7 @@ from attribution_audit.streaming.replay import replay
 
 # The clocks of the two feeds may differ by this much for the same moment.
 MATCH_TOLERANCE_SECONDS = 5 * MINUTE
+MATCH_SLOT_SECONDS = 30 * MINUTE
 MATCH_SALTS = 4
 
 ALERT_COLUMNS = {
@@ -62,23 +63,22 @@ class FraudMatches(StreamJob):
     def writer(self, events: DataFrame, fraud: DataFrame) -> DataStreamWriter:
         can_match = is_conversion() & ~is_blank("device_id") & has_values("event_time")
         time, tolerance = F.col("event_time"), seconds(MATCH_TOLERANCE_SECONDS)
-        slot_seconds = 2 * MATCH_TOLERANCE_SECONDS
         conversions = events.where(can_match).select(
             F.col("ingest_seq").alias("event_seq"),
             *DEVICE_EVENT,
             "event_time",
             credited_partner(),
-            slot_number(time, slot_seconds).alias("slot"),
+            slot_number(time, MATCH_SLOT_SECONDS).alias("slot"),
             salt(self.salts).alias("salt"),
         )
-        # The two ends of a verdict's range are one slot apart, so they name the two slots it overlaps.
-        slots = F.array(slot_number(time - tolerance, slot_seconds), slot_number(time + tolerance, slot_seconds))
+        # A verdict's range is shorter than a slot, so its two ends name every slot that it overlaps.
+        ends = (slot_number(end, MATCH_SLOT_SECONDS) for end in (time - tolerance, time + tolerance))
         verdicts = fraud.where(can_match & is_fraud()).select(
             F.col("ingest_seq").alias("fraud_seq"),
             *DEVICE_EVENT,
             time.alias("verdict_time"),
             "fraud_reason",
-            F.explode(slots).alias("slot"),
+            F.explode(F.array_distinct(F.array(*ends))).alias("slot"),
             F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1).cast("bigint"))).alias("salt"),
         )
         alerts = (

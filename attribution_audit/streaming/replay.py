@@ -1,6 +1,8 @@
 """Feed stored tables to a streaming job in several batches, to build its result from history."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attribution_audit.sinks.files import Files
@@ -15,32 +17,49 @@ MIN_BATCHES = 3
 def replay(job: StreamJob, data_dir: str, batches: int = MIN_BATCHES) -> DataFrame:
     """Run a new ``job`` over every row of its input tables in at least ``batches`` batches, and read its result.
 
-    A table of many files is streamed where it lies. One of too few files is dealt into deliveries
-    that reach a staged inbox one at a time; the job stops after each and resumes from its checkpoint.
+    The job stops whenever it has caught up, and resumes from its checkpoint after the next delivery.
     """
-    spark, files = job.spark, Files(job.spark)
-    if files.exists(job.checkpoint):
+    spark = job.spark
+    if Files(spark).exists(job.checkpoint):
         raise ValueError(f"the job under {job.path} has already run, so a replay would count rows twice")
 
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with Staging(spark) as staging, session_defaults(spark, state_partitions):
-        streams = []
-        for name, columns in job.inputs.items():
-            table = read_table(spark, data_dir, name)
-            stored_files = len(table.inputFiles())
-            if stored_files >= batches or table.isEmpty():
-                files_per_batch = min(max(stored_files // batches, 1), MAX_FILES_PER_BATCH)
-                streams.append(read_stream(spark, name, table_path(data_dir, name), columns, files_per_batch))
-                continue
-            delivery = F.pmod(F.xxhash64(table.columns[0]), batches).alias("delivery")
-            table.select(*columns, delivery).write.partitionBy("delivery").parquet(f"{staging.folder}/{name}/waiting")
-            files.make_folder(f"{staging.folder}/{name}/inbox")
-            streams.append(read_stream(spark, name, f"{staging.folder}/{name}/inbox/*", columns))
-
-        for number in range(batches):
-            for name in job.inputs:
-                waiting = f"{staging.folder}/{name}/waiting/delivery={number}"
-                if files.exists(waiting):
-                    files.move(waiting, f"{staging.folder}/{name}/inbox/{number}")
-            job.run(*streams)
+    with Staging(spark) as staging:
+        feeds = [_Feed(spark, data_dir, name, columns, staging, batches) for name, columns in job.inputs.items()]
+        # Every shuffle partition is a state store with files of its own, and a few input files need only a few.
+        few_stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with session_defaults(spark, few_stores if all(feed.is_staged for feed in feeds) else {}):
+            for number in range(batches):
+                for feed in feeds:
+                    feed.deliver(number)
+                job.run(*(feed.stream for feed in feeds))
     return job.read()
+
+
+class _Feed:
+    """A stored table as a ``stream``.
+
+    A table of many files is streamed where it lies. One with too few files to make several batches
+    is dealt into staged deliveries, which reach the stream's inbox one at a time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], staging: Staging, batches: int
+    ) -> None:
+        self._files = Files(spark)
+        self._waiting, self._inbox = f"{staging.folder}/{name}/waiting", f"{staging.folder}/{name}/inbox"
+        table = read_table(spark, data_dir, name)
+        files_per_batch = min(len(table.inputFiles()) // batches, MAX_FILES_PER_BATCH)
+        self.is_staged = files_per_batch == 0 and not table.isEmpty()
+        if self.is_staged:
+            row_number = table.columns[0]
+            delivery = F.pmod(F.xxhash64(row_number), batches).alias("delivery")
+            table.select(*columns, delivery).write.partitionBy("delivery").parquet(self._waiting)
+            self._files.make_folder(self._inbox)
+            self.stream = read_stream(spark, name, f"{self._inbox}/*", columns)
+        else:
+            self.stream = read_stream(spark, name, table_path(data_dir, name), columns, max(files_per_batch, 1))
+
+    def deliver(self, number: int) -> None:
+        delivery = f"{self._waiting}/delivery={number}"
+        if self._files.exists(delivery):
+            self._files.move(delivery, f"{self._inbox}/{number}")

@@ -24,9 +24,17 @@ COSTS = [None, 0.0, -0.0, -1.0, 1.25, 2.5, math.nan, math.inf]
 TEXTS = [None, "", " a ", 'say "b", c', "line\nbreak", "crlf\r\n", "back\\slash\\", "#", "日本"]
 REASONS = ["bots", "bots", "click_flood", "", None]
 REJECTIONS = ["organic", "organic", "Organic", "contributor1", None]
-ADDRESSES = ["10.0.0.1", "10.0.0.2", "9.0.0.1", "10.10.0.255", "10.2.0.0", "10.0.0.256", "10.00.0.1", "10.0.0.1\n", "::1"]
+ADDRESSES = ["10.0.0.1", "10.0.0.2", "9.0.0.1", "10.10.0.255", "10.2.0.0"]
+BAD_ADDRESSES = ["10.0.0.256", "10.00.0.1", "10.0.0.1\n", "::1"]
 REVENUES = ["10", "-0.5", "999999999999.99", "1.234", "1e3", " 1", "5\n", "١٢", "", None]
-BAD_TIMES = ["2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-3-1 1:2:3", "2024-03-01T10:00:00", " 2024-03-01", "soon"]
+BAD_TIMES = [
+    "2024-02-30 10:00:00",
+    "2024-03-01 24:00:00",
+    "2024-3-1 1:2:3",
+    "2024-03-01T10:00:00",
+    " 2024-03-01",
+    "soon",
+]
 
 # Month edges, a daylight-saving change and the end of observation.
 ANCHORS = [
@@ -91,7 +99,7 @@ def _verdict(random: Random, event: dict) -> dict:
         "fraud_reason": random.choice(REASONS),
         "rejected_reason_value": random.choice(REJECTIONS),
         "detection_date": random.choice([None, date(2024, 3, 3), date(2024, 3, 31), date(2024, 4, 1)]),
-        "ip": _sometimes_null(random, random.choice(ADDRESSES)),
+        "ip": _sometimes_null(random, random.choice(ADDRESSES + BAD_ADDRESSES)),
         "event_revenue": random.choice(REVENUES),
         "event_revenue_currency": random.choice(["RUB", "rub", None]),
         **{

@@ -5,6 +5,7 @@ import gzip
 import io
 from collections import defaultdict
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -18,7 +19,8 @@ from attribution_audit.sinks.tables import KeyedTable, StoredTable
 from attribution_audit.sinks.workspace import Staging, new_folder, shared_folder
 from tests.compare import assert_rows, plan_of, rows
 
-AWKWARD_TEXTS = [None, "", " a ", '"', '""', 'a"', "\\", '\\"', "a\\", "a,b", "\n", "a\r\nb", "\r", "#", "null", "ж😀"]
+QUOTING_TRAPS = [None, "", " a ", '"', '""', 'a"', '" ,', "\\", '\\"', "a\\", "a,b", "#", "null"]
+SPECIAL_CHARACTERS = ["\n", "\n\n", "a\r\nb", "\r", "\t", "\0", 'a\0\0"\0', "ж😀", "\N{BYTE ORDER MARK}"]
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, output):
@@ -73,7 +75,8 @@ def test_upserts_replace_by_key_across_compactions(spark, output):
 @pytest.mark.parametrize("max_bytes", [700, 5_000, 10**6])
 def test_parts_stay_under_the_limit_and_lose_nothing(spark, output, max_bytes):
     random = Random(0)
-    texts = [*AWKWARD_TEXTS, "y" * 400, "z" * 900, *("é" * random.randrange(40) for _ in range(120))]
+    texts = [*QUOTING_TRAPS, *SPECIAL_CHARACTERS, "y" * 400, "z" * 900]
+    texts += ["é" * random.randrange(40) for _ in range(120)]
     moment, day = datetime(2024, 3, 10, 2, 30, 0, 1), date(2024, 3, 10)
     values = [("big", number, text, 0.1 * number, moment, day) for number, text in enumerate(texts)]
     values.append(("small", None, None, None, None, None))
@@ -98,6 +101,13 @@ def test_parts_stay_under_the_limit_and_lose_nothing(spark, output, max_bytes):
     assert all(sizes[team][part] == size for team, part, size in rows(delivered, "team", "part_no", "part_bytes"))
 
 
+def test_every_short_text_of_special_characters_survives_delivery(spark, output):
+    texts = ["".join(characters) for length in range(6) for characters in product('a ",\\\r\n\0', repeat=length)]
+    frame = spark.createDataFrame([("g", text, None, text) for text in texts], "g string, a string, b string, c string")
+    write_parts(frame, ["g"], output, 100_000)
+    assert rows(read_parts(spark, output), *frame.columns) == rows(frame)
+
+
 def test_a_group_that_just_fits_has_one_part_and_a_rerun_leaves_none_stale(spark, output):
     frame = spark.createDataFrame([("a", "x" * 50), ("a", "y")], "g string, t string")
     exact = len('g,t\n"a",""\n"a","y"\n') + 50
