@@ -58,7 +58,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if len(rewrite) < len(set(options.rewrite)):
         raise SystemExit(f"--rewrite takes months that a run reports: {', '.join(f'{m.start:%Y-%m}' for m in months)}")
     events, fraud = read_events(spark, options.data), read_fraud(spark, options.data)
-    return backfill(events, fraud, months, options.output, rewrite=rewrite)
+    return backfill(events, fraud, months, options.output, _settings(options), rewrite)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -79,39 +79,38 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data_help = "folder that holds the input tables"
-    rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument(
-        "--as-of", type=date.fromisoformat, default=date.today(), help="run date; the month before it is reported"
-    )
-    rules.add_argument("--country", default=HOME_COUNTRY, help="country that gets a region of its own")
-    rules.add_argument("--window-days", type=int, default=CONVERSION_WINDOW_DAYS, help="window of the NEW model")
-    rules.add_argument("--fraud-row-cap", type=int, help="cut the landed fraud feed as a row-limited export would")
-    target = argparse.ArgumentParser(add_help=False)
-    target.add_argument("--output", required=True, help="folder to publish into")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--output", required=True, help="folder to publish into")
+    common.add_argument("--country", default=HOME_COUNTRY, help="country that gets a region of its own")
+    common.add_argument("--window-days", type=int, default=CONVERSION_WINDOW_DAYS, help="window of the NEW model")
+    common.set_defaults(as_of=date.today(), fraud_row_cap=None)
 
     parser = argparse.ArgumentParser(prog="attribution-audit", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    monthly = commands.add_parser("monthly", parents=[rules, target], help="publish a month's whole report")
-    monthly.add_argument("--data", help=data_help)
+    monthly = commands.add_parser("monthly", parents=[common], help="publish a month's whole report")
     monthly.add_argument(
-        "--shards", nargs=2, action="append", metavar=("OS", "PREFIX"), help="read a platform's shard folders instead"
+        "--shards", nargs=2, action="append", metavar=("OS", "PREFIX"), help="take events from these shard folders"
     )
-    monthly.add_argument("--downloads", help="read a folder of CSV downloads instead")
+    monthly.add_argument("--downloads", help="take fraud from this folder of CSV downloads")
     monthly.add_argument("--part-bytes", type=int, default=DELIVERY_PART_BYTES, help="size limit of a delivery part")
     monthly.set_defaults(action=_monthly)
 
-    rebuild = commands.add_parser("backfill", parents=[target], help="store the summary of every requested month")
-    rebuild.add_argument("--data", required=True, help=data_help)
+    rebuild = commands.add_parser("backfill", parents=[common], help="store the summary of every requested month")
     rebuild.add_argument("--rewrite", nargs="+", default=[], metavar="YYYY-MM", help="stored months to make again")
     rebuild.set_defaults(action=_backfill)
 
-    run = commands.add_parser("run", parents=[rules, target], help="run one job and store its result")
+    run = commands.add_parser("run", parents=[common], help="run one job and store its result")
     run.add_argument("job", choices=find_jobs(), metavar="JOB", help="a name from the list command")
-    run.add_argument("--data", required=True, help=data_help)
     run.set_defaults(action=_run)
+
+    for command in (monthly, rebuild, run):
+        command.add_argument("--data", required=command is not monthly, help="folder that holds the input tables")
+    for command in (monthly, run):
+        command.add_argument("--as-of", type=date.fromisoformat, help="run date; the month before it is reported")
+    for command in (rebuild, run):
+        command.add_argument("--fraud-row-cap", type=int, help="cut the landed fraud feed as a limited export would")
     return parser
 
 

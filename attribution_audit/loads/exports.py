@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attribution_audit.functions.periods import Days
+from attribution_audit.schemas import TIME_COLUMNS
 from attribution_audit.sinks.concurrent import run_together
 from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sinks.workspace import materialize, new_folder
-from attribution_audit.sources.downloads import (
-    NEEDED_COLUMNS,
-    TIME_COLUMNS,
-    download_records,
-    parse_record_times,
-    unusable_downloads,
-)
+from attribution_audit.sources.downloads import NEEDED_COLUMNS, download_records, parse_record_times, unusable_downloads
 from attribution_audit.sources.tables import read_downloads
 
 RECORD = ("file_id", "record_no")

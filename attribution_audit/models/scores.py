@@ -12,7 +12,7 @@ from attribution_audit.functions.times import days, midnight
 from attribution_audit.models.classifier import Classifier, delay_band, measure_quality
 from attribution_audit.operators.firsts import earliest, keep_first
 from attribution_audit.plans.history import judged_conversions
-from attribution_audit.schemas import DEVICE
+from attribution_audit.schemas import DEVICE, TIME_COLUMNS
 from attribution_audit.settings import FIRST_DEPOSIT, REGISTRATION, Period
 from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sinks.workspace import materialize, new_folder
@@ -24,7 +24,6 @@ DEFAULT_SCORED_PERIOD = Period(DEFAULT_SCORED_FROM, date(2024, 3, 31))
 
 DEPOSIT_HORIZON_DAYS = 7
 
-TIMES = ("attributed_touch_time", "install_time", "event_time")
 FRAUD_TRAITS = ("site_id", "media_source", "carrier", "match_type", "attributed_touch_type")
 DEPOSIT_TRAITS = ("media_source", "country_code", "attributed_touch_type")
 
@@ -53,7 +52,7 @@ def score_conversions(events: DataFrame, fraud: DataFrame, scored_from: date, ou
     The later verdicts serve only as ``is_fraud`` and for the ``held_out_quality`` table under ``output``.
     """
     spark = events.sparkSession
-    conversions = materialize(judged_conversions(events, fraud, ["ingest_seq", *TIMES, *FRAUD_TRAITS]), "judged")
+    conversions = materialize(judged_conversions(events, fraud, ["ingest_seq", *TIME_COLUMNS, *FRAUD_TRAITS]), "judged")
     is_past = F.col("event_time") < midnight(scored_from)
     classifier = fraud_classifier(spark, output)
     classifier.train(conversions.where(is_past), "is_fraud")
@@ -67,7 +66,7 @@ def label_registrations(events: DataFrame) -> DataFrame:
     registrations = keep_first(
         events.where(is_named(REGISTRATION) & has_values("device_id", "event_time")),
         DEVICE,
-        [*TIMES, *DEPOSIT_TRAITS],
+        [*TIME_COLUMNS, *DEPOSIT_TRAITS],
         order=earliest("event_time"),
     )
     registered_at = F.col("event_time")

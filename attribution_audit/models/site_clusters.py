@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from attribution_audit.functions.events import has_values, is_named
 from attribution_audit.functions.times import seconds_between
+from attribution_audit.schemas import TIME_COLUMNS
 from attribution_audit.settings import (
     FAST_INSTALL_SECONDS,
     FAST_REGISTRATION_SECONDS,
@@ -33,8 +34,7 @@ def describe_sites(events: DataFrame) -> DataFrame:
     )
     shares = ((F.count_if(shown) / F.count("*")).alias(habit) for habit, shown in zip(HABITS, shows, strict=True))
     return (
-        events.where(is_named(REGISTRATION))
-        .where(has_values("site_id", "attributed_touch_time", "install_time", "event_time"))
+        events.where(is_named(REGISTRATION) & has_values("site_id", *TIME_COLUMNS))
         .groupBy("site_id")
         .agg(F.count("*").alias("registrations"), *shares)
         .where(F.col("registrations") >= MIN_REGISTRATIONS)

@@ -87,6 +87,9 @@ DOWNLOAD_COLUMNS = {
 
 RUN_COLUMNS = {"run_id": "bigint", "as_of": "date"}
 
+# The three moments that events and verdicts both record.
+TIME_COLUMNS = ("attributed_touch_time", "install_time", "event_time")
+
 # A report comes in four variants, each split by platform and then into one slice per event.
 VARIANT = ("region", "model")
 PLATFORM = (*VARIANT, "os")

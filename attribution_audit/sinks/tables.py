@@ -39,6 +39,7 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         version = self._write(rows)
         self._publish(version, [version], rows, progress)
+        self.versions.tidy()
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
         version = self._write(rows)

@@ -2,7 +2,7 @@
 
 Overwriting in place deletes the old result before the new one exists. Here each write goes to a
 new ``version=N`` folder and ends with a small marker file, so a run that stops halfway changes
-nothing for readers, and a rerun replaces the earlier output without removing a file.
+nothing for readers, and a rerun replaces an earlier run's output without removing any of its files.
 """
 
 import json
@@ -14,6 +14,9 @@ from attribution_audit.sinks.files import Files
 
 MARKER = "_COMPLETE.json"
 
+# A writer that tidies up leaves this many superseded versions for readers that are still at work.
+GRACE_VERSIONS = 32
+
 
 class Versions:
     """The versions under one path. There must be only one writer at a time."""
@@ -21,6 +24,7 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.files = Files(spark)
         self.path = path.rstrip("/")
+        self._own: set[str] = set()
 
     def _numbers(self) -> list[int]:
         return sorted(int(folder.rpartition("=")[2]) for folder in self.files.glob(f"{self.path}/version=*"))
@@ -32,6 +36,7 @@ class Versions:
     def complete(self, folder: str, live: list[str], **details: Any) -> None:
         """Publish ``folder``. The ``live`` folders, relative to the path, now make up the result."""
         self.files.create_text(f"{self.path}/{folder}/{MARKER}", json.dumps({"live": live, **details}))
+        self._own.add(f"{self.path}/{folder}")
 
     def latest(self) -> dict[str, Any] | None:
         """What the newest complete version recorded, with its ``number``; None before the first."""
@@ -53,3 +58,12 @@ class Versions:
         needed = {folder.partition("/")[0] for folder in latest["live"]}
         older = (f"version={number}" for number in self._numbers() if number < latest["number"])
         return [f"{self.path}/{folder}" for folder in older if folder not in needed]
+
+    def tidy(self, keep: int = GRACE_VERSIONS) -> None:
+        """Remove long superseded versions that this very object published, as a stream must to run for months."""
+        if len(self._own) <= keep:
+            return
+        own = [folder for folder in self.superseded() if folder in self._own]
+        for folder in own[::-1][keep:]:
+            self.files.remove_folder(folder)
+            self._own.remove(folder)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from attribution_audit.functions import csv_text
 from attribution_audit.functions.times import parse_date, parse_time
-from attribution_audit.schemas import DOWNLOAD_COLUMNS
+from attribution_audit.schemas import DOWNLOAD_COLUMNS, TIME_COLUMNS
 from attribution_audit.settings import REPORT_TIME_ZONE
 
 # A file without all of these cannot be used.
@@ -27,7 +27,6 @@ NEEDED_COLUMNS = (
     "detection_date",
     "rejected_reason_value",
 )
-TIME_COLUMNS = ("attributed_touch_time", "install_time", "event_time")
 
 # The ways in which an export writes a missing value.
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan", "None")

@@ -8,20 +8,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attribution_audit.schemas import EVENT_COLUMNS, ddl
+from attribution_audit.functions.shards import shard_token
+from attribution_audit.operators.firsts import ARRIVAL
+from attribution_audit.operators.lookup import lookup
+from attribution_audit.operators.running import running_total
+from attribution_audit.schemas import EVENT_COLUMNS, TIME_COLUMNS, ddl
 from attribution_audit.settings import Period
 from attribution_audit.sinks.files import Files
+from attribution_audit.sinks.workspace import materialize
 from attribution_audit.sources.tables import require_columns, with_plain_names
 
+# Arrival numbers that are set aside for each file of an unnumbered shard.
+NUMBERS_PER_FILE = 1 << 36
 
-def read_shard_folders(
-    spark: SparkSession, prefixes: Mapping[str, str], period: Period | None = None
-) -> DataFrame:
+
+def read_shard_folders(spark: SparkSession, prefixes: Mapping[str, str], period: Period | None = None) -> DataFrame:
     """The shards of all platforms as one events table.
 
     ``prefixes`` maps each platform to the path that its Parquet folders start with, such as
     ``{"iOS": "/lake/events_ios_"}``; the rest of a folder's name becomes ``shard_suffix``.
     With a period, folders that do not serve it are left unopened.
+
+    Shards may be as the tracker delivers them: with spaces and capitals in column names, with times
+    as text, and without ``ingest_seq``. A time that cannot be parsed fails the job.
     """
     files = Files(spark)
     platforms = []
@@ -33,7 +42,8 @@ def read_shard_folders(
             platforms.append(_read_platform(spark, platform, stem, paths))
     if not platforms:
         return spark.createDataFrame([], ddl(EVENT_COLUMNS))
-    return reduce(DataFrame.unionByName, platforms)
+    events = reduce(DataFrame.unionByName, platforms)
+    return require_columns(events if ARRIVAL in events.columns else _number_rows(events), EVENT_COLUMNS)
 
 
 def _serves(suffix: str, period: Period) -> bool:
@@ -41,7 +51,17 @@ def _serves(suffix: str, period: Period) -> bool:
 
 
 def _read_platform(spark: SparkSession, platform: str, stem: str, paths: list[str]) -> DataFrame:
-    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    file_path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
     suffix = F.regexp_extract(file_path, f"/{re.escape(stem)}([^/]*)/[^/]+$", 1)
-    shards = spark.read.parquet(*paths).withColumns({"os": F.lit(platform), "shard_suffix": suffix})
-    return require_columns(with_plain_names(shards), EVENT_COLUMNS)
+    shards = with_plain_names(spark.read.parquet(*paths).select("*", "_metadata.file_path", "_metadata.row_index"))
+    text_times = [name for name, kind in shards.dtypes if name in TIME_COLUMNS and kind == "string"]
+    times = {name: F.to_timestamp_ntz(F.nullif(name, F.lit(""))) for name in text_times}
+    return shards.withColumns({"os": F.lit(platform), "shard_suffix": suffix, **times})
+
+
+def _number_rows(events: DataFrame) -> DataFrame:
+    """Take arrival order from storage order: by shard, file and row. The numbers hold within this read only."""
+    files = events.select("file_path", shard_token().alias("token")).distinct()
+    numbered_files = materialize(running_total(files, [], F.col("token"), ["file_path"]), "shard-files")
+    arrival = F.col("running") * NUMBERS_PER_FILE + F.col("row_index")
+    return lookup(events, numbered_files, ["file_path"]).withColumn(ARRIVAL, arrival)

@@ -9,8 +9,9 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
+from attribution_audit.schemas import TIME_COLUMNS
 from attribution_audit.settings import CONVERSIONS, REGISTRATION
-from attribution_audit.sources.downloads import NEEDED_COLUMNS, NULL_TOKENS, TIME_COLUMNS
+from attribution_audit.sources.downloads import NEEDED_COLUMNS, NULL_TOKENS
 from tests.builders import download, export_text, write_tables
 
 PLATFORMS = ["Android"] * 6 + ["iOS"] * 3 + [""]

@@ -35,6 +35,16 @@ def test_a_failed_write_leaves_the_earlier_table(spark, output):
     assert f"{output}/version=1" in table.versions.superseded()
 
 
+def test_a_writer_tidies_only_its_own_superseded_versions(spark, output):
+    StoredTable(spark, output).replace(spark.range(1))
+    table = StoredTable(spark, output)
+    for size in (2, 3, 4):
+        table.replace(spark.range(size))
+    table.versions.tidy(keep=1)
+    assert sorted(path.name for path in Path(output).iterdir()) == ["version=1", "version=3", "version=4"]
+    assert table.read().count() == 4
+
+
 def test_reading_before_any_write_fails_plainly(spark, output):
     with pytest.raises(FileNotFoundError, match="nothing has been published"):
         StoredTable(spark, output).read()

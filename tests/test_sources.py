@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from attribution_audit.audits.downloads import audit_files
 from attribution_audit.loads.exports import land_downloads, localize_record_times
@@ -129,3 +130,19 @@ def test_only_the_shard_folders_of_the_period_are_opened(spark, tmp_path):
     ]
     assert read_shard_folders(spark, prefixes).count() == 5
     assert read_shard_folders(spark, {"iOS": f"{tmp_path}/none_"}).isEmpty()
+
+
+def test_raw_shards_get_typed_times_and_arrival_numbers(spark, make, tmp_path):
+    def store(folder, *device_ids, event_time="2024-03-10 02:30:00"):
+        shard = make.events(*map(event, device_ids)).drop("ingest_seq", "os", "shard_suffix")
+        raw = shard.withColumns({"event_time": F.lit(event_time), "install_time": F.lit("")})
+        raw.coalesce(1).write.parquet(str(tmp_path / folder))
+
+    store("ios_20240302", "c")
+    store("ios_reload_20240301", "a", "b")
+    store("bad_20240301", "d", event_time="soon")
+    events = read_shard_folders(spark, {"iOS": f"{tmp_path}/ios_"})
+    assert [device_id for _, device_id in sorted(rows(events, "ingest_seq", "device_id"))] == ["a", "b", "c"]
+    assert set(rows(events, "install_time", "event_time")) == {(None, datetime(2024, 3, 10, 2, 30))}
+    with pytest.raises(PySparkException, match="soon"):
+        read_shard_folders(spark, {"iOS": f"{tmp_path}/bad_"}).collect()
