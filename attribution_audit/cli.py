@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import attribution_audit
 from attribution_audit.plans.backfill import backfill, requested_months
 from attribution_audit.plans.monthly import publish_month
+from attribution_audit.plans.outputs import TABLES, USER_EVENTS
 from attribution_audit.session import build_session
 from attribution_audit.settings import CONVERSION_WINDOW_DAYS, DELIVERY_PART_BYTES, HOME_COUNTRY, Period, ReportSettings
 from attribution_audit.sinks.tables import StoredTable
@@ -49,7 +50,8 @@ def _monthly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         downloads = read_download_folder(spark, options.downloads)
     else:
         downloads = read_downloads(spark, options.data)
-    return publish_month(events, downloads, settings, options.output, options.part_bytes)
+    deliver = [TABLES[name] for name in options.deliver]
+    return publish_month(events, downloads, settings, options.output, deliver, options.part_bytes)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -94,6 +96,9 @@ def _parser() -> argparse.ArgumentParser:
         "--shards", nargs=2, action="append", metavar=("OS", "PREFIX"), help="take events from these shard folders"
     )
     monthly.add_argument("--downloads", help="take fraud from this folder of CSV downloads")
+    monthly.add_argument(
+        "--deliver", nargs="*", choices=TABLES, default=[USER_EVENTS.name], help="tables to pack as CSV parts"
+    )
     monthly.add_argument("--part-bytes", type=int, default=DELIVERY_PART_BYTES, help="size limit of a delivery part")
     monthly.set_defaults(action=_monthly)
 

@@ -41,8 +41,8 @@ def fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    """A field's text: without its enclosing quotes, and with doubled quotes made single."""
+    return F.regexp_replace(field, r'\A"|"("?)', "$1")
 
 
 def column_names(header: Column) -> Column:
@@ -57,4 +57,4 @@ def quote(text: Column) -> Column:
 
 def join_fields(values: Iterable[Column]) -> Column:
     """One record from fields that are already quoted where they need to be. Null is an empty field."""
-    return F.concat_ws(",", *(F.coalesce(value, F.lit("")) for value in values))
+    return F.array_join(F.array(*values), ",", null_replacement="")

@@ -5,6 +5,8 @@ lead when far more of its devices have such a habit than elsewhere, and yet the
 devices no more than usual. Where it does flag them, the fraud is of a known kind and is left out.
 """
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +82,8 @@ def find_unexplained_habits(events: DataFrame, fraud: DataFrame) -> DataFrame:
 
     ``surprise`` is the log-likelihood ratio of the source's ``share`` against the ``usual_share`` of
     all other sources. By the Chernoff bound, chance reaches a surprise of s with a probability of at
-    most exp(-s), and the alert threshold divides the allowed chance among all sources and habits.
+    most exp(-s). A lead is unlikely on its own; an alert is unlikely even among all the sources and
+    habits that were tested.
     """
     counts = materialize(count_habits(events, fraud), "source-habits")
     totals = counts.groupBy("source_kind", "habit").agg(
@@ -106,6 +109,7 @@ def find_unexplained_habits(events: DataFrame, fraud: DataFrame) -> DataFrame:
         .where(share >= usual * MIN_EXCESS)
         .where(F.col("flagged_share") <= F.col("usual_flagged_share") * KNOWN_FLAG_FACTOR)
         .withColumn("surprise", F.col("devices") * divergence)
+        .where(F.col("surprise") > log(1 / FALSE_ALERT_CHANCE))
         .withColumn("is_alert", F.col("surprise") > F.log(tests / FALSE_ALERT_CHANCE))
     )
     findings = ["devices", "habit", "habit_devices", "share", "usual_share", "flagged_share", "surprise", "is_alert"]

@@ -56,9 +56,10 @@ def score_conversions(events: DataFrame, fraud: DataFrame, scored_from: date, ou
     is_past = F.col("event_time") < midnight(scored_from)
     classifier = fraud_classifier(spark, output)
     classifier.train(conversions.where(is_past), "is_fraud")
-    scored = classifier.score(conversions.where(~is_past))
+    later = classifier.score(conversions.where(~is_past))
+    scored = materialize(later.select("ingest_seq", "os", "device_id", "event_name", "is_fraud", "score"), "scored")
     StoredTable(spark, f"{output}/held_out_quality").replace(measure_quality(scored, "is_fraud"))
-    return scored.select("ingest_seq", "os", "device_id", "event_name", "is_fraud", "score")
+    return scored
 
 
 def label_registrations(events: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The monthly run: from event shards and raw fraud downloads to every table of every variant."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from attribution_audit.plans import outputs
 from attribution_audit.plans.conversions import scope_conversions
 from attribution_audit.plans.devices import partner_segments, user_events
+from attribution_audit.plans.outputs import ReportTable
 from attribution_audit.plans.partners import (
     count_devices,
     list_partners,
@@ -34,51 +35,64 @@ def period_folder(output: str, period: Period) -> str:
     return f"{output}/{period.start}_{period.end}"
 
 
+def read_published(spark: SparkSession, output: str, period: Period, table: ReportTable) -> DataFrame:
+    """One table of a month that :func:`publish_month` has written."""
+    return table.per_variant().under(spark, period_folder(output, period)).read()
+
+
 def publish_month(
     events: DataFrame,
     downloads: DataFrame,
     settings: ReportSettings,
     output: str,
+    deliver: Collection[ReportTable] = (outputs.USER_EVENTS,),
     max_part_bytes: int = DELIVERY_PART_BYTES,
 ) -> DataFrame:
     """Write all report tables into the period's folder under ``output``, and return the stored summary.
 
-    Besides the six tables, the folder gets ``delivery``, the device table as size-limited CSV parts,
-    and ``unusable_downloads``, the files whose fraud is missing from the report and why.
+    Besides the six tables, the folder gets ``delivery``, with the tables to ``deliver`` as size-limited
+    CSV parts, and ``unusable_downloads``, the files whose fraud is missing from the report and why.
 
     Devices are reconciled once, and the other tables are derived from the stored result. Each table
     is replaced whole, so running the month again finishes a stopped run and changes nothing otherwise.
     """
-    spark = events.sparkSession
-    folder = period_folder(output, settings.period)
+    spark, period = events.sparkSession, settings.period
+    folder = period_folder(output, period)
     conversions = scope_conversions(events, settings)
     verdicts = scope_downloaded_verdicts(downloads, settings)
-    unusable = unusable_downloads(period_downloads(downloads, settings.period))
-
-    def publish(table: outputs.ReportTable, rows: DataFrame) -> Callable[[], StoredTable]:
-        return partial(table.per_variant().write, rows, folder)
 
-    first_writes = [
-        publish(outputs.USER_EVENTS, user_events(conversions, verdicts, download_order())),
-        publish(outputs.PARTNER_LIST, list_partners(conversions)),
-        partial(StoredTable(spark, f"{folder}/unusable_downloads").replace, unusable),
-    ]
-    devices, partners = (table.read() for table in run_together(spark, first_writes)[:2])
+    from_inputs = {
+        outputs.USER_EVENTS: user_events(conversions, verdicts, download_order()),
+        outputs.PARTNER_LIST: list_partners(conversions),
+    }
+    unusable = unusable_downloads(period_downloads(downloads, period))
+    set_aside = partial(StoredTable(spark, f"{folder}/unusable_downloads").replace, unusable)
+    run_together(spark, [*_writes(from_inputs, folder), set_aside])
+    stored = {table: read_published(spark, output, period, table) for table in from_inputs}
+    devices, partners = stored.values()
 
     with Staging(spark) as staging:
         summary = staging.save(rank_partners(count_devices(devices, partners, settings.conversions)))
-        pivot = to_pivot(summary, settings.conversions).withColumnsRenamed(pivot_headers(settings.conversions))
-        other_writes = [
-            partial(write_parts, devices, VARIANT, f"{folder}/delivery", max_part_bytes),
-            publish(outputs.SEGMENTS, outputs.with_partner_folder(partner_segments(devices))),
-            publish(outputs.CHARTS, to_chart_series(summary)),
-            publish(outputs.PIVOT, pivot),
-            publish(outputs.SUMMARY, summary),
+        pivot = to_pivot(summary, settings.conversions)
+        derived = {
+            outputs.SEGMENTS: outputs.with_partner_folder(partner_segments(devices)),
+            outputs.SUMMARY: summary,
+            outputs.CHARTS: to_chart_series(summary),
+            outputs.PIVOT: pivot.withColumnsRenamed(pivot_headers(settings.conversions)),
+        }
+        deliveries = [
+            partial(write_parts, rows, VARIANT, f"{folder}/delivery/{table.name}", max_part_bytes)
+            for table, rows in {**stored, **derived}.items()
+            if table in deliver
         ]
-        stored = run_together(spark, other_writes)[-1].read()
+        run_together(spark, [*deliveries, *_writes(derived, folder)])
+
+    dates = F.lit(period.start).alias("period_start"), F.lit(period.end).alias("period_end")
+    return read_published(spark, output, period, outputs.SUMMARY).select(*dates, "*")
+
 
-    period = settings.period
-    return stored.select(F.lit(period.start).alias("period_start"), F.lit(period.end).alias("period_end"), "*")
+def _writes(tables: Mapping[ReportTable, DataFrame], folder: str) -> list[Callable[[], StoredTable]]:
+    return [partial(table.per_variant().write, rows, folder) for table, rows in tables.items()]
 
 
 def monthly_fraud_report(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attribution_audit.schemas import PLATFORM, SLICE, VARIANT
-from attribution_audit.sinks.spreads import even_files, many_folders, one_file_per_folder
+from attribution_audit.sinks.spreads import even_files, one_file_per_folder
 from attribution_audit.sinks.tables import StoredTable
 
 
@@ -33,17 +33,18 @@ class ReportTable:
 
     def per_variant(self) -> ReportTable:
         """The same table in one folder per variant, with the deeper levels ordering the rows instead."""
-        spread = even_files if self.spread is many_folders else self.spread
-        return replace(self, folders=VARIANT, spread=spread, order=(*self.folders[len(VARIANT) :], *self.order))
+        return replace(self, folders=VARIANT, order=(*self.folders[len(VARIANT) :], *self.order))
 
 
 USER_EVENTS = ReportTable("user_events", SLICE, even_files)
 PARTNER_LIST = ReportTable("partner_list", PLATFORM, one_file_per_folder, ("partner",))
-SEGMENTS = ReportTable("partner_segments", (*PLATFORM, "partner_folder", "event_name", "segment"), many_folders)
+SEGMENTS = ReportTable("partner_segments", (*PLATFORM, "partner_folder", "event_name", "segment"), even_files)
 SUMMARY = ReportTable("partner_summary", SLICE, one_file_per_folder, ("position",))
 CHARTS = ReportTable("chart_series", SLICE, one_file_per_folder, ("position", "series"))
 PIVOT = ReportTable("partner_pivot", PLATFORM, one_file_per_folder, ("is_total", "partner"))
 
+TABLES = {table.name: table for table in (USER_EVENTS, PARTNER_LIST, SEGMENTS, SUMMARY, CHARTS, PIVOT)}
+
 
 def partner_folder(partner: Column) -> Column:
     """A folder name for a partner: a readable stem and a digest of the exact name.

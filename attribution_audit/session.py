@@ -1,6 +1,7 @@
-"""The Spark session that the command line and the tests run in."""
+"""Starting a Spark session, and changing its options for a while."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # The JVM never compiles a longer method, so Spark does better to generate such a stage in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,3 +22,19 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and folders come from ``spark-submit`` or ``options``."""
     builder = SparkSession.builder.appName("attribution-audit")
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``options`` for the length of the block, and then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -2,18 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_WRITES = 8
 
-Result = TypeVar("Result")
 
-
-def run_together(spark: SparkSession, writes: Sequence[Callable[[], Result]]) -> list[Result]:
+def run_together(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
     """Call every write in the caller's job group and wait for all. The first failure is then raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_WRITES) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    return [write.result() for write in started]
+    for write in started:
+        write.result()

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from attribution_audit.operators.firsts import ARRIVAL
+# For writes into thousands of folders, where opening files is most of the work: however few the rows,
+# adaptive execution must not merge them into fewer tasks than there are cores.
+MANY_FOLDERS_OPTIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def even_files(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -12,16 +14,6 @@ def even_files(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
-def many_folders(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """For event rows that go to hundreds of folders, where opening files costs as much as filling them.
-
-    Every task gets an equal range of the rows, so all cores open files however small the table is,
-    and a big folder is cut by arrival number.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, *folders, ARRIVAL)
-
-
 def one_file_per_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """For tables of a few rows per partner, which people read from top to bottom."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructType
 
 from attribution_audit.sinks.versions import Versions
 
-MAX_ROWS_PER_FILE = 2_000_000
+MAX_ROWS_PER_FILE = 1_000_000
 
 
 class StoredTable:

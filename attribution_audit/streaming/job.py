@@ -1,13 +1,13 @@
 """What all streaming jobs share: a folder, a checkpoint, and state kept off the heap."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from attribution_audit.session import session_options
 from attribution_audit.sinks.tables import KeyedTable
 from attribution_audit.sinks.workspace import new_folder
 
@@ -26,19 +26,6 @@ STATE_OPTIONS = {
 REPEAT_SALTS = 256
 
 
-@contextmanager
-def session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``options`` that the session has not set itself."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables under ``path``, by default a new shared folder."""
 
@@ -65,7 +52,8 @@ class StreamJob(ABC):
         """
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.writer(*streams).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with session_defaults(self.spark, STATE_OPTIONS):
+        unchosen = {name: value for name, value in STATE_OPTIONS.items() if self.spark.conf.get(name, None) is None}
+        with session_options(self.spark, unchosen):
             query = writer.start()
             try:
                 query.awaitTermination()

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attribution_audit.session import session_options
 from attribution_audit.sinks.files import Files
 from attribution_audit.sinks.workspace import Staging
 from attribution_audit.sources.streams import MAX_FILES_PER_BATCH, read_stream
 from attribution_audit.sources.tables import read_table, table_path
-from attribution_audit.streaming.job import StreamJob, session_defaults
+from attribution_audit.streaming.job import StreamJob
 
 MIN_BATCHES = 3
 
@@ -27,7 +28,7 @@ def replay(job: StreamJob, data_dir: str, batches: int = MIN_BATCHES) -> DataFra
         feeds = [_Feed(spark, data_dir, name, columns, staging, batches) for name, columns in job.inputs.items()]
         # Every shuffle partition is a state store with files of its own, and a few input files need only a few.
         few_stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with session_defaults(spark, few_stores if all(feed.is_staged for feed in feeds) else {}):
+        with session_options(spark, few_stores if all(feed.is_staged for feed in feeds) else {}):
             for number in range(batches):
                 for feed in feeds:
                     feed.deliver(number)

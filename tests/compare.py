@@ -1,12 +1,12 @@
 """Bring results into Python and compare them."""
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from attribution_audit.session import session_options
 from attribution_audit.sources.tables import TABLE_COLUMNS, table_path
 from attribution_audit.sql_definitions import definition
 
@@ -55,15 +55,3 @@ def plan_of(frame: DataFrame) -> str:
     """The physical plan, which is the adaptive one once the frame has been collected."""
     with session_options(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

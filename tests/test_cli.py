@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from attribution_audit.cli import find_jobs, main
-from attribution_audit.plans import outputs
+from attribution_audit.sinks.parts import read_parts
 from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sources.tables import EVENTS
 from tests.builders import arrow_table, event, export_text, verdict, write_tables
@@ -24,9 +24,12 @@ def test_a_month_is_published_from_shard_folders_and_csv_files(spark, tmp_path,
     pq.write_table(arrow_table(EVENTS, [event(country_code="KZ")]), tmp_path / "ios_20240312/rows.parquet")
     (tmp_path / "downloads/1_iOS_kz_2024-03-01_2024-03-31.csv").write_text(export_text([verdict()]))
     inputs = ["--shards", "iOS", f"{tmp_path}/ios_", "--downloads", f"{tmp_path}/downloads"]
-    main(["monthly", "--as-of", "2024-04-02", "--country", "KZ", *inputs, "--output", output])
+    results = ["--deliver", "partner_summary", "partner_pivot", "--output", output]
+    main(["monthly", "--as-of", "2024-04-02", "--country", "KZ", *inputs, *results])
 
-    summary = outputs.SUMMARY.per_variant().under(spark, f"{output}/2024-03-01_2024-03-31").read()
+    delivery = f"{output}/2024-03-01_2024-03-31/delivery"
+    assert read_parts(spark, f"{delivery}/partner_pivot").where("is_total AND `FTD1 Fraud %` = 99.99").count() == 2
+    summary = read_parts(spark, f"{delivery}/partner_summary")
     assert set(rows(summary.where("total > 0"), "region", "os", "fraud")) == {("ALL", "iOS", 0), ("KZ", "iOS", 1)}
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from attribution_audit.analytics.trends import top_fraud_sites
 from attribution_audit.operators.lookup import lookup
 from attribution_audit.plans.stages import join_fraud, partner_summary
+from attribution_audit.session import session_options
 from attribution_audit.sketches.sampling import audit_sample
-from tests.compare import plan_of, session_options
+from tests.compare import plan_of
 
 
 def test_all_variants_share_one_scan_of_each_feed_and_one_shuffle(spark, sample_dir):

@@ -43,7 +43,7 @@ def test_a_stopped_monthly_run_is_completed_by_the_next(spark, make, output, mon
     summary = summary.drop("period_start", "period_end")
 
     def stored(table):
-        return table.per_variant().under(spark, folder).read()
+        return monthly.read_published(spark, output, MARCH, table)
 
     assert set(rows(summary.where("total > 0"), "region", "partner", "fraud", "total")) == {
         ("ALL", "A", 1, 2),
@@ -55,7 +55,7 @@ def test_a_stopped_monthly_run_is_completed_by_the_next(spark, make, output, mon
     assert rows(stored(outputs.CHARTS)) == rows(to_chart_series(summary))
     assert rows(stored(outputs.PIVOT)) == rows(to_pivot(summary, CONVERSIONS))
     assert {"FTD1 Clean", "REG Fraud %", "Dep300 Organic Fraud"} < set(stored(outputs.PIVOT).columns)
-    delivered = read_parts(spark, f"{folder}/delivery").drop("part_no", "part_bytes")
+    delivered = read_parts(spark, f"{folder}/delivery/user_events").drop("part_no", "part_bytes")
     assert rows(delivered) == rows(stored(outputs.USER_EVENTS))
     unusable = StoredTable(spark, f"{folder}/unusable_downloads").read()
     assert rows(unusable, "file_id", "problem") == [(3, "not_an_export")]
