@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -10,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 import attribution_audit
+from attribution_audit.loads.shards import LandedEvents
 from attribution_audit.plans.backfill import backfill, requested_months
 from attribution_audit.plans.monthly import publish_month
 from attribution_audit.plans.outputs import TABLES, USER_EVENTS
@@ -44,6 +46,8 @@ def _monthly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = _settings(options)
     if options.shards:
         events = read_shard_folders(spark, dict(options.shards), settings.period)
+    elif options.landed:
+        events = LandedEvents(spark, options.landed).read(settings.period)
     else:
         events = read_events(spark, options.data)
     if options.downloads:
@@ -92,7 +96,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
 
     monthly = commands.add_parser("monthly", parents=[common], help="publish a month's whole report")
-    monthly.add_argument(
+    events = monthly.add_mutually_exclusive_group()
+    events.add_argument("--landed", help="take events from the table that land_event_shards stored here")
+    events.add_argument(
         "--shards", nargs=2, action="append", metavar=("OS", "PREFIX"), help="take events from these shard folders"
     )
     monthly.add_argument("--downloads", help="take fraud from this folder of CSV downloads")
@@ -126,6 +132,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in sorted(find_jobs().items()):
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
-    if options.command == "monthly" and not (options.data or options.shards and options.downloads):
-        parser.error("monthly needs --data, or both --shards and --downloads")
+    if options.command == "monthly" and not (options.data or options.downloads and (options.shards or options.landed)):
+        parser.error("monthly needs --data, or --downloads with one of --shards and --landed")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(attribution_audit.__name__).setLevel(logging.INFO)
     options.action(build_session(), options).show(truncate=40)

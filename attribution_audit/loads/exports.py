@@ -1,5 +1,6 @@
 """Land raw fraud downloads as one table, setting aside what cannot be read."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,25 @@ from attribution_audit.sinks.workspace import materialize, new_folder
 from attribution_audit.sources.downloads import NEEDED_COLUMNS, download_records, parse_record_times, unusable_downloads
 from attribution_audit.sources.tables import read_downloads
 
+log = logging.getLogger(__name__)
+
 RECORD = ("file_id", "record_no")
 
 
+def set_aside_unusable(downloads: DataFrame, output: str) -> None:
+    """Store the files that give no records in ``unusable_downloads``, and warn if there are any."""
+    table = StoredTable(downloads.sparkSession, f"{output}/unusable_downloads")
+    table.replace(unusable_downloads(downloads))
+    if count := table.read().count():
+        log.warning("%d downloads are unusable and their fraud is missing; see %s", count, table.versions.path)
+
+
 def land_downloads(downloads: DataFrame, output: str) -> DataFrame:
     """Store the ``records`` of all header layouts as one table, and the ``unusable_downloads`` beside it."""
     spark = downloads.sparkSession
     records = download_records(downloads).select(*RECORD, "os", "export_region", *NEEDED_COLUMNS)
     stored = StoredTable(spark, f"{output}/records")
-    set_aside = StoredTable(spark, f"{output}/unusable_downloads")
-    run_together(spark, [partial(stored.replace, records), partial(set_aside.replace, unusable_downloads(downloads))])
+    run_together(spark, [partial(stored.replace, records), partial(set_aside_unusable, downloads, output)])
     return stored.read()
 
 

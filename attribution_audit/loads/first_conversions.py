@@ -1,5 +1,6 @@
 """A stored table of each device's first conversions, kept up to date without rereading old shards."""
 
+import logging
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -14,6 +15,8 @@ from attribution_audit.sinks.tables import KeyedTable
 from attribution_audit.sinks.workspace import new_folder
 from attribution_audit.sources.tables import read_events
 
+log = logging.getLogger(__name__)
+
 # The shard tokens at which history is cut into loads when the caller names none.
 DEFAULT_CUTS = ("20240301", "20240401")
 
@@ -36,6 +39,7 @@ class FirstConversions:
         """
         done = self.loads_done()
         if load_name in done:
+            log.info("load %s has been merged before", load_name)
             return
         rows = _combine(
             events.where(is_conversion()).withColumns(

@@ -1,5 +1,6 @@
 """Partner summaries for many months, computed in one pass and stored month by month."""
 
+import logging
 from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
@@ -20,6 +21,8 @@ from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sinks.workspace import Staging, new_folder
 from attribution_audit.sources.tables import read_events, read_fraud, read_runs
 
+log = logging.getLogger(__name__)
+
 # A stop loses the work on at most this many months.
 MONTHS_PER_PASS = 6
 
@@ -74,6 +77,7 @@ def backfill(
         return summarize_months(events, fraud, months, settings)
     tables = {month: StoredTable(spark, period_folder(output, month)) for month in months}
     pending = [month for month, table in tables.items() if month in rewrite or not table.exists()]
+    log.info("%d of %d months are to be made", len(pending), len(tables))
 
     for start in range(0, len(pending), months_per_pass):
         chunk = pending[start : start + months_per_pass]

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attribution_audit.loads.exports import set_aside_unusable
 from attribution_audit.plans import outputs
 from attribution_audit.plans.conversions import scope_conversions
 from attribution_audit.plans.devices import partner_segments, user_events
@@ -26,7 +27,6 @@ from attribution_audit.sinks.concurrent import run_together
 from attribution_audit.sinks.parts import write_parts
 from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sinks.workspace import Staging, new_folder
-from attribution_audit.sources.downloads import unusable_downloads
 from attribution_audit.sources.tables import read_downloads, read_events
 
 
@@ -65,8 +65,7 @@ def publish_month(
         outputs.USER_EVENTS: user_events(conversions, verdicts, download_order()),
         outputs.PARTNER_LIST: list_partners(conversions),
     }
-    unusable = unusable_downloads(period_downloads(downloads, period))
-    set_aside = partial(StoredTable(spark, f"{folder}/unusable_downloads").replace, unusable)
+    set_aside = partial(set_aside_unusable, period_downloads(downloads, period), folder)
     run_together(spark, [*_writes(from_inputs, folder), set_aside])
     stored = {table: read_published(spark, output, period, table) for table in from_inputs}
     devices, partners = stored.values()

@@ -6,12 +6,15 @@ nothing for readers, and a rerun replaces an earlier run's output without removi
 """
 
 import json
+import logging
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from attribution_audit.sinks.files import Files
 
+log = logging.getLogger(__name__)
+
 MARKER = "_COMPLETE.json"
 
 # A writer that tidies up leaves this many superseded versions for readers that are still at work.
@@ -37,6 +40,7 @@ class Versions:
         """Publish ``folder``. The ``live`` folders, relative to the path, now make up the result."""
         self.files.create_text(f"{self.path}/{folder}/{MARKER}", json.dumps({"live": live, **details}))
         self._own.add(f"{self.path}/{folder}")
+        log.info("published %s/%s", self.path, folder)
 
     def latest(self) -> dict[str, Any] | None:
         """What the newest complete version recorded, with its ``number``; None before the first."""

@@ -81,10 +81,8 @@ def inspect_downloads(downloads: DataFrame) -> DataFrame:
         .when(lacking > 0, "missing_columns")
         .when(csv_text.ends_inside_quotes(text), "broken_quotes")
     )
-    # The one-element explode stops Spark from copying the header's parsing into every later filter.
-    header = F.explode(F.array(csv_text.column_names(csv_text.first_record(text))))
     return (
-        downloads.withColumn("header", header)
+        downloads.withColumn("header", _computed_once(csv_text.column_names(csv_text.first_record(text))))
         .withColumn("missing", F.array_except(F.lit(sorted(NEEDED_COLUMNS)), "header"))
         .withColumn("problem", problem)
     )
@@ -112,7 +110,7 @@ def download_records(downloads: DataFrame, columns: Sequence[str] = NEEDED_COLUM
     records = (
         files.select("*", F.posexplode(csv_text.records(F.col("text"))).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", F.explode(F.array(csv_text.fields(F.col("record")))))
+        .withColumn("fields", _computed_once(csv_text.fields(F.col("record"))))
         .withColumns({name: csv_text.unquote(F.get("fields", f"{name}_at")) for name in columns})
     )
     return records.select(
@@ -123,6 +121,11 @@ def download_records(downloads: DataFrame, columns: Sequence[str] = NEEDED_COLUM
     )
 
 
+def _computed_once(costly: Column) -> Column:
+    """Spark copies a plain column's expression into every filter on it, but not that of a one-row explode."""
+    return F.explode(F.array(costly))
+
+
 def _on_every_core(downloads: DataFrame) -> DataFrame:
     """Downloads compress so well that much parsing can hide in one input split. A large table is left as it is."""
     cores = downloads.sparkSession.sparkContext.defaultParallelism
