@@ -23,10 +23,6 @@ class Files:
         system, resolved = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(resolved) or [])
 
-    def make_folder(self, path: str) -> None:
-        system, resolved = self._resolve(path)
-        system.mkdirs(resolved)
-
     def move(self, source: str, target: str) -> None:
         system, resolved = self._resolve(source)
         if not system.rename(resolved, self._resolve(target)[1]):

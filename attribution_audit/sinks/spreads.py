@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # For writes into thousands of folders, where opening files is most of the work: however few the rows,
 # adaptive execution must not merge them into fewer tasks than there are cores.
@@ -16,4 +17,5 @@ def even_files(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 
 def one_file_per_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """For tables of a few rows per partner, which people read from top to bottom."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+    # Given the bare columns, Spark may reuse an earlier shuffle on them that it has merged into one task.
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*folders))

@@ -2,7 +2,7 @@
 
 The screen is a split-block Bloom filter kept as a table. A device hashes to one row and sets one bit
 in each of its words. Building it is an aggregate and testing is a join, so it never has to fit in
-one process. It takes about 3 bytes per device, misses none, and wrongly names about 1 in 3,000.
+one process. It takes about 3 bytes per device, misses none, and wrongly names about 1 in 5,000.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

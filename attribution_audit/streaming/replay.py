@@ -49,16 +49,18 @@ class _Feed:
         self._files = Files(spark)
         self._waiting, self._inbox = f"{staging.folder}/{name}/waiting", f"{staging.folder}/{name}/inbox"
         table = read_table(spark, data_dir, name)
-        files_per_batch = min(len(table.inputFiles()) // batches, MAX_FILES_PER_BATCH)
-        self.is_staged = files_per_batch == 0 and not table.isEmpty()
+        stored_files = len(table.inputFiles())
+        self.is_staged = stored_files <= batches
         if self.is_staged:
             row_number = table.columns[0]
             delivery = F.pmod(F.xxhash64(row_number), batches).alias("delivery")
             table.select(*columns, delivery).write.partitionBy("delivery").parquet(self._waiting)
-            self._files.make_folder(self._inbox)
+            # A file of no rows opens the inbox, so that even an empty table makes a batch.
+            table.select(*columns).limit(0).write.parquet(f"{self._inbox}/start")
             self.stream = read_stream(spark, name, f"{self._inbox}/*", columns)
         else:
-            self.stream = read_stream(spark, name, table_path(data_dir, name), columns, max(files_per_batch, 1))
+            files_per_batch = min(stored_files // batches, MAX_FILES_PER_BATCH)
+            self.stream = read_stream(spark, name, table_path(data_dir, name), columns, files_per_batch)
 
     def deliver(self, number: int) -> None:
         delivery = f"{self._waiting}/delivery={number}"

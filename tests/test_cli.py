@@ -4,6 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from attribution_audit.cli import find_jobs, main
+from attribution_audit.loads.shards import LandedEvents
+from attribution_audit.plans.monthly import read_published
+from attribution_audit.plans.outputs import PARTNER_LIST
+from attribution_audit.settings import DEFAULT_SETTINGS
 from attribution_audit.sinks.parts import read_parts
 from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sources.tables import EVENTS
@@ -40,6 +44,25 @@ def test_a_single_job_gets_the_run_date_and_stores_its_result(spark, tmp_path, o
     assert set(rows(StoredTable(spark, f"{output}/result").read(), "partner")) == {("February",)}
 
 
+def test_a_month_is_published_from_landed_events(spark, make, tmp_path, output):
+    LandedEvents(spark, f"{tmp_path}/landed").load(make.events(event(partner="landed")))
+    inputs = ["--landed", f"{tmp_path}/landed", "--data", write_tables(tmp_path)]
+    main(["monthly", "--as-of", "2024-04-02", *inputs, "--deliver", "--output", output])
+    partners = read_published(spark, output, DEFAULT_SETTINGS.period, PARTNER_LIST)
+    assert rows(partners, "partner") == [("landed",)] * 4
+
+
+def test_backfill_caps_the_fraud_feed_of_each_month_apart(spark, tmp_path, output):
+    in_february = {"install_time": "2024-02-10", "event_time": "2024-02-10"}
+    events = [event("d0", shard_suffix="20240210", **in_february), event("d1"), event("d2")]
+    fraud = [verdict("d0", **in_february), verdict("d1"), verdict("d2")]
+    data = write_tables(tmp_path, events, fraud, runs=[{"as_of": "2024-03-01"}, {"as_of": "2024-04-01"}])
+    main(["backfill", "--data", data, "--output", output, "--fraud-row-cap", "1"])
+    for month, counts in {"2024-02-01_2024-02-29": (1, 0), "2024-03-01_2024-03-31": (1, 1)}.items():
+        summary = StoredTable(spark, f"{output}/{month}").read()
+        assert rows(summary.where("total > 0"), "fraud", "clean") == [counts] * 4
+
+
 def test_backfill_refuses_to_rewrite_a_month_that_no_run_reports(spark, tmp_path, output):
     data = write_tables(tmp_path, runs=[{"as_of": "2024-04-02"}])
     with pytest.raises(SystemExit, match="2024-03"):

@@ -32,7 +32,7 @@ def test_a_stopped_monthly_run_is_completed_by_the_next(spark, make, output, mon
     downloads = make.downloads(
         download(export_text([verdict("d1"), verdict("d2", fraud_reason=None), verdict("d2")])),
         download(export_text([verdict("d2")]), period_start="2024-02-01"),
-        download("Quota used up", export_region="ru"),
+        download("Quota used up", export_region="ru"),  # a made-up error response
     )
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(monthly, "write_parts", stop)

@@ -18,7 +18,7 @@ from attribution_audit.streaming.devices import DeviceSessions, StalledRegistrat
 from attribution_audit.streaming.exports import ExportIngest
 from attribution_audit.streaming.replay import replay
 from attribution_audit.streaming.summary import LivePartnerSummary
-from tests.builders import arrow_table, download, event, export_text, verdict
+from tests.builders import arrow_table, download, event, export_text, verdict, write_tables
 from tests.compare import assert_as_defined, assert_rows, rows
 
 
@@ -140,3 +140,7 @@ def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, messy_d
     assert dict(spark.conf.getAll) == settings_before
     with pytest.raises(ValueError, match="already run"):
         replay(job, str(tmp_path))
+
+
+def test_replaying_empty_tables_gives_an_empty_result(spark, tmp_path):
+    assert replay(LivePartnerSummary(spark), write_tables(tmp_path)).isEmpty()
