@@ -73,7 +73,7 @@ class StoredTable:
         return version
 
     def _publish(self, version: str, live: list[str], rows: DataFrame, progress: Any) -> None:
-        self.versions.complete(version, live, schema=rows.schema.jsonValue(), progress=progress)
+        self.versions.complete(version, live, schema=rows.schema.jsonValue(), folders=self.folders, progress=progress)
 
     def _read_with_version(self) -> DataFrame:
         latest = self.versions.require_latest()
@@ -81,7 +81,7 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.versions.path)
         stored = reader.parquet(*(f"{self.versions.path}/{folder}" for folder in latest["live"]))
         # Spark reads an empty string in a folder name back as null.
-        text_folders = [name for name in self.folders if schema[name].dataType == StringType()]
+        text_folders = [name for name in latest["folders"] if schema[name].dataType == StringType()]
         restored = stored.withColumns({name: F.coalesce(name, F.lit("")) for name in text_folders})
         return restored.select(*(f"`{name}`" for name in schema.names))
 

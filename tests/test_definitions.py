@@ -3,7 +3,6 @@
 import pytest
 
 from attribution_audit.cli import find_jobs
-from attribution_audit.plans import stages
 from attribution_audit.sql_definitions import definition_files
 from tests.compare import assert_as_defined, defined_rows
 
@@ -34,7 +33,18 @@ DEFINED_AS = {
     "user_events_report": "user_events",
 }
 DEFINITIONS = {job: DEFINED_AS.get(job, job) for job in JOBS if DEFINED_AS.get(job, job) in definition_files()}
-FULL_JOBS = [job for job in DEFINITIONS if JOBS[job].__module__ != stages.__name__]
+
+# Between them, these read every input table and use every kind of writer.
+END_TO_END_JOBS = (
+    "monthly_fraud_report",
+    "user_events_report",
+    "partner_pivot_report",
+    "report_backfill",
+    "land_event_shards",
+    "fraud_verdict_upsert",
+    "attribution_waterfall",
+    "stream_distinct_conversions",
+)
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)
@@ -43,6 +53,6 @@ def test_job_matches_its_definition_on_messy_tables(spark, messy_dir, job):
     assert_as_defined(JOBS[job](spark, messy_dir), messy_dir, DEFINITIONS[job])
 
 
-@pytest.mark.parametrize("job", FULL_JOBS)
+@pytest.mark.parametrize("job", END_TO_END_JOBS)
 def test_job_matches_its_definition_on_realistic_tables(spark, sample_dir, job):
     assert_as_defined(JOBS[job](spark, sample_dir), sample_dir, DEFINITIONS[job])

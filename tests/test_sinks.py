@@ -54,7 +54,7 @@ def test_folder_values_keep_their_text_and_are_pruned(spark, output):
     values = [(name, number) for number, name in enumerate(["", "007", "a/b=%", "x_[y]"])]
     table = StoredTable(spark, output, ["name"])
     table.replace_folders(spark.createDataFrame(values, "name string, number int"))
-    assert_rows(table.read(), values)
+    assert_rows(StoredTable(spark, output).read(), values)
     assert "007" in plan_of(table.read().where("name = '007'")).partition("PartitionFilters")[2]
 
 
