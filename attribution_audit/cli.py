@@ -22,17 +22,18 @@ from attribution_audit.sources.downloads import read_download_folder
 from attribution_audit.sources.shards import read_shard_folders
 from attribution_audit.sources.tables import read_downloads, read_events, read_fraud, read_runs
 
+JOB_PACKAGES = ("analytics", "audits", "graph", "loads", "models", "plans", "sketches", "streaming")
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the functions, other than plain readers, that start from ``(spark, data_dir)``."""
+    """Every job by name: the functions of the job packages that start from ``(spark, data_dir)``."""
     jobs = {}
-    for module in pkgutil.walk_packages(attribution_audit.__path__, "attribution_audit."):
-        if module.name.startswith("attribution_audit.sources"):
-            continue
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_tables and function.__module__ == module.name:
-                jobs[name] = function
+    for package in (importlib.import_module(f"attribution_audit.{name}") for name in JOB_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+                takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+                if takes_tables and function.__module__ == module.name:
+                    jobs[name] = function
     return jobs
 
 
