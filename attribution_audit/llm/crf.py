@@ -9,9 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from attribution_audit.llm.arrays import offsets_of, ranges
+from attribution_audit.llm.arrays import changes, offsets_of, ranges
 
 OUTSIDE = 0
+# A step holds a score per chain and pair of labels, so whole chains are decoded in groups of about this size.
+_TOKENS_AT_A_TIME = 1 << 14
 
 
 class Chains:
@@ -41,6 +43,12 @@ class LinearChainCrf:
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The label of each token on its chain's best path (Viterbi). ``features`` has a column per token."""
+        offsets = offsets_of(lengths)
+        cuts = np.flatnonzero(changes(offsets[:-1] // _TOKENS_AT_A_TIME))[1:]
+        groups = zip(np.split(features, offsets[cuts], axis=1), np.split(lengths, cuts), strict=True)
+        return np.concatenate([self._best_paths(*group) for group in groups])
+
+    def _best_paths(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         chains = Chains(lengths)
         best = self._emissions(features[:, chains.order])
         best[:, : len(lengths)] += self.transitions[OUTSIDE, :, None]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from attribution_audit.llm.arrays import ByteRows, changes, octets
 from attribution_audit.llm.crf import OUTSIDE, LinearChainCrf, train_crf
+from attribution_audit.llm.tables import hash_sample
 from attribution_audit.llm.words import BYTE_CLASS, DIGIT, FIRST_BYTES, LETTER, Tokens, split_tokens
 
 MAX_EXAMPLES = 5_000
@@ -128,7 +129,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> PiiTa
     """
     complete = F.filter("spans", lambda span: F.concat(span["kind"], span["start"], span["end"]).isNotNull())
     examples = labelled.where(F.col("text").isNotNull()).select("text", F.coalesce(complete, F.array()).alias("spans"))
-    rows = examples.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
+    rows = hash_sample(examples, max_examples, "text", "spans").collect()
     kinds = tuple(sorted({span.kind for row in rows for span in row.spans}))
     if not all(re.fullmatch(r"\w+", kind) for kind in kinds):
         raise ValueError(f"kinds must be single words, not {kinds}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from attribution_audit.llm.arrays import ByteRows, changes, scramble
 from attribution_audit.llm.documents import SLICE_BYTES, keyed_texts, map_texts, uniform_draw, without_rows
-from attribution_audit.llm.tables import stored
+from attribution_audit.llm.tables import hash_sample, stored
 from attribution_audit.llm.words import hash_tokens, split_tokens
 
 _QUANTILE_ERROR = 1e-4
@@ -58,7 +58,7 @@ def _sample_labels(labels: DataFrame, settings: Resampling) -> DataFrame:
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").dropna()
     verdicts = known.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     held_out = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), 1000) < 1000 * settings.held_out_share
-    sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_labels)
+    sample = hash_sample(verdicts, settings.max_labels, "doc_id")
     return stored(sample.withColumn("in_target", F.col("good") & ~held_out), "labels")
 
 

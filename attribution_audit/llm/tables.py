@@ -1,8 +1,9 @@
-"""Reading the corpus tables, and storing intermediate ones."""
+"""Reading and sampling the corpus tables, and storing intermediate ones."""
 
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attribution_audit.session import session_options
 from attribution_audit.sinks.workspace import materialize
@@ -22,6 +23,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def hash_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """The at most ``size`` rows whose ``columns`` have the least hash, the same under any partitioning."""
+    lot = F.xxhash64(F.lit("sample"), *columns)
+    # A limit alone would make every task send ``size`` rows to one place. This lets about twice that many pass in all.
+    likely = lot / 2.0**64 + 0.5 <= (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(likely).orderBy(lot).limit(size)
+
+
 def lean_writes(spark: SparkSession) -> AbstractContextManager:
     """Within this block, writes compress well and release their shuffle files when they end."""
     return session_options(spark, _LEAN_WRITES)

@@ -18,7 +18,7 @@ from attribution_audit.llm.queries import TRAINING_END_ID, TRAINING_TOKENIZER
 from attribution_audit.llm.simhash import drop_near_duplicates
 from attribution_audit.llm.tables import lean_writes, read_corpus_table
 from attribution_audit.llm.tokenizer import tokenizer_file
-from attribution_audit.sinks.workspace import Staging, materialize
+from attribution_audit.sinks.workspace import Staging
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences of ``documents``. Each stage is written to shared storage and read by the next."""
-    *cleaning, (last_name, last_stage) = STAGES
+    *cleaning, (_, packing) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
     with Staging(spark) as staging, lean_writes(spark):
         for _, stage in cleaning:
             docs = staging.save(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        # Packing stores its own pieces, so its result outlives the staged tables.
+        return packing(spark, docs, sf_dir)
