@@ -1,28 +1,34 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded only once.
 
-Tokenizers that split at white space give a word the same ids wherever it stands. Texts are therefore
-cut before the white space that follows a word, and the library sees only words that are new to the
-worker. A tokenizer that does not behave so is given whole texts.
+Tokenizers that split at white space and punctuation give a word the same ids wherever it stands. Texts
+are therefore cut where words end, and the library sees only words that are new to the worker. A
+tokenizer that does not behave so is given whole texts.
 """
 
 import os
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from attribution_audit.llm.arrays import ByteRows
+from attribution_audit.llm.words import Tokens, hash_tokens
 
 # Ids travel and are returned as little-endian unsigned 32-bit integers in a binary column.
 ID_TYPE = np.dtype("<u4")
 # The larger a slice of text, the more often its words repeat.
 ENCODING_SLICE_BYTES = 4 << 20
 
-_CACHE_BYTES = 64 << 20
-_CACHE_ENTRY_OVERHEAD = 120
-_PROBE = "It's a  test,\n\n of the cafés: 12 345 ... \n\tEnd.\nOne more\n"
+_MEMORY_BYTES = 64 << 20
+_BYTES_PER_CALL = 2 << 10
+# New words are encoded many to a call, kept apart by this noncharacter, unless one of them holds it.
+_SEPARATOR = "\ufdd0"
+_PROBE = "It's a  test,\n\n of the cafés: 12 345 ... \n\tEnd.\nOne-more(x) y'all a_b#1 so!? \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,49 +36,94 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _word_bounds(texts: ByteRows) -> np.ndarray:
-    """The edges of the rows, and each space or line feed after a character that surely is no white space."""
-    data = texts.data
-    solid = (data > 0x20) & (data < 0x7F)
-    solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    cut[texts.offsets] = True
-    return np.flatnonzero(cut)
+class _Memory:
+    """Words with their ids, found by hash and confirmed by their bytes.
+
+    When it is full the newer half is forgotten, since words that took long to turn up are the rare ones.
+    """
+
+    def __init__(self, max_bytes: int) -> None:
+        self._max_bytes = max_bytes
+        # An empty word under the highest hash ends every search.
+        self._words = self._ids = pa.array([b""])
+        self._hashes, self._places = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct ``words``, with ``encode`` called on a few of the unknown ones at a time."""
+        rows = ByteRows.of(words)
+        hashes = hash_tokens(rows, Tokens(rows.offsets[:-1], rows.offsets[1:]))
+        by_hash, slots = np.argsort(hashes), np.empty(len(words), np.int64)
+        slots[by_hash] = np.searchsorted(self._hashes, hashes[by_hash])
+        places = self._places[slots]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+
+        new_words, new = words.filter(is_new), by_hash[is_new[by_hash]]
+        new_ids = (encode(new_words[some]) for some, _ in ByteRows.of(new_words).slices(_BYTES_PER_CALL))
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        ids = self._ids.take(places)
+
+        while len(self._words) > 1 and self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+            self._hashes, self._places = self._hashes[self._places < half], self._places[self._places < half]
+        return ids
 
 
 class WordEncoder:
     """A tokenizer with a bounded memory of the words it has encoded."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memory_bytes: int = _MEMORY_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        probe = ByteRows.of(pa.array([_PROBE]))
-        self._by_word = self._encode_pieces(probe, _word_bounds(probe)).row(0) == self._ids(probe.row(0))
+        self._memory = _Memory(memory_bytes)
+        self._separating = Tokenizer.from_str(self._tokenizer.to_str())
+        self._separating.add_special_tokens([_SEPARATOR])
+
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._ends_word = np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in special])
+        probe = ByteRows.of(pa.array([_PROBE + special]))
+        whole = _plain_ids(self._tokenizer, probe.row(0))
+        self._by_word = self._encode_pieces(probe, self._word_bounds(probe)).row(0) == whole.tobytes()
 
     def encode(self, texts: ByteRows) -> ByteRows:
         """The ids of each text, without added special tokens."""
-        return self._encode_pieces(texts, _word_bounds(texts) if self._by_word else np.unique(texts.offsets))
+        return self._encode_pieces(texts, self._word_bounds(texts) if self._by_word else np.unique(texts.offsets))
+
+    def _word_bounds(self, texts: ByteRows) -> np.ndarray:
+        """Row edges, spaces and line feeds after what surely is no white space, and marks after a letter."""
+        data = texts.data
+        solid = (data > 0x20) & (data < 0x7F)
+        letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        after_word = np.flatnonzero(letter[:-1] & solid[1:] & ~letter[1:]) + 1
+        solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+        cut[after_word] = self._ends_word[data[after_word]]
+        cut[texts.offsets] = True
+        return np.flatnonzero(cut)
 
     def _encode_pieces(self, texts: ByteRows, bounds: np.ndarray) -> ByteRows:
         pieces = ByteRows(texts.data, bounds).to_arrow().dictionary_encode()
-        known = self._known.get
-        distinct = pa.array([known(piece) or self._ids(piece) for piece in pieces.dictionary.to_numpy(False)], "binary")
-        ids = ByteRows.of(distinct.take(pieces.indices))
+        ids = ByteRows.of(self._memory.ids_of(pieces.dictionary, self._encode_new).take(pieces.indices))
         return ByteRows(ids.data, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
-    def _ids(self, piece: bytes) -> bytes:
-        encoding = self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        if self._known_bytes > _CACHE_BYTES:
-            self._known.clear()
-            self._known_bytes = 0
-        self._known[piece] = ids
-        self._known_bytes += len(piece) + len(ids) + _CACHE_ENTRY_OVERHEAD
-        return ids
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        words = pieces.to_numpy(zero_copy_only=False)
+        ids = _plain_ids(self._separating, _SEPARATOR.encode().join([b"", *words, b""]))
+        is_separator = ids == self._separating.token_to_id(_SEPARATOR)
+        if is_separator.sum() != len(words) + 1:
+            return pa.array([_plain_ids(self._tokenizer, word).tobytes() for word in words])
+        offsets = np.flatnonzero(is_separator) - np.arange(len(words) + 1)
+        return ByteRows(ids[~is_separator].view(np.uint8), offsets * ID_TYPE.itemsize).to_arrow()
+
+
+def _plain_ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE)
 
 
 class SharedTokenizer:
@@ -84,8 +135,10 @@ class SharedTokenizer:
     def encode(self, texts: ByteRows, end_id: int | None = None) -> ByteRows:
         """The ids of each text, followed by ``end_id`` if there is one."""
         # A worker keeps a broadcast value between its tasks, and with it the words that it knows.
+        # It has one core, so the library is not to start threads.
         state = self._shared.value
         if "encoder" not in state:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = WordEncoder(state["definition"])
         ids = state["encoder"].encode(texts)
         if end_id is None:

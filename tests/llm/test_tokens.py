@@ -21,7 +21,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-AWKWARD_PIECES = [*" \n\t\r\x0b\x1c\x85\xa0 　aZé́ßΣ東😀1.'", "  ", "'s", "word", "<|endoftext|>"]
+AWKWARD_PIECES = [*" \n\t\r\x0b\x1c\x85\xa0 　aZé́ßΣ東😀1.,'$|_\ufdd0", "  ", "'s", "word", "<|endoftext|>"]
 
 
 def as_ids(packed: bytes) -> tuple[int, ...]:
@@ -40,7 +40,7 @@ def corpus() -> list[tuple]:
 @pytest.fixture(scope="module", params=[WORD_BPE, BYTE_BPE])
 def encoders(request) -> tuple[Tokenizer, WordEncoder]:
     tokenizer = Tokenizer.from_file(tokenizer_file(request.param))
-    return tokenizer, WordEncoder(tokenizer.to_str())
+    return tokenizer, WordEncoder(tokenizer.to_str(), memory_bytes=4_000)
 
 
 @settings(max_examples=400, deadline=None)
