@@ -11,7 +11,7 @@ from attribution_audit.operators.lookup import lookup
 from attribution_audit.plans.backfill import requested_months, summarize_months
 from attribution_audit.plans.history import judged_conversions
 from attribution_audit.schemas import SLICE
-from attribution_audit.settings import Period
+from attribution_audit.settings import DEFAULT_SETTINGS, Period, ReportSettings
 from attribution_audit.sources.tables import read_events, read_fraud, read_runs
 
 # A day is a spike if it has this much fraud, at over this many times the share of the baseline days before.
@@ -22,10 +22,12 @@ BASELINE_DAYS = 28
 TOP_SITES = 10
 
 
-def compare_months(events: DataFrame, fraud: DataFrame, months: Sequence[Period]) -> DataFrame:
+def compare_months(
+    events: DataFrame, fraud: DataFrame, months: Sequence[Period], rules: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each partner's devices, fraud and rank against the month before, where both are among ``months``."""
     compared = [month.start for month in months if Period.month_before(month.start) in months]
-    active = summarize_months(events, fraud, months).where(F.col("total") > 0)
+    active = summarize_months(events, fraud, months, rules).where(F.col("total") > 0)
 
     # Each row stands once for its own month and once as the month before the next.
     roles = active.withColumn("months_ahead", F.explode(F.lit([0, 1])))
@@ -85,10 +87,10 @@ def rank_fraud_sites(events: DataFrame, fraud: DataFrame, top: int = TOP_SITES)
     )
 
 
-def partner_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_month_over_month(spark: SparkSession, data_dir: str, rules: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Compare every reported month's partners with the month before, including new and vanished ones."""
     months = requested_months(read_runs(spark, data_dir))
-    return compare_months(read_events(spark, data_dir), read_fraud(spark, data_dir), months)
+    return compare_months(read_events(spark, data_dir), read_fraud(spark, data_dir), months, rules)
 
 
 def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attribution_audit.settings import EXPORT_ROW_LIMIT
-from attribution_audit.sources.downloads import download_records, inspect_downloads
-from attribution_audit.sources.tables import read_downloads
+from attribution_audit.sources.downloads import inspect_downloads, parse_downloads
+from attribution_audit.sources.tables import Renames, read_downloads
 
 
-def audit_files(downloads: DataFrame, row_limit: int = EXPORT_ROW_LIMIT) -> DataFrame:
+def audit_files(downloads: DataFrame, row_limit: int = EXPORT_ROW_LIMIT, renames: Renames = None) -> DataFrame:
     """Each file's ``status``, the needed columns it is ``missing``, and its records and fraud reasons.
 
     A usable file is still suspect if it has ``no_records``, is ``at_cap`` or has ``short_records``.
     """
-    contents = (
-        download_records(downloads, ["fraud_reason"])
-        .groupBy("file_id")
+    is_record = F.col("record_no") > 0
+    lacking = F.when(F.col("problem") == "missing_columns", F.array_join("missing", ","))
+    files = (
+        parse_downloads(downloads, ["fraud_reason"], renames)
+        .rows.groupBy("file_id", "problem", lacking.alias("missing"))
         .agg(
-            F.count("*").alias("record_count"),
+            F.count_if(is_record).alias("record_count"),
             F.count("fraud_reason").alias("reason_count"),
-            F.bool_or("is_short").alias("has_short"),
+            F.bool_or(is_record & F.col("is_short")).alias("has_short"),
         )
     )
     warning = (
@@ -27,27 +29,17 @@ def audit_files(downloads: DataFrame, row_limit: int = EXPORT_ROW_LIMIT) -> Data
         .when(F.col("record_count") >= row_limit, "at_cap")
         .when(F.col("has_short"), "short_records")
     )
-    return (
-        inspect_downloads(downloads)
-        .join(contents, "file_id", "left")
-        .fillna(0, ["record_count", "reason_count"])
-        .select(
-            "file_id",
-            F.coalesce("problem", warning, F.lit("ok")).alias("status"),
-            F.when(F.col("problem") == "missing_columns", F.array_join("missing", ",")).alias("missing"),
-            "record_count",
-            "reason_count",
-        )
-    )
+    status = F.coalesce("problem", warning, F.lit("ok")).alias("status")
+    return files.select("file_id", status, "missing", "record_count", "reason_count")
 
 
-def track_headers(downloads: DataFrame) -> DataFrame:
+def track_headers(downloads: DataFrame, renames: Renames = None) -> DataFrame:
     """Per platform and column name, how many exports have it, in which places, and when.
 
     A response counts as an export if its header has ``device_id``.
     """
     names = (
-        inspect_downloads(downloads)
+        inspect_downloads(downloads, renames)
         .where(F.array_contains("header", "device_id"))
         .withColumn("column_name", F.explode(F.array_distinct("header")))
         .withColumn("place", F.array_position("header", F.col("column_name")))
@@ -73,11 +65,11 @@ def track_headers(downloads: DataFrame) -> DataFrame:
     )
 
 
-def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_file_audit(spark: SparkSession, data_dir: str, renames: Renames = None) -> DataFrame:
     """Find fraud downloads that failed, lost columns, were cut off or reached the row limit."""
-    return audit_files(read_downloads(spark, data_dir))
+    return audit_files(read_downloads(spark, data_dir), renames=renames)
 
 
-def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_header_drift(spark: SparkSession, data_dir: str, renames: Renames = None) -> DataFrame:
     """Show which columns came, went or moved across the fraud downloads."""
-    return track_headers(read_downloads(spark, data_dir))
+    return track_headers(read_downloads(spark, data_dir), renames)

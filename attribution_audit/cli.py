@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 import attribution_audit
+from attribution_audit.loads.gate import admit_inputs
 from attribution_audit.loads.shards import LandedEvents
 from attribution_audit.plans.backfill import backfill, requested_months
 from attribution_audit.plans.monthly import publish_month
@@ -19,11 +20,22 @@ from attribution_audit.session import build_session
 from attribution_audit.settings import CONVERSION_WINDOW_DAYS, DELIVERY_PART_BYTES, HOME_COUNTRY, Period, ReportSettings
 from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sources.downloads import read_download_folder
-from attribution_audit.sources.shards import read_shard_folders
+from attribution_audit.sources.shards import list_shards, read_shard_folders
 from attribution_audit.sources.tables import read_downloads, read_events, read_fraud, read_runs
 
 JOB_PACKAGES = ("analytics", "audits", "graph", "loads", "models", "plans", "sketches", "streaming")
 
+# The parameters through which a job can honour each option. Jobs over many months take ``rules``, which
+# are settings whose period is not used.
+OPTION_PARAMETERS = {
+    "as_of": ("settings", "period", "scored_from", "as_of", "observed_until"),
+    "country": ("settings", "rules", "country"),
+    "window_days": ("settings", "rules", "window_days"),
+    "fraud_row_cap": ("settings", "rules"),
+    "part_bytes": ("max_bytes",),
+    "rename": ("renames",),
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the functions of the job packages that start from ``(spark, data_dir)``."""
@@ -38,15 +50,15 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _settings(options: argparse.Namespace) -> ReportSettings:
-    return ReportSettings(
-        Period.month_before(options.as_of), options.country, options.window_days, fraud_row_cap=options.fraud_row_cap
-    )
+    rules = {name: getattr(options, name) for name in ("country", "window_days", "fraud_row_cap")}
+    period = Period.month_before(options.as_of or date.today())
+    return ReportSettings(period, **{name: value for name, value in rules.items() if value is not None})
 
 
 def _monthly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    settings = _settings(options)
+    settings, renames = _settings(options), dict(options.rename or [])
     if options.shards:
-        events = read_shard_folders(spark, dict(options.shards), settings.period)
+        events = read_shard_folders(spark, dict(options.shards), settings.period, renames)
     elif options.landed:
         events = LandedEvents(spark, options.landed).read(settings.period)
     else:
@@ -55,8 +67,13 @@ def _monthly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         downloads = read_download_folder(spark, options.downloads)
     else:
         downloads = read_downloads(spark, options.data)
-    deliver = [TABLES[name] for name in options.deliver]
-    return publish_month(events, downloads, settings, options.output, deliver, options.part_bytes)
+    deliver, part_bytes = [TABLES[name] for name in options.deliver], options.part_bytes or DELIVERY_PART_BYTES
+    return publish_month(events, downloads, settings, options.output, deliver, part_bytes, renames)
+
+
+def _admit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    shards, downloads = list_shards(spark, dict(options.shards)), read_download_folder(spark, options.downloads)
+    return admit_inputs(shards, downloads, options.output, dict(options.rename or []), options.strict)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -68,59 +85,76 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return backfill(events, fraud, months, options.output, _settings(options), rewrite)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = find_jobs()[options.job]
-    settings = _settings(options)
+def _job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace) -> dict[str, object]:
+    """The options as arguments of ``job``. An option that it would have to ignore is refused."""
+    parameters = inspect.signature(job).parameters
+    for option, carriers in OPTION_PARAMETERS.items():
+        if getattr(options, option) is not None and parameters.keys().isdisjoint(carriers):
+            raise SystemExit(f"{options.job} cannot honour --{option.replace('_', '-')}")
+    settings, as_of = _settings(options), options.as_of or date.today()
     offered = {
         "settings": settings,
+        "rules": settings,
         "period": settings.period,
         "scored_from": settings.period.start,
-        "as_of": options.as_of,
-        "observed_until": options.as_of,
+        "as_of": as_of,
+        "observed_until": as_of,
+        "country": settings.country,
+        "window_days": settings.window_days,
+        "max_bytes": options.part_bytes or DELIVERY_PART_BYTES,
+        "renames": dict(options.rename or []),
         "output": f"{options.output}/tables",
     }
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    return {name: value for name, value in offered.items() if name in parameters}
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    job = find_jobs()[options.job]
     result = StoredTable(spark, f"{options.output}/result")
-    result.replace(job(spark, options.data, **accepted))
+    result.replace(job(spark, options.data, **_job_arguments(job, options)))
     return result.read()
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--output", required=True, help="folder to publish into")
-    common.add_argument("--country", default=HOME_COUNTRY, help="country that gets a region of its own")
-    common.add_argument("--window-days", type=int, default=CONVERSION_WINDOW_DAYS, help="window of the NEW model")
-    common.set_defaults(as_of=date.today(), fraud_row_cap=None)
-
     parser = argparse.ArgumentParser(prog="attribution-audit", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    monthly = commands.add_parser("monthly", parents=[common], help="publish a month's whole report")
+    def add_command(name: str, action: Callable[..., DataFrame], purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose)
+        command.add_argument("--output", required=True, help="folder to publish into")
+        command.set_defaults(action=action, **dict.fromkeys(OPTION_PARAMETERS))
+        return command
+
+    shards = {"nargs": 2, "action": "append", "metavar": ("OS", "PREFIX"), "help": "take events from these folders"}
+
+    monthly = add_command("monthly", _monthly, "publish a month's whole report")
     events = monthly.add_mutually_exclusive_group()
     events.add_argument("--landed", help="take events from the table that land_event_shards stored here")
-    events.add_argument(
-        "--shards", nargs=2, action="append", metavar=("OS", "PREFIX"), help="take events from these shard folders"
-    )
-    monthly.add_argument("--downloads", help="take fraud from this folder of CSV downloads")
-    monthly.add_argument(
-        "--deliver", nargs="*", choices=TABLES, default=[USER_EVENTS.name], help="tables to pack as CSV parts"
-    )
-    monthly.add_argument("--part-bytes", type=int, default=DELIVERY_PART_BYTES, help="size limit of a delivery part")
-    monthly.set_defaults(action=_monthly)
-
-    rebuild = commands.add_parser("backfill", parents=[common], help="store the summary of every requested month")
+    events.add_argument("--shards", **shards)
+    monthly.add_argument("--deliver", nargs="*", choices=TABLES, default=[*TABLES], help="tables to pack as CSV parts")
+
+    admit = add_command("admit", _admit, "load the shards and downloads that have every needed column")
+    admit.add_argument("--shards", required=True, **shards)
+    admit.add_argument("--strict", action="store_true", help="fail if any input lacks a column")
+
+    rebuild = add_command("backfill", _backfill, "store the summary of every requested month")
     rebuild.add_argument("--rewrite", nargs="+", default=[], metavar="YYYY-MM", help="stored months to make again")
-    rebuild.set_defaults(action=_backfill)
 
-    run = commands.add_parser("run", parents=[common], help="run one job and store its result")
+    run = add_command("run", _run, "run one job and store its result")
     run.add_argument("job", choices=find_jobs(), metavar="JOB", help="a name from the list command")
-    run.set_defaults(action=_run)
 
     for command in (monthly, rebuild, run):
         command.add_argument("--data", required=command is not monthly, help="folder that holds the input tables")
+        command.add_argument("--country", help=f"country that gets a region of its own (default {HOME_COUNTRY})")
+        command.add_argument("--window-days", type=int, help=f"window of NEW (default {CONVERSION_WINDOW_DAYS})")
+    for command in (monthly, admit):
+        command.add_argument("--downloads", required=command is admit, help="take fraud from this folder of CSV files")
+    for command in (monthly, admit, run):
+        command.add_argument("--rename", nargs=2, action="append", metavar=("THEIRS", "OURS"), help="rename a column")
     for command in (monthly, run):
         command.add_argument("--as-of", type=date.fromisoformat, help="run date; the month before it is reported")
+        command.add_argument("--part-bytes", type=int, help="size limit of a delivery part (default 50 MiB)")
     for command in (rebuild, run):
         command.add_argument("--fraud-row-cap", type=int, help="cut the landed fraud feed as a limited export would")
     return parser

@@ -5,7 +5,7 @@ expressions let each row be a whole document with its own header. The patterns a
 they never backtrack and take linear time on texts of any length.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +50,14 @@ def column_names(header: Column) -> Column:
     return F.transform(fields(F.translate(F.lower(header), " ", "_")), unquote)
 
 
+def rename_columns(names: Column, renames: Mapping[str, str]) -> Column:
+    """The array of names with each one that is a key of ``renames`` replaced."""
+    if not renames:
+        return names
+    new_names = F.map_from_arrays(F.lit(list(renames)), F.lit(list(renames.values())))
+    return F.transform(names, lambda name: F.coalesce(new_names[name], name))
+
+
 def quote(text: Column) -> Column:
     """Text as a quoted field. Null stays null, which keeps it apart from the empty string."""
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

@@ -7,21 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from attribution_audit.functions.shards import shard_token
+from attribution_audit.functions.shards import has_token_between, shard_token
 from attribution_audit.functions.times import midnight
 from attribution_audit.settings import Period
 
 
 @dataclass(frozen=True)
 class Days:
-    """The first and last day of a period, as date columns."""
+    """The first and last day of a period, as date columns, and the ``fixed`` period if all rows have the same."""
 
     start: Column
     end: Column
+    fixed: Period | None = None
 
     @classmethod
     def of(cls, period: Period) -> Days:
-        return cls(F.lit(period.start), F.lit(period.end))
+        return cls(F.lit(period.start), F.lit(period.end), period)
 
     @classmethod
     def month_of(cls, day: Column) -> Days:
@@ -45,6 +46,8 @@ class Days:
         The shard of the day after counts too, because it carries the last evening's late events.
         Tokens compare as text, so a re-delivery named ``20240305v2`` is in range.
         """
+        if self.fixed:
+            return has_token_between(*self.fixed.shard_tokens)
         first, last = (F.date_format(day, "yyyyMMdd") for day in (self.start, self.day_after))
         return shard_token().between(first, last)
 

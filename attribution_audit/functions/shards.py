@@ -1,5 +1,9 @@
 """What the name of a daily event shard says about its day."""
 
+from functools import reduce
+from operator import or_
+from os.path import commonprefix
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +13,18 @@ def shard_token() -> Column:
     return F.substring_index("shard_suffix", "_", -1)
 
 
+def has_token_between(first: str, last: str) -> Column:
+    """Whether the shard token lies between two different tokens of one length, both included.
+
+    Parquet cannot skip data by a function of a column, so a looser test on the bare suffix goes with it.
+    A suffix is either its own token, or has an underscore before a token that begins like the bounds.
+    """
+    shared, suffix = commonprefix([first, last]), F.col("shard_suffix")
+    beginnings = (shared + chr(code) for code in range(ord(first[len(shared)]), ord(last[len(shared)]) + 1))
+    may_match = reduce(or_, (suffix.contains(f"_{start}") for start in beginnings), suffix.between(first, last))
+    return may_match & shard_token().between(first, last)
+
+
 def shard_date() -> Column:
     """The shard's day if its token is a real ``yyyyMMdd`` date, else null."""
     token = shard_token()

@@ -3,40 +3,43 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from attribution_audit.functions.periods import Days
 from attribution_audit.schemas import TIME_COLUMNS
 from attribution_audit.sinks.concurrent import run_together
 from attribution_audit.sinks.tables import StoredTable
-from attribution_audit.sinks.workspace import materialize, new_folder
-from attribution_audit.sources.downloads import NEEDED_COLUMNS, download_records, parse_record_times, unusable_downloads
-from attribution_audit.sources.tables import read_downloads
+from attribution_audit.sinks.workspace import Staging, materialize, new_folder
+from attribution_audit.sources.downloads import NEEDED_COLUMNS, download_records, parse_downloads, parse_record_times
+from attribution_audit.sources.tables import Renames, read_downloads
 
 log = logging.getLogger(__name__)
 
 RECORD = ("file_id", "record_no")
 
 
-def set_aside_unusable(downloads: DataFrame, output: str) -> None:
-    """Store the files that give no records in ``unusable_downloads``, and warn if there are any."""
-    table = StoredTable(downloads.sparkSession, f"{output}/unusable_downloads")
-    table.replace(unusable_downloads(downloads))
-    if count := table.read().count():
+def set_aside(unusable: DataFrame, output: str) -> None:
+    """Store what is known of the files that give no records in ``unusable_downloads``, and warn if there are any."""
+    table = StoredTable(unusable.sparkSession, f"{output}/unusable_downloads")
+    tally = Observation()
+    table.replace(unusable.observe(tally, F.count("*").alias("files")))
+    if count := tally.get["files"]:
         log.warning("%d downloads are unusable and their fraud is missing; see %s", count, table.versions.path)
 
 
-def land_downloads(downloads: DataFrame, output: str) -> DataFrame:
+def land_downloads(downloads: DataFrame, output: str, renames: Renames = None) -> DataFrame:
     """Store the ``records`` of all header layouts as one table, and the ``unusable_downloads`` beside it."""
     spark = downloads.sparkSession
-    records = download_records(downloads).select(*RECORD, "os", "export_region", *NEEDED_COLUMNS)
     stored = StoredTable(spark, f"{output}/records")
-    run_together(spark, [partial(stored.replace, records), partial(set_aside_unusable, downloads, output)])
+    with Staging(spark) as staging:
+        parsed = parse_downloads(downloads, renames=renames).saved(staging)
+        records = parsed.records().select(*RECORD, "os", "export_region", *NEEDED_COLUMNS)
+        run_together(spark, [partial(stored.replace, records), partial(set_aside, parsed.unusable(), output)])
     return stored.read()
 
 
-def localize_record_times(downloads: DataFrame, output: str) -> DataFrame:
+def localize_record_times(downloads: DataFrame, output: str, renames: Renames = None) -> DataFrame:
     """Each downloaded record's typed times in the report's zone, and whether its event is ``in_period``.
 
     Records with a malformed value are also stored in ``malformed_records``, with their raw text.
@@ -45,7 +48,7 @@ def localize_record_times(downloads: DataFrame, output: str) -> DataFrame:
     requested = Days(F.col("period_start"), F.col("period_end"))
     in_period = F.coalesce(requested.hold("event_time"), F.lit(False)).alias("in_period")
     is_malformed = F.col("malformed") > 0
-    parsed = parse_record_times(download_records(downloads))
+    parsed = parse_record_times(download_records(downloads, renames=renames))
     times = materialize(
         parsed.select(*RECORD, *values, in_period, "time_zone", F.when(is_malformed, F.col("raw")).alias("raw")),
         "record-times",
@@ -55,11 +58,15 @@ def localize_record_times(downloads: DataFrame, output: str) -> DataFrame:
     return times.drop("time_zone", "raw")
 
 
-def load_fraud_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_fraud_exports(
+    spark: SparkSession, data_dir: str, output: str | None = None, renames: Renames = None
+) -> DataFrame:
     """Load fraud downloads with drifting headers into one table, without their personal-data columns."""
-    return land_downloads(read_downloads(spark, data_dir), output or new_folder(spark, "exports"))
+    return land_downloads(read_downloads(spark, data_dir), output or new_folder(spark, "exports"), renames)
 
 
-def fraud_times_to_moscow(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fraud_times_to_moscow(
+    spark: SparkSession, data_dir: str, output: str | None = None, renames: Renames = None
+) -> DataFrame:
     """Parse the times of downloaded records into Moscow time, and quarantine the malformed ones."""
-    return localize_record_times(read_downloads(spark, data_dir), output or new_folder(spark, "exports"))
+    return localize_record_times(read_downloads(spark, data_dir), output or new_folder(spark, "exports"), renames)

@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Sequence
-from itertools import pairwise
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,31 +26,37 @@ FIRST_ROW_COLUMNS = ("ingest_seq", "event_time", "partner")
 
 
 class FirstConversions:
-    """The table under ``path``, together with the names of the loads that it contains."""
+    """The table under ``path``, together with the shards that it contains."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, DEVICE_EVENT)
 
-    def loads_done(self) -> list[str]:
-        return self.table.progress(default=[])
+    def shards_done(self) -> set[tuple[str, str]]:
+        """Platform and suffix of every merged shard. There are a few per day, however large they grow."""
+        return set(map(tuple, self.table.progress(default=[])))
 
-    def merge(self, load_name: str, events: DataFrame) -> None:
-        """Add one load of events, unless a load of that name has been merged before.
+    def merge(self, events: DataFrame) -> None:
+        """Add the shards among ``events`` that have not been merged before. A shard must come whole.
 
-        The name is published together with the rows, so no stop can lose a load or count it twice.
+        Shards are recorded together with their rows, so no stop can lose one or count it twice.
         """
-        done = self.loads_done()
-        if load_name in done:
-            log.info("load %s has been merged before", load_name)
+        done = self.shards_done()
+        unseen = sorted(set(map(tuple, events.select("os", "shard_suffix").distinct().collect())) - done)
+        log.info("%d shards are new", len(unseen))
+        if not unseen and self.table.exists():
             return
+        per_platform = (
+            (F.col("os") == platform) & F.col("shard_suffix").isin([suffix for _, suffix in shards])
+            for platform, shards in groupby(unseen, itemgetter(0))
+        )
         rows = _combine(
-            events.where(is_conversion()).withColumns(
+            events.where(is_conversion() & reduce(or_, per_platform, F.lit(False))).withColumns(
                 {"partner": credited_partner(), "deliveries": F.lit(1), "last_event_time": F.col("event_time")}
             )
         )
         if done:
             rows = _combine(rows.unionByName(self.table.read_matching(rows.select(*DEVICE_EVENT))))
-        self.table.upsert(rows, progress=[*done, load_name])
+        self.table.upsert(rows, progress=sorted([*done, *unseen]))
 
     def read(self) -> DataFrame:
         columns = ("os", "event_name", "device_id", *FIRST_ROW_COLUMNS, "deliveries", "last_event_time")
@@ -66,24 +74,24 @@ def _combine(rows: DataFrame) -> DataFrame:
     )
 
 
-def split_into_loads(events: DataFrame, cuts: Sequence[str]) -> dict[str, DataFrame]:
-    """All events as consecutive named loads, each ending just before a shard token in ``cuts``."""
-    loads = {}
+def split_into_loads(events: DataFrame, cuts: Sequence[str]) -> list[DataFrame]:
+    """All events as consecutive loads, each ending just before a shard token in ``cuts``."""
+    loads = []
     for lower, upper in pairwise(["", *sorted(cuts), None]):
         from_lower = events.where(shard_token() >= lower)
-        loads[f"{lower}..{upper or ''}"] = from_lower if upper is None else from_lower.where(shard_token() < upper)
+        loads.append(from_lower if upper is None else from_lower.where(shard_token() < upper))
     return loads
 
 
 def incremental_first_conversions(
     spark: SparkSession, data_dir: str, cuts: Sequence[str] = DEFAULT_CUTS, output: str | None = None
 ) -> DataFrame:
-    """Build the table of first conversions load by load.
+    """Bring the table of first conversions up to date, load by load, with the shards that it lacks.
 
     The last closed load is then offered again, as it is when a scheduler retries, and is ignored.
     """
     firsts = FirstConversions(spark, output or new_folder(spark, "first-conversions"))
-    loads = list(split_into_loads(read_events(spark, data_dir), cuts).items())
-    for name, events in [*loads, *loads[-2:-1]]:
-        firsts.merge(name, events)
+    loads = split_into_loads(read_events(spark, data_dir), cuts)
+    for events in [*loads, *loads[-2:-1]]:
+        firsts.merge(events)
     return firsts.read()

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from attribution_audit.functions.periods import Days, month_start
 from attribution_audit.operators.reconcile import reconcile
+from attribution_audit.operators.scopes import ScopedRows
 from attribution_audit.plans.conversions import scope_conversions
 from attribution_audit.plans.devices import OUTCOME_COLUMNS
 from attribution_audit.plans.monthly import period_folder
@@ -26,6 +28,8 @@ log = logging.getLogger(__name__)
 # A stop loses the work on at most this many months.
 MONTHS_PER_PASS = 6
 
+MONTH = "period_start"
+
 
 def requested_months(runs: DataFrame) -> list[Period]:
     """The months that the runs report, oldest first. The calendar bounds their number."""
@@ -33,29 +37,35 @@ def requested_months(runs: DataFrame) -> list[Period]:
     return [Period.month_before(month) for month in sorted(row.month for row in run_months)]
 
 
-def summarize_months(
-    events: DataFrame, fraud: DataFrame, months: Sequence[Period], settings: ReportSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """The partner summary of each calendar month in ``months``, which take the place of the settings' period.
+def scope_months(
+    events: DataFrame, fraud: DataFrame, months: Sequence[Period], settings: ReportSettings
+) -> tuple[ScopedRows, ScopedRows]:
+    """The conversions and verdicts of each calendar month in ``months``, which replace the settings' period.
 
     An event can count only in the month it happened in or the month of its install, so each row
     names those itself and the inputs are read as often as for a single month.
     """
-    by = ["period_start"]
-    days = Days.month_of(F.col("period_start"))
-    is_wanted = F.col("period_start").isin([month.start for month in months])
+    days = Days.month_of(F.col(MONTH))
+    is_wanted = F.col(MONTH).isin([month.start for month in months])
     if months:
         span = Days.of(Period(min(month.start for month in months), max(month.end for month in months)))
         events, fraud = events.where(span.hold_shard()), fraud.where(span.hold("event_time"))
 
     own_months = F.array_distinct(F.array(month_start("event_time"), month_start("install_time")))
-    events = events.withColumn("period_start", F.explode(own_months)).where(is_wanted)
-    fraud = fraud.withColumn("period_start", month_start("event_time")).where(is_wanted)
-    conversions, verdicts = scope_conversions(events, settings, days), scope_verdicts(fraud, settings, days, by)
+    events = events.withColumn(MONTH, F.explode(own_months)).where(is_wanted)
+    fraud = fraud.withColumn(MONTH, month_start("event_time")).where(is_wanted)
+    return scope_conversions(events, settings, days), scope_verdicts(fraud, settings, days, [MONTH])
+
 
+def summarize_months(
+    events: DataFrame, fraud: DataFrame, months: Sequence[Period], settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The partner summary of each calendar month in ``months``, which take the place of the settings' period."""
+    by = [MONTH]
+    conversions, verdicts = scope_months(events, fraud, months, settings)
     devices = reconcile(conversions, verdicts, ["partner"], OUTCOME_COLUMNS, [*DEVICE_EVENT, *by])
     summary = rank_partners(count_devices(devices, list_partners(conversions, by), settings.conversions, by), by)
-    return summary.select(*by, days.end.alias("period_end"), *summary.drop(*by).columns)
+    return summary.select(*by, F.last_day(MONTH).alias("period_end"), *summary.drop(*by).columns)
 
 
 def backfill(
@@ -69,14 +79,15 @@ def backfill(
 ) -> DataFrame:
     """Store a summary table for each month under ``output``, and return all of them.
 
-    Months that are already stored are kept unless they are named in ``rewrite``, so after a stop the
-    same call carries on with the unfinished ones.
+    Months that are already stored under the same settings are kept unless they are named in ``rewrite``,
+    so after a stop the same call carries on with the unfinished ones.
     """
     spark = events.sparkSession
     if not months:
         return summarize_months(events, fraud, months, settings)
     tables = {month: StoredTable(spark, period_folder(output, month)) for month in months}
-    pending = [month for month, table in tables.items() if month in rewrite or not table.exists()]
+    rules = {name: value for name, value in asdict(settings).items() if name != "period"}
+    pending = [month for month, table in tables.items() if month in rewrite or table.progress() != rules]
     log.info("%d of %d months are to be made", len(pending), len(tables))
 
     for start in range(0, len(pending), months_per_pass):
@@ -84,12 +95,14 @@ def backfill(
         with Staging(spark) as staging:
             summaries = staging.save(summarize_months(events, fraud, chunk, settings))
             rows = {month: summaries.where(F.col("period_start") == month.start) for month in chunk}
-            run_together(spark, [partial(tables[month].replace, rows[month]) for month in chunk])
+            run_together(spark, [partial(tables[month].replace, rows[month], rules) for month in chunk])
     return reduce(DataFrame.unionByName, (table.read() for table in tables.values()))
 
 
-def report_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Store the partner summary of every month that a run has asked for, resuming after a stop."""
     months = requested_months(read_runs(spark, data_dir))
     events, fraud = read_events(spark, data_dir), read_fraud(spark, data_dir)
-    return backfill(events, fraud, months, output or new_folder(spark, "backfill"))
+    return backfill(events, fraud, months, output or new_folder(spark, "backfill"), rules)

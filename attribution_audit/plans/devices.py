@@ -65,8 +65,12 @@ def fraud_by_view(
     )
 
 
+def segment_tests() -> dict[str, Column]:
+    """The lists that a device can be on. They overlap: a device can be both clean and organic."""
+    return {"All": F.lit(True), "Fraud": is_fraud(), "OrganicFraud": is_organic(), "Clean": ~is_fraud()}
+
+
 def partner_segments(devices: DataFrame) -> DataFrame:
-    """Each credited device once per segment. Segments overlap: a device can be both clean and organic."""
-    segments = {"All": F.lit(True), "Fraud": is_fraud(), "OrganicFraud": is_organic(), "Clean": ~is_fraud()}
-    labelled = ScopedRows.whole(devices.where(has_values("partner"))).split("segment", segments).labelled()
+    """Each credited device once per segment."""
+    labelled = ScopedRows.whole(devices.where(has_values("partner"))).split("segment", segment_tests()).labelled()
     return labelled.select(*PLATFORM, "segment", *devices.drop(*PLATFORM).columns)

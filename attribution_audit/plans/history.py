@@ -12,10 +12,12 @@ from attribution_audit.operators.scopes import ScopedRows
 from attribution_audit.schemas import DEVICE
 
 
-def judged_conversions(events: DataFrame, fraud: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+def judged_conversions(
+    events: DataFrame, fraud: DataFrame, columns: Sequence[Column | str], verdict_columns: Sequence[str] = ()
+) -> DataFrame:
     """``columns`` of each device's first conversion of each kind, and whether its first verdict ``is_fraud``."""
     conversions, verdicts = (ScopedRows.whole(feed.where(is_conversion())) for feed in (events, fraud))
-    judged = reconcile(conversions, verdicts, columns, [is_fraud().alias("is_fraud")])
+    judged = reconcile(conversions, verdicts, columns, [is_fraud().alias("is_fraud"), *verdict_columns])
     return judged.fillna(False, ["is_fraud"])
 
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attribution_audit.loads.exports import set_aside_unusable
+from attribution_audit.loads.exports import set_aside
 from attribution_audit.plans import outputs
 from attribution_audit.plans.conversions import scope_conversions
 from attribution_audit.plans.devices import partner_segments, user_events
@@ -20,14 +20,22 @@ from attribution_audit.plans.partners import (
     to_chart_series,
     to_pivot,
 )
-from attribution_audit.plans.verdicts import download_order, period_downloads, scope_downloaded_verdicts
+from attribution_audit.plans.verdicts import download_order, period_downloads, scope_downloaded_records
 from attribution_audit.schemas import VARIANT
-from attribution_audit.settings import DEFAULT_AS_OF, DELIVERY_PART_BYTES, Period, ReportSettings
+from attribution_audit.settings import (
+    CONVERSION_WINDOW_DAYS,
+    DEFAULT_AS_OF,
+    DELIVERY_PART_BYTES,
+    HOME_COUNTRY,
+    Period,
+    ReportSettings,
+)
 from attribution_audit.sinks.concurrent import run_together
-from attribution_audit.sinks.parts import write_parts
+from attribution_audit.sinks.parts import read_parts, write_parts
 from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sinks.workspace import Staging, new_folder
-from attribution_audit.sources.tables import read_downloads, read_events
+from attribution_audit.sources.downloads import parse_downloads
+from attribution_audit.sources.tables import Renames, read_downloads, read_events
 
 
 def period_folder(output: str, period: Period) -> str:
@@ -37,7 +45,7 @@ def period_folder(output: str, period: Period) -> str:
 
 def read_published(spark: SparkSession, output: str, period: Period, table: ReportTable) -> DataFrame:
     """One table of a month that :func:`publish_month` has written."""
-    return table.per_variant().under(spark, period_folder(output, period)).read()
+    return table.read(spark, period_folder(output, period))
 
 
 def publish_month(
@@ -45,36 +53,38 @@ def publish_month(
     downloads: DataFrame,
     settings: ReportSettings,
     output: str,
-    deliver: Collection[ReportTable] = (outputs.USER_EVENTS,),
+    deliver: Collection[ReportTable] = outputs.TABLES.values(),
     max_part_bytes: int = DELIVERY_PART_BYTES,
+    renames: Renames = None,
 ) -> DataFrame:
     """Write all report tables into the period's folder under ``output``, and return the stored summary.
 
     Besides the six tables, the folder gets ``delivery``, with the tables to ``deliver`` as size-limited
-    CSV parts, and ``unusable_downloads``, the files whose fraud is missing from the report and why.
+    CSV parts, and ``unusable_downloads``, which names the files whose fraud is missing from the report
+    and says why. No raw text of a download is stored in it.
 
     Devices are reconciled once, and the other tables are derived from the stored result. Each table
     is replaced whole, so running the month again finishes a stopped run and changes nothing otherwise.
     """
+    if settings.fraud_row_cap is not None:
+        raise ValueError("downloads are taken as the tracker cut them and cannot be capped again")
     spark, period = events.sparkSession, settings.period
     folder = period_folder(output, period)
     conversions = scope_conversions(events, settings)
-    verdicts = scope_downloaded_verdicts(downloads, settings)
-
-    from_inputs = {
-        outputs.USER_EVENTS: user_events(conversions, verdicts, download_order()),
-        outputs.PARTNER_LIST: list_partners(conversions),
-    }
-    set_aside = partial(set_aside_unusable, period_downloads(downloads, period), folder)
-    run_together(spark, [*_writes(from_inputs, folder), set_aside])
-    stored = {table: read_published(spark, output, period, table) for table in from_inputs}
-    devices, partners = stored.values()
 
     with Staging(spark) as staging:
+        parse = partial(parse_downloads(period_downloads(downloads, period), renames=renames).saved, staging)
+        parsed, _ = run_together(spark, [parse, *_writes({outputs.PARTNER_LIST: list_partners(conversions)}, folder)])
+        devices = user_events(conversions, scope_downloaded_records(parsed.records(), settings), download_order())
+        name_unusable = partial(set_aside, parsed.unusable().drop("csv_text"), folder)
+        run_together(spark, [*_writes({outputs.USER_EVENTS: devices}, folder), name_unusable])
+
+        stored = {table: table.read(spark, folder) for table in (outputs.USER_EVENTS, outputs.PARTNER_LIST)}
+        devices, partners = stored.values()
         summary = staging.save(rank_partners(count_devices(devices, partners, settings.conversions)))
         pivot = to_pivot(summary, settings.conversions)
         derived = {
-            outputs.SEGMENTS: outputs.with_partner_folder(partner_segments(devices)),
+            outputs.SEGMENTS: partner_segments(devices),
             outputs.SUMMARY: summary,
             outputs.CHARTS: to_chart_series(summary),
             outputs.PIVOT: pivot.withColumnsRenamed(pivot_headers(settings.conversions)),
@@ -87,17 +97,62 @@ def publish_month(
         run_together(spark, [*deliveries, *_writes(derived, folder)])
 
     dates = F.lit(period.start).alias("period_start"), F.lit(period.end).alias("period_end")
-    return read_published(spark, output, period, outputs.SUMMARY).select(*dates, "*")
+    return outputs.SUMMARY.read(spark, folder).select(*dates, "*")
 
 
 def _writes(tables: Mapping[ReportTable, DataFrame], folder: str) -> list[Callable[[], StoredTable]]:
     return [partial(table.per_variant().write, rows, folder) for table, rows in tables.items()]
 
 
+def delivery_inventory(spark: SparkSession, output: str, period: Period) -> DataFrame:
+    """What the delivered parts of a month hold, per variant and table, counted from the parts themselves."""
+    tables = (
+        read_parts(spark, f"{period_folder(output, period)}/delivery/{name}").select(
+            *VARIANT, F.lit(name).alias("table_name"), "partner", "part_no", "part_bytes"
+        )
+        for name in outputs.TABLES
+    )
+    return (
+        reduce(DataFrame.unionByName, tables)
+        .groupBy(*VARIANT, "table_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("partner").alias("partner_rows"),
+            F.count_distinct("partner").alias("partners"),
+            F.max("part_no").alias("parts"),
+            F.max("part_bytes").alias("largest_part_bytes"),
+        )
+    )
+
+
 def monthly_fraud_report(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    output: str | None = None,
+    country: str = HOME_COUNTRY,
+    window_days: int = CONVERSION_WINDOW_DAYS,
+    max_bytes: int = DELIVERY_PART_BYTES,
+    renames: Renames = None,
 ) -> DataFrame:
     """Publish the whole report for the month before the run date, with fraud from the raw downloads."""
-    settings = ReportSettings(Period.month_before(as_of))
+    settings = ReportSettings(Period.month_before(as_of), country, window_days)
     events, downloads = read_events(spark, data_dir), read_downloads(spark, data_dir)
-    return publish_month(events, downloads, settings, output or new_folder(spark, "monthly"))
+    output = output or new_folder(spark, "monthly")
+    return publish_month(events, downloads, settings, output, max_part_bytes=max_bytes, renames=renames)
+
+
+def monthly_report_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    output: str | None = None,
+    country: str = HOME_COUNTRY,
+    window_days: int = CONVERSION_WINDOW_DAYS,
+    max_bytes: int = DELIVERY_PART_BYTES,
+    renames: Renames = None,
+) -> DataFrame:
+    """Publish the month's report, and list what its parts hold, as a packing slip for those who receive them."""
+    output = output or new_folder(spark, "monthly")
+    monthly_fraud_report(spark, data_dir, as_of, output, country, window_days, max_bytes, renames)
+    return delivery_inventory(spark, output, Period.month_before(as_of))

@@ -12,6 +12,9 @@ from attribution_audit.schemas import PLATFORM, SLICE, VARIANT
 from attribution_audit.sinks.spreads import even_files, one_file_per_folder
 from attribution_audit.sinks.tables import StoredTable
 
+# A folder level that is derived from the partner's name on writing, and is no column of the report.
+PARTNER_FOLDER = "partner_folder"
+
 
 @dataclass(frozen=True)
 class ReportTable:
@@ -25,22 +28,29 @@ class ReportTable:
     def under(self, spark: SparkSession, output: str) -> StoredTable:
         return StoredTable(spark, f"{output}/{self.name}", self.folders)
 
+    def read(self, spark: SparkSession, output: str) -> DataFrame:
+        return self.under(spark, output).read().drop(PARTNER_FOLDER)
+
     def write(self, rows: DataFrame, output: str) -> StoredTable:
         """Replace the table under ``output`` with ``rows``."""
+        if PARTNER_FOLDER in self.folders:
+            rows = rows.withColumn(PARTNER_FOLDER, partner_folder(F.col("partner")))
         table = self.under(rows.sparkSession, output)
         table.replace(self.spread(rows, self.folders).sortWithinPartitions(*self.folders, *self.order))
         return table
 
     def per_variant(self) -> ReportTable:
-        """The same table in one folder per variant, with the deeper levels ordering the rows instead."""
+        """The same table with any folder levels below the variant ordering the rows instead."""
+        if self.folders[: len(VARIANT)] != VARIANT:
+            return self
         return replace(self, folders=VARIANT, order=(*self.folders[len(VARIANT) :], *self.order))
 
 
 USER_EVENTS = ReportTable("user_events", SLICE, even_files)
 PARTNER_LIST = ReportTable("partner_list", PLATFORM, one_file_per_folder, ("partner",))
-SEGMENTS = ReportTable("partner_segments", (*PLATFORM, "partner_folder", "event_name", "segment"), even_files)
+SEGMENTS = ReportTable("partner_segments", (PARTNER_FOLDER,), even_files, (*SLICE, "segment"))
 SUMMARY = ReportTable("partner_summary", SLICE, one_file_per_folder, ("position",))
-CHARTS = ReportTable("chart_series", SLICE, one_file_per_folder, ("position", "series"))
+CHARTS = ReportTable("partner_chart_series", SLICE, one_file_per_folder, ("position", "series"))
 PIVOT = ReportTable("partner_pivot", PLATFORM, one_file_per_folder, ("is_total", "partner"))
 
 TABLES = {table.name: table for table in (USER_EVENTS, PARTNER_LIST, SEGMENTS, SUMMARY, CHARTS, PIVOT)}
@@ -56,12 +66,11 @@ def partner_folder(partner: Column) -> Column:
     return F.concat_ws("-", stem, F.substring(F.sha2(partner, 256), 1, 16))
 
 
-def with_partner_folder(segments: DataFrame) -> DataFrame:
-    return segments.withColumn("partner_folder", partner_folder(F.col("partner")))
-
-
 def read_partner_segments(spark: SparkSession, output: str, partner: str) -> DataFrame:
-    """One partner's published segments. Filters on variant, platform, event or segment narrow the read further."""
+    """One partner's published segments, from its own folder.
+
+    The rows are sorted by variant, platform, event and segment, so filters on those skip the rest.
+    """
     segments = SEGMENTS.under(spark, output).read()
-    own = (F.col("partner_folder") == partner_folder(F.lit(partner))) & (F.col("partner") == partner)
-    return segments.where(own).drop("partner_folder")
+    own = (F.col(PARTNER_FOLDER) == partner_folder(F.lit(partner))) & (F.col("partner") == partner)
+    return segments.where(own).drop(PARTNER_FOLDER)

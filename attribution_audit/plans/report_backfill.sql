@@ -1,44 +1,8 @@
 -- The summary of every month that a run asks for.
--- uses: credited_conversions, conversion_names
-WITH months AS (
-    SELECT DISTINCT (date_trunc('month', as_of) - INTERVAL 1 MONTH)::DATE AS period_start FROM report_runs
-),
-sharded AS (
-    SELECT unnest(CASE WHEN country_code = 'RU' THEN ['ALL', 'RU'] ELSE ['ALL'] END) AS region, *
-    FROM credited_conversions
-    JOIN months ON string_split(shard_suffix, '_')[-1]
-        BETWEEN strftime(period_start, '%Y%m%d') AND strftime(last_day(period_start) + 1, '%Y%m%d')
-),
-attributed AS (
-    SELECT 'OLD' AS model, * FROM sharded WHERE date_trunc('month', install_time) = period_start
-    UNION ALL
-    SELECT 'NEW', * FROM sharded
-    WHERE date_trunc('month', event_time) = period_start AND event_time < install_time + INTERVAL 720 HOUR
-),
-verdicts AS (
-    SELECT *
-    FROM (
-        SELECT
-            unnest(CASE WHEN upper(country_code) = 'RU' THEN ['ALL', 'RU'] ELSE ['ALL'] END) AS region,
-            date_trunc('month', event_time)::DATE AS period_start,
-            *
-        FROM fraud_records
-    )
-    QUALIFY row_number() OVER (PARTITION BY period_start, region, os, event_name, device_id ORDER BY ingest_seq) = 1
-),
-devices AS (
-    SELECT e.*, fraud_reason, rejected_reason_value
-    FROM attributed AS e
-    LEFT JOIN verdicts AS f
-        ON f.period_start = e.period_start AND f.region = e.region AND f.os = e.os AND f.event_name = e.event_name
-        AND f.device_id IS NOT DISTINCT FROM e.device_id
-    QUALIFY row_number() OVER (
-        PARTITION BY e.period_start, e.region, e.model, e.os, e.event_name, e.device_id ORDER BY e.ingest_seq
-    ) = 1
-),
-grid AS (
+-- uses: monthly_conversions, monthly_devices, conversion_names
+WITH grid AS (
     SELECT *, unnest((SELECT list(event_name) FROM conversion_names)) AS event_name
-    FROM (SELECT DISTINCT period_start, region, model, os, partner FROM attributed WHERE partner IS NOT NULL)
+    FROM (SELECT DISTINCT period_start, region, model, os, partner FROM monthly_conversions WHERE partner IS NOT NULL)
 ),
 counts AS (
     SELECT
@@ -47,7 +11,7 @@ counts AS (
         count(*) FILTER (rejected_reason_value = 'organic') AS organic_fraud,
         count(ingest_seq) - count(fraud_reason) AS clean,
         count(ingest_seq) AS total
-    FROM grid LEFT JOIN devices USING (period_start, region, model, os, event_name, partner)
+    FROM grid LEFT JOIN monthly_devices USING (period_start, region, model, os, event_name, partner)
     GROUP BY ALL
 )
 SELECT

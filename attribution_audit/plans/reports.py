@@ -10,10 +10,8 @@ from attribution_audit.plans.devices import partner_segments
 from attribution_audit.plans.partners import pivot_headers, to_chart_series, to_pivot
 from attribution_audit.plans.stages import distinct_partners, join_fraud, partner_summary
 from attribution_audit.schemas import SLICE, VARIANT
-from attribution_audit.session import session_options
 from attribution_audit.settings import DEFAULT_SETTINGS, DELIVERY_PART_BYTES, ReportSettings
 from attribution_audit.sinks.parts import read_parts, write_parts
-from attribution_audit.sinks.spreads import MANY_FOLDERS_OPTIONS
 from attribution_audit.sinks.workspace import new_folder
 
 
@@ -36,11 +34,10 @@ def partner_list_report(
 def partner_segments_report(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, output: str | None = None
 ) -> DataFrame:
-    """Publish each partner's All, Fraud, OrganicFraud and Clean device lists, a folder for each."""
-    segments = outputs.with_partner_folder(partner_segments(join_fraud(spark, data_dir, settings)))
-    with session_options(spark, MANY_FOLDERS_OPTIONS):
-        stored = outputs.SEGMENTS.write(segments, output or new_folder(spark, "report"))
-    return stored.read().drop("partner_folder")
+    """Publish each partner's All, Fraud, OrganicFraud and Clean device lists, in a folder per partner."""
+    output = output or new_folder(spark, "report")
+    outputs.SEGMENTS.write(partner_segments(join_fraud(spark, data_dir, settings)), output)
+    return outputs.SEGMENTS.read(spark, output)
 
 
 def partner_summary_report(

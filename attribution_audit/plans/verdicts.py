@@ -14,7 +14,7 @@ from attribution_audit.operators.scopes import ScopedRows
 from attribution_audit.schemas import DEVICE_EVENT
 from attribution_audit.settings import ALL_COUNTRIES, DEFAULT_SETTINGS, EXPORT_ROW_LIMIT, Period, ReportSettings
 from attribution_audit.sources.downloads import download_records, parse_record_times
-from attribution_audit.sources.tables import read_fraud
+from attribution_audit.sources.tables import Renames, read_fraud
 
 # What a report keeps of a verdict, besides the device and event that it is about.
 VERDICT_DETAILS = ("attributed_touch_time", "install_time", "fraud_reason", "detection_date", "rejected_reason_value")
@@ -67,12 +67,18 @@ def period_downloads(downloads: DataFrame, period: Period) -> DataFrame:
     return downloads.where((F.col("period_start") == period.start) & (F.col("period_end") == period.end))
 
 
-def scope_downloaded_verdicts(downloads: DataFrame, settings: ReportSettings) -> ScopedRows:
-    """The records of the period's downloads, each serving the region that its file was requested for.
+def scope_downloaded_verdicts(downloads: DataFrame, settings: ReportSettings, renames: Renames = None) -> ScopedRows:
+    """:func:`scope_downloaded_records` of the period's downloads."""
+    records = download_records(period_downloads(downloads, settings.period), renames=renames)
+    return scope_downloaded_records(records, settings)
+
+
+def scope_downloaded_records(records: DataFrame, settings: ReportSettings) -> ScopedRows:
+    """Downloaded records with typed times, each serving the region that its file was requested for.
 
     The tracker has already applied the dates and the country, so records are not tested again.
     """
-    records = parse_record_times(download_records(period_downloads(downloads, settings.period)))
+    records = parse_record_times(records)
     regions = {region: F.col("export_region") == region.lower() for region in (ALL_COUNTRIES, settings.country)}
     return ScopedRows.whole(records.where(is_conversion(settings.conversions))).split("region", regions)
 

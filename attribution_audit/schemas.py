@@ -56,7 +56,6 @@ VERDICT_COLUMNS = {
 }
 
 # Personal and technical text columns of the fraud export, which no report may carry.
-# Only some exports have the last six.
 EXTRA_FRAUD_COLUMNS = """
     advertising_id android_id app_name app_version bundle_id city customer_user_id device_type
     event_revenue event_revenue_currency event_value http_referrer idfa idfv ip
@@ -67,6 +66,9 @@ EXTRA_FRAUD_COLUMNS = """
     fraud_sub_reason store_product_page event_revenue_rub event_revenue_usd device_model device_category
 """.split()
 
+# Only some exports have these.
+OPTIONAL_FRAUD_COLUMNS = EXTRA_FRAUD_COLUMNS[-6:]
+
 FRAUD_COLUMNS = {
     "ingest_seq": "bigint",
     "os": "string",

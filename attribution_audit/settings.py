@@ -62,6 +62,11 @@ class Period:
         end = as_of.replace(day=1) - timedelta(days=1)
         return cls(end.replace(day=1), end)
 
+    @property
+    def shard_tokens(self) -> tuple[str, str]:
+        """The tokens of the first and the last daily shard that serve the period."""
+        return f"{self.start:%Y%m%d}", f"{self.end + timedelta(days=1):%Y%m%d}"
+
 
 @dataclass(frozen=True)
 class ReportSettings:

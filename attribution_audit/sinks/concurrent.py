@@ -1,17 +1,19 @@
-"""Run independent writes side by side, so that small ones fill the cores that large ones leave idle."""
+"""Run independent Spark actions side by side, so that small ones fill the cores that large ones leave idle."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_WRITES = 8
+MAX_CONCURRENT_ACTIONS = 8
 
+Result = TypeVar("Result")
 
-def run_together(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
-    """Call every write in the caller's job group and wait for all. The first failure is then raised."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_WRITES) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in started:
-        write.result()
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Call every action in the caller's job group and wait for all. The first failure is then raised."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

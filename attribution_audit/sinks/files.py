@@ -1,5 +1,7 @@
 """Small-file and folder calls through Hadoop, so that they work wherever Spark can write."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,16 @@ class Files:
         system, resolved = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(resolved) or [])
 
+    def empty_files(self, folder: str) -> list[str]:
+        """The files of no bytes in a folder, whose listing is read piece by piece and not kept."""
+        system, resolved = self._resolve(folder)
+        listing, found = system.listStatusIterator(resolved), []
+        while listing.hasNext():
+            status = listing.next()
+            if status.getLen() == 0 and status.isFile():
+                found.append(status.getPath().toString())
+        return found
+
     def move(self, source: str, target: str) -> None:
         system, resolved = self._resolve(source)
         if not system.rename(resolved, self._resolve(target)[1]):
@@ -38,7 +50,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that readers see complete or not at all."""
-        pending = f"{path}.pending"
+        pending = f"{path}.{uuid.uuid4().hex}.pending"
         system, resolved = self._resolve(pending)
         stream = system.create(resolved, False)
         try:

@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# For writes into thousands of folders, where opening files is most of the work: however few the rows,
-# adaptive execution must not merge them into fewer tasks than there are cores.
-MANY_FOLDERS_OPTIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 def even_files(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """For large tables: adaptive execution splits a big folder over tasks and merges small ones."""

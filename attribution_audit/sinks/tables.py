@@ -11,6 +11,9 @@ from attribution_audit.sinks.versions import Versions
 
 MAX_ROWS_PER_FILE = 1_000_000
 
+# This many appended folders are merged into one, as are this many merged ones, and so on.
+MERGE_FAN_IN = 8
+
 
 class StoredTable:
     """A table under ``path``, with one folder level for each of the never-null ``folders`` columns.
@@ -42,8 +45,15 @@ class StoredTable:
         self.versions.tidy()
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
-        version = self._write(rows)
-        self._publish(version, [*self._live(), version], rows, progress)
+        """Add ``rows``. The number of live folders, and of times a row is rewritten, grows only logarithmically."""
+        appends = self._add(rows, progress)
+        while appends % MERGE_FAN_IN == 0:
+            appends //= MERGE_FAN_IN
+            live = self._live()
+            merged = self._read_with_version(live[-MERGE_FAN_IN:]).drop("version").hint("rebalance", *self.folders)
+            version = self._write(merged)
+            self._publish(version, [*live[:-MERGE_FAN_IN], version], rows, progress, self._appends())
+            self.versions.tidy()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a stream's batch, unless an earlier attempt at it already did."""
@@ -66,20 +76,30 @@ class StoredTable:
     def _live(self) -> list[str]:
         return (self.versions.latest() or {}).get("live", [])
 
+    def _appends(self) -> int:
+        return (self.versions.latest() or {}).get("appends", 0)
+
+    def _add(self, rows: DataFrame, progress: Any) -> int:
+        """Publish ``rows`` as one more live folder, and return how many there have been since the last replace."""
+        version, appends = self._write(rows), self._appends() + 1
+        self._publish(version, [*self._live(), version], rows, progress, appends)
+        return appends
+
     def _write(self, rows: DataFrame) -> str:
         version = self.versions.next_folder()
         writer = rows.write.partitionBy(*self.folders).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.parquet(f"{self.versions.path}/{version}")
         return version
 
-    def _publish(self, version: str, live: list[str], rows: DataFrame, progress: Any) -> None:
-        self.versions.complete(version, live, schema=rows.schema.jsonValue(), folders=self.folders, progress=progress)
+    def _publish(self, version: str, live: list[str], rows: DataFrame, progress: Any, appends: int = 0) -> None:
+        schema = rows.schema.jsonValue()
+        self.versions.complete(version, live, schema=schema, folders=self.folders, progress=progress, appends=appends)
 
-    def _read_with_version(self) -> DataFrame:
+    def _read_with_version(self, live: Sequence[str] | None = None) -> DataFrame:
         latest = self.versions.require_latest()
         schema = StructType.fromJson(latest["schema"]).add("version", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.versions.path)
-        stored = reader.parquet(*(f"{self.versions.path}/{folder}" for folder in latest["live"]))
+        stored = reader.parquet(*(f"{self.versions.path}/{folder}" for folder in live or latest["live"]))
         # Spark reads an empty string in a folder name back as null.
         text_folders = [name for name in latest["folders"] if schema[name].dataType == StringType()]
         restored = stored.withColumns({name: F.coalesce(name, F.lit("")) for name in text_folders})
@@ -100,7 +120,7 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, progress: Any = None) -> None:
         """Insert or replace ``rows``, which hold each key once. Repeating an upsert changes nothing."""
-        self.append(rows, progress)
+        self._add(rows, progress)
         if len(self._live()) > self.max_changes:
             self.replace(self.read(), progress)
 

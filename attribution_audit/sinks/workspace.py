@@ -57,6 +57,10 @@ class Staging:
     def __exit__(self, *exception: object) -> None:
         self._files.remove_folder(self.folder)
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def new_table(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self.folder}/{uuid.uuid4().hex}"
+
+    def save(self, rows: DataFrame, path: str | None = None) -> DataFrame:
         """Compute ``rows`` once, into a table that can be read until the block ends."""
-        return _write_and_read(rows, f"{self.folder}/{uuid.uuid4().hex}")
+        return _write_and_read(rows, path or self.new_table())

@@ -5,6 +5,8 @@ one day to the next, and sometimes an error page or a response that was cut off.
 therefore read under its own header, and gives either all of its records or none.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,9 @@ from attribution_audit.functions import csv_text
 from attribution_audit.functions.times import parse_date, parse_time
 from attribution_audit.schemas import DOWNLOAD_COLUMNS, TIME_COLUMNS
 from attribution_audit.settings import REPORT_TIME_ZONE
+from attribution_audit.sinks.files import Files
+from attribution_audit.sinks.workspace import Staging
+from attribution_audit.sources.tables import Renames, plain_renames
 
 # A file without all of these cannot be used.
 NEEDED_COLUMNS = (
@@ -49,10 +54,8 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
     )
     # Spark lists files of no bytes but does not scan them, and an empty response must be reported.
-    listed = spark.createDataFrame([(path,) for path in files.inputFiles() if path.endswith(".csv")], "path string")
-    name = F.substring_index("path", "/", -1).alias("name")
-    empty = listed.select("path", name).join(stored.select(name), "name", "left_anti")
-    downloads = stored.unionByName(empty.select("path", F.lit("").alias("csv_text")), allowMissingColumns=True)
+    empty = [(path, "") for path in Files(spark).empty_files(folder) if path.endswith(".csv")]
+    downloads = stored.unionByName(spark.createDataFrame(empty, "path string, csv_text string"), True)
 
     def name_part(group: int) -> Column:
         misnamed = F.raise_error(F.concat(F.lit("unexpected download name: "), "path"))
@@ -67,8 +70,8 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     ).select(*DOWNLOAD_COLUMNS)
 
 
-def inspect_downloads(downloads: DataFrame) -> DataFrame:
-    """Add each file's ``header`` names, the needed names ``missing`` from it, and its ``problem``.
+def inspect_downloads(downloads: DataFrame, renames: Renames = None) -> DataFrame:
+    """Add each file's ``header``, whether ``renames`` changed it, the needed names ``missing``, and its ``problem``.
 
     The problem is null for a usable file, else ``empty``, ``not_an_export``, ``missing_columns`` or
     ``broken_quotes``.
@@ -82,56 +85,89 @@ def inspect_downloads(downloads: DataFrame) -> DataFrame:
         .when(csv_text.ends_inside_quotes(text), "broken_quotes")
     )
     return (
-        downloads.withColumn("header", _computed_once(csv_text.column_names(csv_text.first_record(text))))
-        .withColumn("missing", F.array_except(F.lit(sorted(NEEDED_COLUMNS)), "header"))
+        downloads.withColumn("written", _computed_once(csv_text.column_names(csv_text.first_record(text))))
+        .withColumn("header", csv_text.rename_columns(F.col("written"), plain_renames(renames)))
+        .withColumn("renamed", ~F.col("header").eqNullSafe(F.col("written")))
+        .withColumn("missing", F.array_except(F.lit(sorted(NEEDED_COLUMNS)), F.coalesce("header", F.array())))
         .withColumn("problem", problem)
+        .drop("written")
     )
 
 
-def unusable_downloads(downloads: DataFrame) -> DataFrame:
-    """The files that give no records, unchanged, each with its ``problem``."""
-    return inspect_downloads(downloads).where(F.col("problem").isNotNull()).select(*downloads.columns, "problem")
+class ParsedDownloads:
+    """Files and their records from a single reading of the text. Save ``rows`` before using both.
+
+    There is a row for each file, with ``record_no`` 0, and one for each record of a usable file.
+    """
+
+    FILE_COLUMNS = ("csv_text", "renamed", "missing", "problem")
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+
+    def saved(self, staging: Staging) -> ParsedDownloads:
+        return ParsedDownloads(staging.save(self.rows))
+
+    def files(self) -> DataFrame:
+        """Every file with its findings. Only an unusable one still has its ``csv_text``."""
+        return self.rows.where("record_no = 0").select(*self.rows.columns[: self.rows.columns.index("record_no")])
 
+    def unusable(self) -> DataFrame:
+        """The files that give no records, unchanged, each with what is ``missing`` and its ``problem``."""
+        return self.files().where(F.col("problem").isNotNull()).drop("renamed")
 
-def download_records(downloads: DataFrame, columns: Sequence[str] = NEEDED_COLUMNS) -> DataFrame:
-    """One row per record of the usable files, with ``columns`` bound by name and kept as text.
+    def records(self) -> DataFrame:
+        """The records, with their file's columns, ``record_no`` from 1, and ``is_short`` if fields are lacking."""
+        return self.rows.where("record_no > 0").drop(*self.FILE_COLUMNS)
 
-    Rows carry their file's columns, their ``record_no`` from 1, and ``is_short`` if they have fewer
-    fields than the header. Columns that are not asked for, personal data among them, go no further.
+
+def parse_downloads(
+    downloads: DataFrame, columns: Sequence[str] = NEEDED_COLUMNS, renames: Renames = None
+) -> ParsedDownloads:
+    """Judge each file, and split the usable ones into records with ``columns`` bound by name and kept as text.
+
+    Columns that are not asked for, personal data among them, go no further.
     """
-    request = downloads.drop("csv_text").columns
-    usable_text = F.when(F.col("problem").isNull(), F.col("csv_text"))
-    files = inspect_downloads(_on_every_core(downloads)).select(
+    request, is_usable = downloads.drop("csv_text").columns, F.col("problem").isNull()
+    lines = F.when(is_usable, csv_text.records(F.col("csv_text"))).otherwise(F.array("csv_text"))
+    files = inspect_downloads(downloads, renames).select(
         *request,
-        usable_text.alias("text"),
+        "renamed",
+        "missing",
+        "problem",
+        lines.alias("lines"),
         F.size("header").alias("width"),
         *((F.array_position("header", name) - 1).cast("int").alias(f"{name}_at") for name in columns),
     )
+    # Before a plain explode, Spark would split each text once more only to see whether it has any lines.
     records = (
-        files.select("*", F.posexplode(csv_text.records(F.col("text"))).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", _computed_once(csv_text.fields(F.col("record"))))
+        files.select("*", F.posexplode_outer("lines").alias("record_no", "record"))
+        .withColumn("fields", _computed_once(F.when(F.col("record_no") > 0, csv_text.fields(F.col("record")))))
         .withColumns({name: csv_text.unquote(F.get("fields", f"{name}_at")) for name in columns})
     )
-    return records.select(
-        *request,
-        F.col("record_no").cast("bigint"),
-        (F.size("fields") < F.col("width")).alias("is_short"),
-        *(F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)).alias(name) for name in columns),
+    return ParsedDownloads(
+        records.withColumn("csv_text", F.when(~is_usable, F.col("record"))).select(
+            *request,
+            *ParsedDownloads.FILE_COLUMNS,
+            F.col("record_no").cast("bigint"),
+            (F.size("fields") < F.col("width")).alias("is_short"),
+            *(F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)).alias(name) for name in columns),
+        )
     )
 
 
+def download_records(
+    downloads: DataFrame, columns: Sequence[str] = NEEDED_COLUMNS, renames: Renames = None
+) -> DataFrame:
+    """The records of :func:`parse_downloads`, for those who need nothing about the files."""
+    return parse_downloads(downloads, columns, renames).records()
+
+
 def _computed_once(costly: Column) -> Column:
     """Spark copies a plain column's expression into every filter on it, but not that of a one-row explode."""
     return F.explode(F.array(costly))
 
 
-def _on_every_core(downloads: DataFrame) -> DataFrame:
-    """Downloads compress so well that much parsing can hide in one input split. A large table is left as it is."""
-    cores = downloads.sparkSession.sparkContext.defaultParallelism
-    return downloads.repartition(cores, "file_id") if downloads.rdd.getNumPartitions() * 2 <= cores else downloads
-
-
 def parse_record_times(records: DataFrame) -> DataFrame:
     """Type the three times and the detection date, with times in the report's zone.
 

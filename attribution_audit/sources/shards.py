@@ -1,62 +1,115 @@
 """Read daily event shards that lie side by side and are told apart only by their names."""
 
 import re
-from collections.abc import Mapping
-from datetime import timedelta
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from attribution_audit.functions.shards import shard_token
 from attribution_audit.operators.firsts import ARRIVAL
 from attribution_audit.operators.lookup import lookup
 from attribution_audit.operators.running import running_total
-from attribution_audit.schemas import EVENT_COLUMNS, TIME_COLUMNS, ddl
+from attribution_audit.schemas import EVENT_COLUMNS, SOURCE_COLUMNS, TIME_COLUMNS, ddl
 from attribution_audit.settings import Period
+from attribution_audit.sinks.concurrent import run_together
 from attribution_audit.sinks.files import Files
 from attribution_audit.sinks.workspace import materialize
-from attribution_audit.sources.tables import require_columns, with_plain_names
+from attribution_audit.sources.tables import MissingColumns, Renames, absent_columns, our_names, require_columns
 
 # Arrival numbers that are set aside for each file of an unnumbered shard.
 NUMBERS_PER_FILE = 1 << 36
 
 
-def read_shard_folders(spark: SparkSession, prefixes: Mapping[str, str], period: Period | None = None) -> DataFrame:
-    """The shards of all platforms as one events table.
+class Shard(NamedTuple):
+    """A folder of Parquet files, named ``stem`` and then ``suffix``, with the columns that it stores."""
 
-    ``prefixes`` maps each platform to the path that its Parquet folders start with, such as
-    ``{"iOS": "/lake/events_ios_"}``; the rest of a folder's name becomes ``shard_suffix``.
-    With a period, folders that do not serve it are left unopened.
+    os: str
+    stem: str
+    suffix: str
+    path: str
+    schema: StructType
 
-    Shards may be as the tracker delivers them: with spaces and capitals in column names, with times
-    as text, and without ``ingest_seq``. A time that cannot be parsed fails the job.
+    def missing(self, renames: Renames = None) -> list[str]:
+        return absent_columns(our_names(self.schema.names, renames), SOURCE_COLUMNS)
+
+
+def list_shards(spark: SparkSession, prefixes: Mapping[str, str], period: Period | None = None) -> list[Shard]:
+    """The shards of all platforms, of which there are a few per day however large they grow.
+
+    ``prefixes`` maps each platform to the path that its Parquet folders start with, such as
+    ``{"iOS": "/lake/events_ios_"}``. With a period, folders that do not serve it are left unopened.
     """
-    files = Files(spark)
-    platforms = []
+
+    def describe(platform: str, stem: str, suffix: str, path: str) -> Shard:
+        return Shard(platform, stem, suffix, path, spark.read.parquet(path).schema)
+
+    wanted = []
     for platform, prefix in prefixes.items():
         stem = prefix.rpartition("/")[2]
-        suffixes = {path: path.rpartition("/")[2].removeprefix(stem) for path in files.glob(f"{prefix}*")}
-        paths = [path for path, suffix in suffixes.items() if period is None or _serves(suffix, period)]
-        if paths:
-            platforms.append(_read_platform(spark, platform, stem, paths))
-    if not platforms:
+        for path in Files(spark).glob(f"{prefix}*"):
+            suffix = unquote(path.rpartition("/")[2].removeprefix(stem))
+            if period is None or _serves(suffix, period):
+                wanted.append(partial(describe, platform, stem, suffix, path))
+    return run_together(spark, wanted)
+
+
+def read_shards(spark: SparkSession, shards: Sequence[Shard], renames: Renames = None) -> DataFrame:
+    """The shards as one events table, each read under its own columns. Raises if any lacks a source column.
+
+    Shards may be as the tracker delivers them: with spaces and capitals in column names, with times
+    as text, and all without ``ingest_seq``. A time that cannot be parsed fails the job.
+    """
+    if absent := {shard.path: shard.missing(renames) for shard in shards if shard.missing(renames)}:
+        raise MissingColumns(absent)
+    unnumbered = [shard.path for shard in shards if ARRIVAL not in our_names(shard.schema.names, renames)]
+    if 0 < len(unnumbered) < len(shards):
+        raise MissingColumns(dict.fromkeys(unnumbered, [ARRIVAL]))
+    if not shards:
         return spark.createDataFrame([], ddl(EVENT_COLUMNS))
-    events = reduce(DataFrame.unionByName, platforms)
-    return require_columns(events if ARRIVAL in events.columns else _number_rows(events), EVENT_COLUMNS)
+
+    layouts = defaultdict(list)
+    for shard in shards:
+        layouts[shard.os, shard.stem, shard.schema.json()].append(shard)
+    events = reduce(DataFrame.unionByName, (_read_alike(spark, alike, renames) for alike in layouts.values()))
+    return require_columns(_number_rows(events) if unnumbered else events, EVENT_COLUMNS)
+
+
+def read_shard_folders(
+    spark: SparkSession, prefixes: Mapping[str, str], period: Period | None = None, renames: Renames = None
+) -> DataFrame:
+    """:func:`read_shards` of :func:`list_shards`. The rest of a folder's name becomes ``shard_suffix``."""
+    return read_shards(spark, list_shards(spark, prefixes, period), renames)
 
 
 def _serves(suffix: str, period: Period) -> bool:
-    return f"{period.start:%Y%m%d}" <= suffix.rpartition("_")[2] <= f"{period.end + timedelta(days=1):%Y%m%d}"
+    first, last = period.shard_tokens
+    return first <= suffix.rpartition("_")[2] <= last
+
 
+def _read_alike(spark: SparkSession, shards: Sequence[Shard], renames: Renames) -> DataFrame:
+    """Shards of one platform and layout."""
+    platform, stem, _, _, schema = shards[0]
+    stored = spark.read.schema(schema).parquet(*(shard.path for shard in shards))
+    placed = stored.select("*", "_metadata.file_path", "_metadata.row_index")
+    rows = placed.toDF(*our_names(placed.columns, renames))
 
-def _read_platform(spark: SparkSession, platform: str, stem: str, paths: list[str]) -> DataFrame:
-    file_path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
-    suffix = F.regexp_extract(file_path, f"/{re.escape(stem)}([^/]*)/[^/]+$", 1)
-    shards = with_plain_names(spark.read.parquet(*paths).select("*", "_metadata.file_path", "_metadata.row_index"))
-    text_times = [name for name, kind in shards.dtypes if name in TIME_COLUMNS and kind == "string"]
+    # Paths come as URIs, and Spark itself escapes some characters when it names a folder after a value.
+    suffix = _unquoted(F.regexp_extract(_unquoted(F.col("file_path")), f"/{re.escape(stem)}([^/]*)/[^/]+$", 1))
+    text_times = [name for name, kind in rows.dtypes if name in TIME_COLUMNS and kind == "string"]
     times = {name: F.to_timestamp_ntz(F.nullif(name, F.lit(""))) for name in text_times}
-    return shards.withColumns({"os": F.lit(platform), "shard_suffix": suffix, **times})
+    events = rows.withColumns({"os": F.lit(platform), "shard_suffix": suffix, **times})
+    return events.select(*(name for name in EVENT_COLUMNS if name in events.columns), "file_path", "row_index")
+
+
+def _unquoted(text: Column) -> Column:
+    """Text with its ``%XX`` escapes decoded, and plus signs and stray percent signs left as they are."""
+    return F.url_decode(F.replace(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B")))
 
 
 def _number_rows(events: DataFrame) -> DataFrame:

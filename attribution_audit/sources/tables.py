@@ -1,10 +1,17 @@
 """The four input tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attribution_audit.schemas import DOWNLOAD_COLUMNS, EVENT_COLUMNS, FRAUD_COLUMNS, RUN_COLUMNS, ddl
+from attribution_audit.schemas import (
+    DOWNLOAD_COLUMNS,
+    EVENT_COLUMNS,
+    FRAUD_COLUMNS,
+    OPTIONAL_FRAUD_COLUMNS,
+    RUN_COLUMNS,
+    ddl,
+)
 
 EVENTS = "inapp_events"
 FRAUD = "fraud_records"
@@ -13,14 +20,28 @@ RUNS = "report_runs"
 
 TABLE_COLUMNS = {EVENTS: EVENT_COLUMNS, FRAUD: FRAUD_COLUMNS, DOWNLOADS: DOWNLOAD_COLUMNS, RUNS: RUN_COLUMNS}
 
+# The tracker's own name for a column, with ours: ``{"Tracker ID": "device_id"}``.
+Renames = Mapping[str, str] | None
+
+
+class MissingColumns(ValueError):
+    """Inputs lack columns that would otherwise be read as nulls, and so as "no fraud" or "no partner"."""
+
+    def __init__(self, absent: Mapping[str, Sequence[str]]) -> None:
+        super().__init__("; ".join(f"{name} lacks {', '.join(columns)}" for name, columns in absent.items()))
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, under its declared schema."""
-    return spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(table_path(data_dir, name))
+    """One of the input tables, under its declared schema. Raises if a needed column is not stored."""
+    path, columns = table_path(data_dir, name), TABLE_COLUMNS[name]
+    stored = [column.lower() for column in spark.read.parquet(path).columns]
+    if absent := absent_columns(stored, columns.keys() - OPTIONAL_FRAUD_COLUMNS):
+        raise MissingColumns({path: absent})
+    return spark.read.schema(ddl(columns)).parquet(path)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +64,24 @@ def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RUNS)
 
 
-def with_plain_names(rows: DataFrame) -> DataFrame:
-    """Rename columns from the tracker's spelling to ours: ``Event Name`` becomes ``event_name``."""
-    return rows.toDF(*(name.lower().replace(" ", "_") for name in rows.columns))
+def plain_name(name: str) -> str:
+    """A column name in our spelling rather than the tracker's: ``Event Name`` becomes ``event_name``."""
+    return name.lower().replace(" ", "_")
+
+
+def plain_renames(renames: Renames) -> dict[str, str]:
+    """The renames with their keys, which may be in either spelling, as plain names."""
+    return {plain_name(old): new for old, new in (renames or {}).items()}
+
+
+def our_names(names: Iterable[str], renames: Renames = None) -> list[str]:
+    """The names made plain, and then renamed."""
+    new_names = plain_renames(renames)
+    return [new_names.get(name, name) for name in map(plain_name, names)]
+
+
+def absent_columns(present: Iterable[str], needed: Iterable[str]) -> list[str]:
+    return sorted(set(needed).difference(present))
 
 
 def require_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -23,6 +23,14 @@ ARROW_TYPES = {
 }
 PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 
+ONE_VARIANT = "region = 'ALL' AND model = 'NEW'"
+
+
+def in_month(month: int) -> dict:
+    """The columns that move an :func:`event` to another month of 2024."""
+    day = date(2024, month, 10)
+    return {"shard_suffix": f"{day:%Y%m%d}", "install_time": str(day), "event_time": str(day)}
+
 
 def event(device_id: str | None = "d1", **columns) -> dict:
     """A first deposit that all four variants of March 2024 count, changed by ``columns``."""

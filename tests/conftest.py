@@ -3,8 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from attribution_audit.cli import find_jobs
 from attribution_audit.session import build_session
-from tests.builders import Frames
+from tests.builders import Frames, write_tables
 from tests.messy import write_messy_tables
 
 
@@ -32,6 +33,8 @@ def make(spark: SparkSession) -> Frames:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of realistic traffic."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -41,6 +44,12 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
 
 
+@pytest.fixture
+def run_job(spark: SparkSession, tmp_path):
+    """Runs a job, by name, on tables of the given events, fraud, downloads and runs."""
+    return lambda job, *tables, **named: find_jobs()[job](spark, write_tables(tmp_path, *tables, **named))
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

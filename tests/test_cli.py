@@ -26,8 +26,12 @@ def test_a_month_is_published_from_shard_folders_and_csv_files(spark, tmp_path,
     for folder in ("ios_20240312", "downloads"):
         (tmp_path / folder).mkdir()
     pq.write_table(arrow_table(EVENTS, [event(country_code="KZ")]), tmp_path / "ios_20240312/rows.parquet")
-    (tmp_path / "downloads/1_iOS_kz_2024-03-01_2024-03-31.csv").write_text(export_text([verdict()]))
+    (tmp_path / "downloads/1_iOS_kz_2024-03-01_2024-03-31.csv").write_text(
+        export_text([verdict()]).replace("Device Id", "Tracker ID")
+    )
     inputs = ["--shards", "iOS", f"{tmp_path}/ios_", "--downloads", f"{tmp_path}/downloads"]
+    inputs += ["--rename", "Tracker ID", "device_id"]
+    main(["admit", *inputs, "--strict", "--output", f"{tmp_path}/admitted"])
     results = ["--deliver", "partner_summary", "partner_pivot", "--output", output]
     main(["monthly", "--as-of", "2024-04-02", "--country", "KZ", *inputs, *results])
 
@@ -44,6 +48,19 @@ def test_a_single_job_gets_the_run_date_and_stores_its_result(spark, tmp_path, o
     assert set(rows(StoredTable(spark, f"{output}/result").read(), "partner")) == {("February",)}
 
 
+@pytest.mark.parametrize("job", ["monthly_fraud_report", "report_backfill", "partner_month_over_month"])
+def test_a_single_job_reports_the_country_that_it_is_given(spark, tmp_path, output, job):
+    data = write_tables(tmp_path, [event(country_code="KZ")], runs=[{"as_of": "2024-03-01"}, {"as_of": "2024-04-01"}])
+    run_date = ["--as-of", "2024-04-02"] if job == "monthly_fraud_report" else []
+    main(["run", job, "--data", data, "--country", "KZ", *run_date, "--output", output])
+    assert set(rows(StoredTable(spark, f"{output}/result").read(), "region")) == {("ALL",), ("KZ",)}
+
+
+def test_an_option_that_a_job_would_ignore_is_refused(spark, tmp_path, output):
+    with pytest.raises(SystemExit, match="top_fraud_sites cannot honour --country"):
+        main(["run", "top_fraud_sites", "--data", write_tables(tmp_path), "--country", "KZ", "--output", output])
+
+
 def test_a_month_is_published_from_landed_events(spark, make, tmp_path, output):
     LandedEvents(spark, f"{tmp_path}/landed").load(make.events(event(partner="landed")))
     inputs = ["--landed", f"{tmp_path}/landed", "--data", write_tables(tmp_path)]

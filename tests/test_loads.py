@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from attribution_audit.audits.events import event_quality_checks
 from attribution_audit.loads.current_verdicts import CurrentVerdicts
-from attribution_audit.loads.first_conversions import FirstConversions, split_into_loads
+from attribution_audit.loads.first_conversions import FirstConversions, incremental_first_conversions, split_into_loads
+from attribution_audit.loads.gate import admit_inputs
 from attribution_audit.loads.shards import LandedEvents
 from attribution_audit.settings import DEFAULT_SETTINGS
 from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sinks.versions import Versions
-from attribution_audit.sources.tables import read_downloads, read_events, read_fraud
-from tests.builders import event, write_tables
+from attribution_audit.sources.shards import list_shards
+from attribution_audit.sources.tables import MissingColumns, read_downloads, read_events, read_fraud
+from tests.builders import download, event, export_text, verdict, write_tables
 from tests.compare import assert_as_defined, plan_of, rows
 
 
@@ -69,19 +71,56 @@ def test_downloads_merge_in_any_order_and_survive_a_stop(spark, messy_dir, outpu
 
 
 def test_loads_merge_in_any_order_and_count_once(spark, messy_dir, output, monkeypatch):
-    early, middle, late = split_into_loads(read_events(spark, messy_dir), ["20240305", "20240313"]).items()
-    FirstConversions(spark, output).merge(*late)
+    early, middle, late = split_into_loads(read_events(spark, messy_dir), ["20240305", "20240313"])
+    FirstConversions(spark, output).merge(late)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Versions, "complete", stop)
-        FirstConversions(spark, output).merge(*early)
+        FirstConversions(spark, output).merge(early)
 
     firsts = FirstConversions(spark, output)
-    assert firsts.loads_done() == [late[0]]
+    assert firsts.shards_done() == set(rows(late, "os", "shard_suffix"))
     for load in (late, early, middle, early):
-        firsts.merge(*load)
+        firsts.merge(load)
     assert_as_defined(firsts.read(), messy_dir, "all_first_conversions")
 
 
+def test_a_second_run_takes_in_new_shards_whatever_their_date(spark, tmp_path, output):
+    events = [event(ingest_seq=5), event("d2", ingest_seq=6, shard_suffix="20240402")]
+    incremental_first_conversions(spark, write_tables(tmp_path, events), output=output)
+    events += [
+        event("d3", ingest_seq=7, shard_suffix="20240403"),
+        event(ingest_seq=1, shard_suffix="reload_20240312", partner="B"),
+        event(ingest_seq=8, os="iOS"),
+    ]
+    data_dir = write_tables(tmp_path, events)
+    firsts = incremental_first_conversions(spark, data_dir, output=output)
+    assert rows(firsts, "ingest_seq", "deliveries") == [(1, 2), (6, 1), (7, 1), (8, 1)]
+    assert_as_defined(firsts, data_dir, "all_first_conversions")
+
+
+def test_the_gate_judges_each_input_by_its_own_columns(spark, make, tmp_path, output):
+    complete = make.events(event("d1"), event("d1"), event(None)).drop("os", "shard_suffix")
+    complete.withColumnRenamed("device_id", "Tracker ID").write.parquet(f"{tmp_path}/ios_20240301")
+    complete.drop("partner", "imei").write.parquet(f"{tmp_path}/ios_20240302")
+    text = export_text([verdict("d1"), verdict("d2")])
+    texts = [text.replace("Device Id", "Tracker ID"), text.replace("Device Id", "Ref"), text + '"cut']
+    shards, downloads = list_shards(spark, {"iOS": f"{tmp_path}/ios_"}), make.downloads(*map(download, texts))
+    renames = {"Tracker ID": "device_id"}
+
+    with pytest.raises(MissingColumns, match="download 2 lacks device_id; iOS shard 20240302 lacks imei, partner"):
+        admit_inputs(shards, downloads, output, renames, strict=True)
+    assert not StoredTable(spark, f"{output}/events").exists()
+
+    assert rows(admit_inputs(shards, downloads, output, renames)) == [
+        ("download", "Android", "1", None, True, 2, 2),
+        ("download", "Android", "2", "device_id", False, 0, 0),
+        ("download", "Android", "3", None, False, 0, 0),
+        ("shard", "iOS", "20240301", None, True, 3, 1),
+        ("shard", "iOS", "20240302", "imei,partner", False, 0, 0),
+    ]
+    assert rows(StoredTable(spark, f"{output}/refused").read(), "input_name") == [("2",), ("20240302",), ("3",)]
+
+
 def test_a_failing_event_is_quarantined_once_with_all_its_rules(spark, tmp_path, output):
     events = [event(), event("0-0", country_code="ru", event_name=" FTD1"), event(install_time=None, shard_suffix="x")]
     event_quality_checks(spark, write_tables(tmp_path, events), output)

@@ -1,15 +1,22 @@
 """Properties of the physical plans on which large runs depend."""
 
 import re
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from attribution_audit.analytics.trends import top_fraud_sites
+from attribution_audit.audits.downloads import export_file_audit
+from attribution_audit.functions.periods import Days
 from attribution_audit.operators.lookup import lookup
 from attribution_audit.plans.stages import join_fraud, partner_summary
 from attribution_audit.session import session_options
+from attribution_audit.settings import Period
 from attribution_audit.sketches.sampling import audit_sample
+from attribution_audit.sources.tables import EVENTS, read_events, table_path
+from tests.builders import arrow_table, event
 from tests.compare import plan_of
 
 
@@ -27,11 +34,34 @@ def test_the_summary_reads_only_the_rows_and_columns_it_needs(spark, sample_dir)
         assert "campaign" not in columns and "cost_value" not in columns
 
 
+@pytest.mark.parametrize(
+    "as_of, served",
+    [
+        (date(2024, 4, 1), ["20240301", "20240305v2", "20240332", "20240401", "fix_a_20240401", "reload_20240305"]),
+        (date(2024, 1, 1), ["20231231", "20240101", "reload_20231201", "reload_20231301", "reload_20240101"]),
+    ],
+)
+def test_a_month_skips_the_row_groups_of_other_shards(spark, tmp_path, as_of, served):
+    others = ["20220601", "20231130", "20240229", "20240402", "20240601", "reload_20220601", "tmp", "20240305_bak"]
+    events = [event(shard_suffix=suffix) for suffix in sorted(served + others) for _ in range(50)]
+    pq.write_table(arrow_table(EVENTS, events), table_path(str(tmp_path), EVENTS), row_group_size=50)
+    month = read_events(spark, str(tmp_path)).where(Days.of(Period.month_before(as_of)).hold_shard())
+    assert sorted({row.shard_suffix for row in month.collect()}) == served
+
+    scan = month._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 50 * (len(served) + 1)
+
+
 @pytest.mark.parametrize("job", [top_fraud_sites, audit_sample])
 def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job(spark, sample_dir)))
 
 
+def test_downloads_are_read_once(spark, sample_dir):
+    plan = plan_of(export_file_audit(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     events = spark.range(0, 300_000, numPartitions=16).select(F.expr("if(id % 3 = 0, 0, id) AS key"), F.rand(1))
     tiny_cluster = {

@@ -1,14 +1,17 @@
 """Published reports: their layout, their agreement with each other, and reruns after a stop."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from attribution_audit.plans import backfill as backfill_module
 from attribution_audit.plans import monthly, outputs, reports
 from attribution_audit.plans.backfill import backfill
+from attribution_audit.plans.handover import partner_handover_packs
 from attribution_audit.plans.partners import to_chart_series, to_pivot
 from attribution_audit.settings import CONVERSIONS, DEFAULT_SETTINGS, Period
 from attribution_audit.sinks.files import Files
@@ -16,7 +19,7 @@ from attribution_audit.sinks.parts import read_parts
 from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sinks.workspace import shared_folder
 from tests.builders import download, event, export_text, verdict, write_tables
-from tests.compare import assert_rows, defined_rows, plan_of, rows
+from tests.compare import assert_as_defined, assert_rows, defined_rows, plan_of, rows
 
 MARCH = DEFAULT_SETTINGS.period
 FEBRUARY = Period.month_before(MARCH.start)
@@ -37,7 +40,8 @@ def test_a_stopped_monthly_run_is_completed_by_the_next(spark, make, output, mon
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(monthly, "write_parts", stop)
         monthly.publish_month(make.events(event(partner="stale")), downloads, DEFAULT_SETTINGS, output)
-    summary = monthly.publish_month(make.events(event("d1"), event("d2")), downloads, DEFAULT_SETTINGS, output)
+    events = make.events(event("d1"), event("d2"))
+    summary = monthly.publish_month(events, downloads, DEFAULT_SETTINGS, output, max_part_bytes=900)
 
     folder = monthly.period_folder(output, MARCH)
     summary = summary.drop("period_start", "period_end")
@@ -55,10 +59,12 @@ def test_a_stopped_monthly_run_is_completed_by_the_next(spark, make, output, mon
     assert rows(stored(outputs.CHARTS)) == rows(to_chart_series(summary))
     assert rows(stored(outputs.PIVOT)) == rows(to_pivot(summary, CONVERSIONS))
     assert {"FTD1 Clean", "REG Fraud %", "Dep300 Organic Fraud"} < set(stored(outputs.PIVOT).columns)
-    delivered = read_parts(spark, f"{folder}/delivery/user_events").drop("part_no", "part_bytes")
-    assert rows(delivered) == rows(stored(outputs.USER_EVENTS))
+    for name, table in outputs.TABLES.items():
+        delivered = rows(read_parts(spark, f"{folder}/delivery/{name}"))
+        assert_rows(stored(table), [row[:-2] for row in delivered])
+        assert max(part_bytes for *_, part_bytes in delivered) <= 900
     unusable = StoredTable(spark, f"{folder}/unusable_downloads").read()
-    assert rows(unusable, "file_id", "problem") == [(3, "not_an_export")]
+    assert rows(unusable, "file_id", "problem") == [(3, "not_an_export")] and "csv_text" not in unusable.columns
     assert Files(spark).glob(f"{shared_folder(spark)}/staging-*") == staged_before
 
 
@@ -68,12 +74,28 @@ def test_a_segment_is_read_alone_and_a_rerun_leaves_none_stale(spark, tmp_path,
     reports.partner_segments_report(spark, write_tables(tmp_path, events, [verdict("d0")]), output=output)
     fraud = outputs.read_partner_segments(spark, output, "").where("segment = 'Fraud' AND model = 'NEW'")
     assert rows(fraud, "partner", "device_id") == [("", "d0")]
-    pruned_by = plan_of(fraud).partition("PartitionFilters")[2].partition("PushedFilters")[0]
-    assert all(column in pruned_by for column in ("partner_folder", "segment", "model"))
+    pruned_by, _, skipped_by = plan_of(fraud).partition("PartitionFilters")[2].partition("PushedFilters")
+    assert "partner_folder" in pruned_by
+    assert "EqualTo(segment,Fraud)" in skipped_by and "EqualTo(model,NEW)" in skipped_by
 
     segments = reports.partner_segments_report(spark, write_tables(tmp_path, events), output=output)
     assert set(rows(segments, "partner", "segment")) == {(p, segment) for p in partners for segment in ("All", "Clean")}
-    assert len({path.lower().rpartition("/")[0] for path in segments.inputFiles()}) == len(partners) * 4
+    assert len({path.lower().rpartition("/")[0] for path in segments.inputFiles()}) == len(partners)
+
+
+def test_the_delivery_inventory_counts_all_six_tables_from_their_parts(spark, messy_dir):
+    inventory = monthly.monthly_report_delivery(spark, messy_dir, max_bytes=20_000)
+    assert_as_defined(inventory.drop("parts", "largest_part_bytes"), messy_dir, "delivery_contents")
+    fewest, most, largest = inventory.agg(F.min("parts"), F.max("parts"), F.max("largest_part_bytes")).first()
+    assert fewest == 1 and most > 1 and largest <= 20_000
+
+
+def test_a_pack_holds_all_of_one_partner_and_nobody_else(spark, messy_dir, output):
+    inventory = partner_handover_packs(spark, messy_dir, output=output)
+    assert_as_defined(inventory.drop("pack"), messy_dir, "pack_contents")
+    for partner, pack, devices in rows(inventory.groupBy("partner", "pack").sum("devices")):
+        held = pq.read_table(f"{output}/{pack}", partitioning=None)["partner"].to_pylist() if pack else []
+        assert held == [partner] * devices
 
 
 def test_each_summary_table_is_one_file_in_ranking_order(spark, messy_dir):
@@ -105,3 +127,10 @@ def test_backfill_resumes_and_rewrites_single_months(spark, make, output, monkey
     assert run("second") == {(date(2024, 2, 1), "first"), (date(2024, 3, 1), "second")}
     assert run("third", rewrite=[FEBRUARY]) == {(date(2024, 2, 1), "third"), (date(2024, 3, 1), "second")}
     assert [path.name for path in Path(monthly.period_folder(output, JANUARY)).iterdir()] == ["version=1"]
+
+
+def test_backfill_makes_a_month_again_under_other_settings(spark, make, output):
+    events = make.events(event(), event("d2", country_code="KZ"))
+    for country in ("RU", "KZ"):
+        summary = backfill(events, make.fraud(), [MARCH], output, replace(DEFAULT_SETTINGS, country=country))
+        assert set(rows(summary, "region")) == {("ALL",), (country,)}

@@ -13,6 +13,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from attribution_audit.sinks import tables
 from attribution_audit.sinks.files import Files
 from attribution_audit.sinks.parts import read_parts, write_parts
 from attribution_audit.sinks.tables import KeyedTable, StoredTable
@@ -71,6 +72,16 @@ def test_a_batch_is_appended_once(spark, output):
     assert rows(table.read()) == [(0,), (1,)]
 
 
+def test_many_appends_leave_few_live_folders_and_every_row(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 3)
+    table, live = StoredTable(spark, output), []
+    for batch_id in range(50):
+        table.append_batch(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        live.append(len(table.versions.latest()["live"]))
+    assert (max(live), live[26]) == (6, 1)
+    assert_rows(table.read(), [(batch_id,) for batch_id in range(50)])
+
+
 def test_upserts_replace_by_key_across_compactions(spark, output):
     table = KeyedTable(spark, output, ["key"], max_changes=2)
     expected = {}

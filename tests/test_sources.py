@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from attribution_audit.audits.downloads import audit_files
 from attribution_audit.loads.exports import land_downloads, localize_record_times
-from attribution_audit.schemas import EVENT_COLUMNS, EXTRA_FRAUD_COLUMNS
+from attribution_audit.schemas import EVENT_COLUMNS, EXTRA_FRAUD_COLUMNS, OPTIONAL_FRAUD_COLUMNS
 from attribution_audit.settings import DEFAULT_SETTINGS, EXPORT_ROW_LIMIT
 from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sources.downloads import NEEDED_COLUMNS, NULL_TOKENS, download_records, read_download_folder
 from attribution_audit.sources.shards import read_shard_folders
-from attribution_audit.sources.tables import EVENTS, read_downloads
-from tests.builders import arrow_table, download, event, export_text
+from attribution_audit.sources.tables import EVENTS, FRAUD, MissingColumns, read_downloads, read_fraud, table_path
+from tests.builders import arrow_table, download, event, export_text, verdict
 from tests.compare import assert_rows, rows
 
 HEADER = export_text([]).rstrip()
@@ -132,6 +132,20 @@ def test_only_the_shard_folders_of_the_period_are_opened(spark, tmp_path):
     assert read_shard_folders(spark, {"iOS": f"{tmp_path}/none_"}).isEmpty()
 
 
+def test_an_absent_column_is_named_for_a_table_and_for_a_single_shard(spark, make, tmp_path):
+    fraud = make.fraud(verdict()).drop(*OPTIONAL_FRAUD_COLUMNS)
+    fraud.write.parquet(table_path(f"{tmp_path}/lean", FRAUD))
+    assert read_fraud(spark, f"{tmp_path}/lean").count() == 1
+    fraud.drop("fraud_reason").write.parquet(table_path(str(tmp_path), FRAUD))
+    with pytest.raises(MissingColumns, match="fraud_records.parquet lacks fraud_reason$"):
+        read_fraud(spark, str(tmp_path))
+
+    make.events(event()).write.parquet(f"{tmp_path}/ios_20240301")
+    make.events(event()).drop("partner").write.parquet(f"{tmp_path}/ios_20240302")
+    with pytest.raises(MissingColumns, match="ios_20240302 lacks partner$"):
+        read_shard_folders(spark, {"iOS": f"{tmp_path}/ios_"})
+
+
 def test_raw_shards_get_typed_times_and_arrival_numbers(spark, make, tmp_path):
     def store(folder, *device_ids, event_time="2024-03-10 02:30:00"):
         shard = make.events(*map(event, device_ids)).drop("ingest_seq", "os", "shard_suffix")
