@@ -24,8 +24,8 @@ from attribution_audit.streaming.replay import replay
 
 # The clocks of the two feeds may differ by this much for the same moment.
 MATCH_TOLERANCE_SECONDS = 5 * MINUTE
-MATCH_SLOT_SECONDS = 30 * MINUTE
-MATCH_SALTS = 4
+MATCH_SLOT_SECONDS = 2 * MATCH_TOLERANCE_SECONDS
+MATCH_SALTS = 8
 
 ALERT_COLUMNS = {
     "event_seq": "bigint",
@@ -48,7 +48,8 @@ class FraudMatches(StreamJob):
 
     The join key includes a time slot, so a row is compared only with its neighbours in time. Events
     are also dealt over ``salts`` keys, each with a copy of the verdict, which splits a flood of
-    copies of one event. The number of salts must stay the same for the life of a checkpoint.
+    copies of one event. Raise it if ten minutes of one device's events are too many for that number
+    of tasks. A job keeps the number that it was started with.
     """
 
     inputs = {
@@ -60,6 +61,9 @@ class FraudMatches(StreamJob):
         super().__init__(spark, path)
         self.salts = salts
 
+    def rules(self) -> dict[str, int]:
+        return {"salts": self.salts, "slot_seconds": MATCH_SLOT_SECONDS}
+
     def writer(self, events: DataFrame, fraud: DataFrame) -> DataStreamWriter:
         can_match = is_conversion() & ~is_blank("device_id") & has_values("event_time")
         time, tolerance = F.col("event_time"), seconds(MATCH_TOLERANCE_SECONDS)
@@ -71,14 +75,14 @@ class FraudMatches(StreamJob):
             slot_number(time, MATCH_SLOT_SECONDS).alias("slot"),
             salt(self.salts).alias("salt"),
         )
-        # A verdict's range is shorter than a slot, so its two ends name every slot that it overlaps.
+        # A verdict's range is as long as a slot, so its two ends name the two slots that it overlaps.
         ends = (slot_number(end, MATCH_SLOT_SECONDS) for end in (time - tolerance, time + tolerance))
         verdicts = fraud.where(can_match & is_fraud()).select(
             F.col("ingest_seq").alias("fraud_seq"),
             *DEVICE_EVENT,
             time.alias("verdict_time"),
             "fraud_reason",
-            F.explode(F.array_distinct(F.array(*ends))).alias("slot"),
+            F.explode(F.array(*ends)).alias("slot"),
             F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1).cast("bigint"))).alias("salt"),
         )
         alerts = (
@@ -125,9 +129,11 @@ class SiteBursts(StreamJob):
         return self.windows.read().where(F.col("fast_devices") * 2 > F.col("devices"))
 
 
-def stream_fraud_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_fraud_match(
+    spark: SparkSession, data_dir: str, output: str | None = None, salts: int = MATCH_SALTS
+) -> DataFrame:
     """Stream both feeds and alert on every conversion that a fraud verdict meets within five minutes."""
-    return replay(FraudMatches(spark, output), data_dir)
+    return replay(FraudMatches(spark, output, salts), data_dir)
 
 
 def stream_site_burst_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

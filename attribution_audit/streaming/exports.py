@@ -10,8 +10,9 @@ from attribution_audit.functions.events import has_values
 from attribution_audit.schemas import DOWNLOAD_COLUMNS
 from attribution_audit.sinks.concurrent import run_together
 from attribution_audit.sinks.tables import StoredTable
-from attribution_audit.sources.downloads import download_records, inspect_downloads
-from attribution_audit.sources.tables import DOWNLOADS
+from attribution_audit.sinks.workspace import Staging
+from attribution_audit.sources.downloads import parse_downloads
+from attribution_audit.sources.tables import DOWNLOADS, Renames
 from attribution_audit.streaming.job import StreamJob
 from attribution_audit.streaming.replay import replay
 
@@ -26,8 +27,9 @@ class ExportIngest(StreamJob):
 
     inputs = {DOWNLOADS: tuple(DOWNLOAD_COLUMNS)}
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str | None = None, renames: Renames = None) -> None:
         super().__init__(spark, path)
+        self.renames = renames
         self.records = StoredTable(spark, f"{self.path}/records")
         self.files = StoredTable(spark, f"{self.path}/files")
 
@@ -36,10 +38,10 @@ class ExportIngest(StreamJob):
 
     def store_batch(self, downloads: DataFrame, batch_id: int) -> None:
         """Append a batch to each table that does not hold it yet."""
-        rejected_text = F.when(has_values("problem"), F.col("csv_text"))
-        log = inspect_downloads(downloads).withColumn("csv_text", rejected_text).drop("header")
-        additions = {self.records: download_records(downloads), self.files: log}
-        run_together(self.spark, [partial(table.append_batch, rows, batch_id) for table, rows in additions.items()])
+        with Staging(self.spark) as staging:
+            parsed = parse_downloads(downloads, renames=self.renames).saved(staging)
+            additions = {self.records: parsed.records(), self.files: parsed.files()}
+            run_together(self.spark, [partial(table.append_batch, rows, batch_id) for table, rows in additions.items()])
 
     def rejected(self) -> DataFrame:
         return self.files.read().where(has_values("problem"))
@@ -61,6 +63,8 @@ class ExportIngest(StreamJob):
         )
 
 
-def stream_export_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_export_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, renames: Renames = None
+) -> DataFrame:
     """Stream all fraud downloads into a table of records, setting bad files aside, and return the ledger."""
-    return replay(ExportIngest(spark, output), data_dir)
+    return replay(ExportIngest(spark, output, renames), data_dir)

@@ -1,13 +1,15 @@
 """What all streaming jobs share: a folder, a checkpoint, and state kept off the heap."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from attribution_audit.session import session_options
+from attribution_audit.sinks.files import Files
 from attribution_audit.sinks.tables import KeyedTable
 from attribution_audit.sinks.workspace import new_folder
 
@@ -45,11 +47,16 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result for all rows processed so far."""
 
+    def rules(self) -> dict[str, Any]:
+        """The choices that are built into the job's state, and so must stay the same when it resumes."""
+        return {}
+
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
         """Resume from the checkpoint, process what has arrived and stop.
 
         With an interval such as ``every="5 minutes"``, keep running instead.
         """
+        self._keep_to_rules()
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.writer(*streams).option("checkpointLocation", self.checkpoint).trigger(**trigger)
         unchosen = {name: value for name, value in STATE_OPTIONS.items() if self.spark.conf.get(name, None) is None}
@@ -60,6 +67,13 @@ class StreamJob(ABC):
             finally:
                 query.stop()
 
+    def _keep_to_rules(self) -> None:
+        files, path, rules = Files(self.spark), f"{self.path}/rules.json", json.dumps(self.rules(), default=str)
+        if not files.exists(path):
+            files.create_text(path, rules)
+        elif (before := files.read_text(path)) != rules:
+            raise ValueError(f"the job under {self.path} was started with {before} and cannot resume with {rules}")
+
 
 def upsert_into(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
     """Write the groups that each batch changes. A batch that is run again writes the same rows again."""

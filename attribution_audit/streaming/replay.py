@@ -1,68 +1,58 @@
 """Feed stored tables to a streaming job in several batches, to build its result from history."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attribution_audit.session import session_options
 from attribution_audit.sinks.files import Files
-from attribution_audit.sinks.workspace import Staging
-from attribution_audit.sources.streams import MAX_FILES_PER_BATCH, read_stream
-from attribution_audit.sources.tables import read_table, table_path
+from attribution_audit.sources.streams import read_stream
+from attribution_audit.sources.tables import read_table
 from attribution_audit.streaming.job import StreamJob
 
-MIN_BATCHES = 3
+DELIVERIES = 3
 
 
-def replay(job: StreamJob, data_dir: str, batches: int = MIN_BATCHES) -> DataFrame:
-    """Run a new ``job`` over every row of its input tables in at least ``batches`` batches, and read its result.
+def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Bring ``job`` up to date with every row of its input tables, and read its result.
 
-    The job stops whenever it has caught up, and resumes from its checkpoint after the next delivery.
+    Rows reach the job's inbox in several ``deliveries``. After each, the job resumes from its checkpoint,
+    catches up and stops. Inbox and checkpoint stay under the job's path, so calling this again
+    finishes a run that was stopped at any point, and takes in the rows that are new since.
     """
-    spark = job.spark
-    if Files(spark).exists(job.checkpoint):
-        raise ValueError(f"the job under {job.path} has already run, so a replay would count rows twice")
-
-    with Staging(spark) as staging:
-        feeds = [_Feed(spark, data_dir, name, columns, staging, batches) for name, columns in job.inputs.items()]
-        # Every shuffle partition is a state store with files of its own, and a few input files need only a few.
-        few_stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with session_options(spark, few_stores if all(feed.is_staged for feed in feeds) else {}):
-            for number in range(batches):
-                for feed in feeds:
-                    feed.deliver(number)
-                job.run(*(feed.stream for feed in feeds))
+    inboxes = [
+        _Inbox(job.spark, f"{job.path}/inbox/{name}", data_dir, name, columns) for name, columns in job.inputs.items()
+    ]
+    for number in range(deliveries):
+        for inbox in inboxes:
+            inbox.deliver(number, deliveries)
+        job.run(*(inbox.stream() for inbox in inboxes))
     return job.read()
 
 
-class _Feed:
-    """A stored table as a ``stream``.
+class _Inbox:
+    """The folder through which the needed ``columns`` of a table reach a job.
 
-    A table of many files is streamed where it lies. One with too few files to make several batches
-    is dealt into staged deliveries, which reach the stream's inbox one at a time.
+    Its files are the only record of what has been delivered, so no stop can leave the two at odds.
+    A row is known by the table's first column, which is unique.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], staging: Staging, batches: int
-    ) -> None:
-        self._files = Files(spark)
-        self._waiting, self._inbox = f"{staging.folder}/{name}/waiting", f"{staging.folder}/{name}/inbox"
-        table = read_table(spark, data_dir, name)
-        stored_files = len(table.inputFiles())
-        self.is_staged = stored_files <= batches
-        if self.is_staged:
-            row_number = table.columns[0]
-            delivery = F.pmod(F.xxhash64(row_number), batches).alias("delivery")
-            table.select(*columns, delivery).write.partitionBy("delivery").parquet(self._waiting)
-            # A file of no rows opens the inbox, so that even an empty table makes a batch.
-            table.select(*columns).limit(0).write.parquet(f"{self._inbox}/start")
-            self.stream = read_stream(spark, name, f"{self._inbox}/*", columns)
-        else:
-            files_per_batch = min(stored_files // batches, MAX_FILES_PER_BATCH)
-            self.stream = read_stream(spark, name, table_path(data_dir, name), columns, files_per_batch)
-
-    def deliver(self, number: int) -> None:
-        delivery = f"{self._waiting}/delivery={number}"
-        if self._files.exists(delivery):
-            self._files.move(delivery, f"{self._inbox}/{number}")
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str, table: str, columns: Sequence[str]) -> None:
+        self._spark, self._folder, self._table, self._columns = spark, folder, table, columns
+        rows = read_table(spark, data_dir, table)
+        self._key = rows.columns[0]
+        self._waiting = rows.select(*dict.fromkeys([self._key, *columns]))
+        self._is_new = not Files(spark).glob(f"{folder}/*/*.parquet")
+        if not self._is_new:
+            delivered = spark.read.schema(rows.select(self._key).schema).parquet(f"{folder}/*")
+            self._waiting = self._waiting.join(delivered, self._key, "left_anti")
+
+    def deliver(self, number: int, deliveries: int) -> None:
+        rows = self._waiting.where(F.pmod(F.xxhash64(self._key), deliveries) == number)
+        # A new inbox gets its file even if that has no rows, so that an empty table makes a batch too.
+        if self._is_new or not rows.isEmpty():
+            rows.write.parquet(f"{self._folder}/{uuid.uuid4().hex}")
+
+    def stream(self) -> DataFrame:
+        return read_stream(self._spark, self._table, f"{self._folder}/*", self._columns)

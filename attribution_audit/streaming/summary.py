@@ -1,13 +1,14 @@
 """Keep the month's partner summary current while events and verdicts stream in."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from attribution_audit.operators.firsts import ARRIVAL
-from attribution_audit.operators.lookup import lookup
+from attribution_audit.operators.firsts import ARRIVAL, first_of
 from attribution_audit.operators.reconcile import reconcile
 from attribution_audit.operators.scopes import Scope, ScopedRows
 from attribution_audit.plans.conversions import scope_conversions
@@ -16,7 +17,8 @@ from attribution_audit.plans.partners import COUNTS, count_devices, list_partner
 from attribution_audit.plans.verdicts import period_verdicts
 from attribution_audit.schemas import DEVICE_EVENT, SLICE
 from attribution_audit.settings import DEFAULT_SETTINGS, ReportSettings
-from attribution_audit.sinks.tables import StoredTable
+from attribution_audit.sinks.tables import KeyedTable, StoredTable
+from attribution_audit.sinks.workspace import Staging
 from attribution_audit.sources.tables import EVENTS, FRAUD
 from attribution_audit.streaming.job import StreamJob
 from attribution_audit.streaming.replay import replay
@@ -25,9 +27,10 @@ from attribution_audit.streaming.replay import replay
 class LivePartnerSummary(StreamJob):
     """After every batch, ``summary`` equals the batch report over the rows seen so far.
 
-    Each batch is reduced to narrow ``claims`` and appended to a log. Only the devices that it touches
-    are reconciled, once without the batch and once with it, and the difference is added to the
-    stored counts. That withdraws earlier credit when a row that arrived first is delivered later.
+    Each batch is reduced to narrow claims. The table ``claims`` keeps, per device and event, only those
+    that come first in some variant. The devices that a batch touches are reconciled once without it
+    and once with it, and the difference is added to the stored counts. That withdraws earlier credit
+    when a row that arrived first is delivered later.
     """
 
     inputs = {
@@ -49,9 +52,12 @@ class LivePartnerSummary(StreamJob):
             raise ValueError("a live summary takes the whole fraud feed and cannot cap it")
         super().__init__(spark, path)
         self.settings = settings
-        self.claims = StoredTable(spark, f"{self.path}/claims")
+        self.claims = KeyedTable(spark, f"{self.path}/claims", DEVICE_EVENT)
         self.summary = StoredTable(spark, f"{self.path}/summary")
 
+    def rules(self) -> dict[str, Any]:
+        return asdict(self.settings)
+
     def writer(self, events: DataFrame, fraud: DataFrame) -> DataStreamWriter:
         conversions, verdicts = scope_conversions(events, self.settings), period_verdicts(fraud, self.settings)
         claims = _as_claims(conversions, ["partner"], is_event=True).unionByName(
@@ -59,26 +65,36 @@ class LivePartnerSummary(StreamJob):
         )
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            firsts = batch.groupBy(*batch.drop(ARRIVAL).columns).agg(F.min(ARRIVAL).alias(ARRIVAL))
-            self.claims.append_batch(firsts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-            if not self.summary.holds_batch(batch_id):
-                self._update_summary(batch_id, conversions.scopes, verdicts.scopes)
+            with Staging(self.spark) as staging:
+                touched = self._with_standing_claims(batch, staging)
+                # The summary goes first: it needs the claims as they were, and storing them twice does no harm.
+                if not self.summary.holds_batch(batch_id):
+                    self._update_summary(touched, batch_id, conversions.scopes, verdicts.scopes)
+                self.claims.upsert(_winning_claims(touched, len(conversions.scopes), len(verdicts.scopes)))
 
         return claims.writeStream.foreachBatch(apply_batch)
 
     def read(self) -> DataFrame:
         return self.summary.read()
 
-    def _update_summary(self, batch_id: int, event_scopes: Sequence[Scope], verdict_scopes: Sequence[Scope]) -> None:
-        claims = self.claims.read()
-        fresh = claims.where(F.col("batch_id") == batch_id)
-        touched = lookup(claims, fresh.select(*DEVICE_EVENT), DEVICE_EVENT, "left_semi")
-
-        signs = {-1: F.col("batch_id") < batch_id, 1: F.lit(True)}
+    def _with_standing_claims(self, batch: DataFrame, staging: Staging) -> DataFrame:
+        """The batch's claims, marked ``is_new``, and the stored ones on the same devices and events."""
+        firsts = batch.groupBy(*batch.drop(ARRIVAL).columns).agg(F.min(ARRIVAL).alias(ARRIVAL))
+        fresh = staging.save(firsts.withColumn("is_new", F.lit(True)))
+        if not self.claims.exists():
+            return fresh
+        standing = self.claims.read_matching(fresh.select(*DEVICE_EVENT))
+        unpacked = standing.select(*DEVICE_EVENT, F.inline("winners"), F.lit(False).alias("is_new"))
+        return fresh.unionByName(staging.save(unpacked))
+
+    def _update_summary(
+        self, touched: DataFrame, batch_id: int, event_scopes: Sequence[Scope], verdict_scopes: Sequence[Scope]
+    ) -> None:
+        signs = {-1: ~F.col("is_new"), 1: F.lit(True)}
         conversions = _from_claims(touched.where("is_event"), event_scopes).split("sign", signs)
         verdicts = _from_claims(touched.where("NOT is_event"), verdict_scopes).split("sign", signs)
         devices = reconcile(conversions, verdicts, ["partner"], OUTCOME_COLUMNS)
-        partners = list_partners(_from_claims(fresh.where("is_event"), event_scopes)).withColumn("sign", F.lit(1))
+        partners = list_partners(_from_claims(touched.where("is_event"), event_scopes)).withColumn("sign", F.lit(1))
 
         counts = count_devices(devices, partners, self.settings.conversions, by=["sign"])
         if self.summary.exists():
@@ -96,6 +112,17 @@ def _as_claims(feed: ScopedRows, columns: Sequence[str], is_event: bool) -> Data
     return feed.in_any_scope().select(*DEVICE_EVENT, ARRIVAL, side, bits.alias("scope_bits"), *columns)
 
 
+def _winning_claims(claims: DataFrame, event_scopes: int, verdict_scopes: int) -> DataFrame:
+    """Per device and event, the ``winners``: the claims that are the first of their feed in some scope."""
+    claim = F.struct(*claims.drop(*DEVICE_EVENT, "is_new").columns)
+    firsts = (
+        first_of(claim, (F.col("is_event") == is_event) & (F.bit_get("scope_bits", F.lit(place)) == 1))
+        for is_event, scopes in {True: event_scopes, False: verdict_scopes}.items()
+        for place in range(scopes)
+    )
+    return claims.groupBy(*DEVICE_EVENT).agg(F.array_distinct(F.array_compact(F.array(*firsts))).alias("winners"))
+
+
 def _from_claims(claims: DataFrame, scopes: Sequence[Scope]) -> ScopedRows:
     held = (F.bit_get("scope_bits", F.lit(place)) == 1 for place in range(len(scopes)))
     return ScopedRows(claims, [Scope(scope.labels, holds) for scope, holds in zip(scopes, held, strict=True)])

@@ -1,6 +1,7 @@
 """Streams under late rows and restarts. Every delivery here is followed by a stop and a resume."""
 
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from attribution_audit.plans.partners import summarize
 from attribution_audit.settings import DEFAULT_SETTINGS, REGISTRATION
-from attribution_audit.sinks.files import Files
 from attribution_audit.sinks.versions import Versions
 from attribution_audit.sources.streams import read_stream
 from attribution_audit.sources.tables import EVENTS, read_events, table_path
@@ -16,10 +16,14 @@ from attribution_audit.streaming.alerts import FraudMatches, SiteBursts
 from attribution_audit.streaming.conversions import DistinctConversions, HourlyConversions
 from attribution_audit.streaming.devices import DeviceSessions, StalledRegistrations
 from attribution_audit.streaming.exports import ExportIngest
+from attribution_audit.streaming.job import StreamJob
 from attribution_audit.streaming.replay import replay
 from attribution_audit.streaming.summary import LivePartnerSummary
 from tests.builders import arrow_table, download, event, export_text, verdict, write_tables
-from tests.compare import assert_as_defined, assert_rows, rows
+from tests.compare import assert_as_defined, assert_rows, defined_rows, rows
+from tests.test_definitions import DEFINITIONS, JOBS
+
+STREAM_JOBS = [name for name in JOBS if name.startswith("stream_")]
 
 
 @pytest.fixture
@@ -92,6 +96,10 @@ def test_the_summary_is_right_after_every_batch_and_crash(spark, make, deliver,
         expected = summarize(make.events(*events), make.fraud(*fraud), DEFAULT_SETTINGS)
         assert_rows(deliver(job, new_events, new_fraud), rows(expected))
 
+    # Event 2 wins for all countries and event 5 at home, verdict 1 everywhere; the other rows are forgotten.
+    deliver(job, [event(ingest_seq=9, partner="C")], [])
+    assert rows(job.claims.read().selectExpr("inline(winners)"), "ingest_seq") == [(1,), (2,), (5,)]
+
 
 def test_either_side_of_a_match_may_come_first(spark, deliver):
     job = FraudMatches(spark)
@@ -131,15 +139,54 @@ def test_a_late_deposit_takes_a_device_off_the_stalled_list(spark, deliver):
     assert deliver(job, [event(ingest_seq=3, event_time="2024-04-03 23:59:59")]).isEmpty()
 
 
-def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, messy_dir, tmp_path):
-    read_events(spark, messy_dir).repartition(6).write.parquet(table_path(str(tmp_path), EVENTS))
-    settings_before = dict(spark.conf.getAll)
-    job = HourlyConversions(spark)
-    assert_as_defined(replay(job, str(tmp_path)), messy_dir, "hourly_conversions")
-    assert len(Files(spark).glob(f"{job.checkpoint}/commits/[0-9]")) == 3
-    assert dict(spark.conf.getAll) == settings_before
-    with pytest.raises(ValueError, match="already run"):
+def stop_after_one_batch(monkeypatch, job, *arguments, **options):
+    """Call a job, and stop it when its second delivery has landed but not been read."""
+    run, runs = StreamJob.run, count()
+
+    def run_only_once(*streams):
+        if next(runs):
+            raise InterruptedError
+        run(*streams)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StreamJob, "run", run_only_once)
+        job(*arguments, **options)
+
+
+def committed_batches(output):
+    return len(list(Path(output).glob("checkpoint/commits/[0-9]*")))
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_stopped_job_is_finished_by_the_next_call(spark, messy_dir, output, monkeypatch, name):
+    assert defined_rows(messy_dir, DEFINITIONS[name], "FROM result LIMIT 1"), "the tables do not exercise this job"
+    stop_after_one_batch(monkeypatch, JOBS[name], spark, messy_dir, output=output)
+    assert committed_batches(output) == 1
+    assert_as_defined(JOBS[name](spark, messy_dir, output=output), messy_dir, DEFINITIONS[name])
+    assert committed_batches(output) == 3
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_takes_in_only_new_rows_however_the_table_is_stored(spark, messy_dir, tmp_path, monkeypatch, files):
+    events, table = read_events(spark, messy_dir), table_path(str(tmp_path), EVENTS)
+    events.where("ingest_seq % 5 != 0").repartition(files).write.parquet(table)
+    job, settings_before = HourlyConversions(spark, f"{tmp_path}/job"), dict(spark.conf.getAll)
+    stop_after_one_batch(monkeypatch, replay, job, str(tmp_path))
+    batches = [committed_batches(job.path)]
+    for _ in range(2):
         replay(job, str(tmp_path))
+        batches.append(committed_batches(job.path))
+    assert batches == [1, 3, 3]
+
+    events.where("ingest_seq % 5 = 0").write.parquet(table, mode="append")
+    assert_as_defined(replay(job, str(tmp_path), deliveries=1), messy_dir, "hourly_conversions")
+    assert dict(spark.conf.getAll) == settings_before
+
+
+def test_a_job_does_not_resume_under_other_rules(spark, deliver, output):
+    deliver(FraudMatches(spark, output, salts=2), [event()], [verdict()])
+    with pytest.raises(ValueError, match="cannot resume"):
+        deliver(FraudMatches(spark, output, salts=3), [], [])
 
 
 def test_replaying_empty_tables_gives_an_empty_result(spark, tmp_path):
