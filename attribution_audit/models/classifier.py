@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from attribution_audit.functions.times import seconds_between
 from attribution_audit.sinks.versions import Versions
 
-# Trait values are hashed to weights, so the model's size is bounded however many sites there are.
-MIN_WEIGHTS = 1 << 14
-MAX_WEIGHTS = 1 << 22
+# Trait values are hashed to this many weights unless the caller asks for another number. A few times the
+# number of sites keeps most of them apart.
+HASHED_WEIGHTS = 1 << 18
 
-# Each iteration is a pass over the examples, and held-out quality stops improving before this many.
-MAX_ITERATIONS = 20
+# The fit ends when an iteration improves the loss by less than this share, and only then.
+TOLERANCE = 1e-4
+_NO_ITERATION_LIMIT = (1 << 31) - 1
 
 
 def delay_band(earlier: str, later: str) -> Column:
@@ -33,17 +34,17 @@ class Classifier:
     the average and an unseen one has no effect. Null is a value like any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, traits: Mapping[str, Column], prior_variance: float) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, traits: Mapping[str, Column], prior_variance: float, weights: int
+    ) -> None:
         self.versions = Versions(spark, path)
         self.traits = traits
         self.prior_variance = prior_variance
+        self.weights = weights
 
     def train(self, rows: DataFrame, label: str) -> None:
         """Fit and save the model. Without examples of both outcomes it only learns their smoothed share."""
-        examples, positives, *cardinalities = rows.agg(
-            F.count("*"), F.count_if(label), *map(F.approx_count_distinct, self.traits.values())
-        ).first()
-        weights = min(max(4 << sum(cardinalities).bit_length(), MIN_WEIGHTS), MAX_WEIGHTS)
+        examples, positives = rows.agg(F.count("*"), F.count_if(label)).first()
         version = self.versions.next_folder()
         is_fitted = 0 < positives < examples
         if is_fitted:
@@ -53,11 +54,12 @@ class Classifier:
                 weightCol="count",
                 regParam=1 / (self.prior_variance * examples),
                 standardization=False,
-                maxIter=MAX_ITERATIONS,
+                tol=TOLERANCE,
+                maxIter=_NO_ITERATION_LIMIT,
             )
-            regression.fit(self._hash(alike, weights)).save(f"{self.versions.path}/{version}/regression")
+            regression.fit(self._hash(alike, self.weights)).save(f"{self.versions.path}/{version}/regression")
         share = (positives + 1) / (examples + 2)
-        self.versions.complete(version, [version], weights=weights, is_fitted=is_fitted, share=share)
+        self.versions.complete(version, [version], weights=self.weights, is_fitted=is_fitted, share=share)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the chance of a true label according to the saved model."""

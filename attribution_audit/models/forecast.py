@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from attribution_audit.functions.events import credited_partner, has_values, is_conversion
 from attribution_audit.functions.measures import sum_if
 from attribution_audit.functions.periods import Days
+from attribution_audit.functions.times import midnight
 from attribution_audit.settings import DEFAULT_SETTINGS, Period
 from attribution_audit.sinks.workspace import materialize
 from attribution_audit.sources.tables import read_events
 
 WEEK = 7
-HISTORY_WEEKS = 4
 
 # Each week counts this much of the following one, for a partner's share and for the overall volume.
 SHARE_DECAY = 0.8
@@ -23,28 +23,28 @@ def forecast_week(events: DataFrame, period: Period) -> DataFrame:
 
     One partner's days are too noisy to extrapolate, so the forecast is made from the top down: the
     recent weekly volume of all partners, times the weekday's part of a week, times the partner's
-    share. Only days up to the period's end go into it.
+    share. All days up to the period's end go into it, older weeks with less weight, and no later day.
     """
-    history_days = WEEK * HISTORY_WEEKS
     period_days = (period.end - period.start).days + 1
     first_day = Days.of(period).day_after
-    span = Days(F.date_sub(first_day, max(history_days, period_days)), F.date_add(first_day, WEEK - 1))
+    is_known = F.col("event_time") < midnight(F.date_add(first_day, WEEK))
     day = F.col("day")
     daily = materialize(
         events.withColumn("partner", credited_partner())
-        .where(is_conversion() & span.hold("event_time") & has_values("partner"))
+        .where(is_conversion() & is_known & has_values("partner"))
         .groupBy("os", "partner", F.datediff(F.to_date("event_time"), first_day).alias("day"))
         .count(),
         "daily-conversions",
     )
 
-    past = F.when(day.between(-history_days, -1), F.col("count")).otherwise(0)
-    weeks_ago = F.floor((-1 - day) / WEEK)
-    recent = F.sum(past * F.pow(SHARE_DECAY, weeks_ago))
+    # Weights only fall with age, so a clock that was reset to 1970 adds next to nothing and cannot overflow.
+    weeks_ago = F.when(day < 0, F.floor((-1 - day) / WEEK))
+    weighted, week_weight = F.col("count") * F.pow(SHARE_DECAY, weeks_ago), F.pow(VOLUME_DECAY, weeks_ago)
+    recent = F.sum(weighted)
     overall = daily.agg(
-        (F.sum(past * F.pow(VOLUME_DECAY, weeks_ago)) / sum(VOLUME_DECAY**week for week in range(HISTORY_WEEKS))),
+        F.sum(F.col("count") * week_weight) * (1 - VOLUME_DECAY) / (1 - F.min(week_weight) * VOLUME_DECAY),
         recent,
-        *(F.try_divide(F.sum(past * (F.pmod(day, WEEK) == ahead).cast("int")), F.sum(past)) for ahead in range(WEEK)),
+        *(F.try_divide(F.sum(F.when(F.pmod(day, WEEK) == ahead, weighted)), recent) for ahead in range(WEEK)),
     ).first()
     weekly_volume, all_recent, *weekday_parts = (value or 0.0 for value in overall)
 

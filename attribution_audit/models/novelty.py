@@ -36,6 +36,7 @@ def _habits() -> dict[str, Column]:
     """Aggregates over the rows that a device has under one source."""
     to_install = seconds_between("attributed_touch_time", "install_time")
     to_event = seconds_between("install_time", "event_time")
+    country = F.nullif(F.upper(F.trim("country_code")), F.lit(""))
     return {
         "instant_install": F.bool_or(to_install < FAST_INSTALL_SECONDS),
         "stale_touch": F.bool_or(to_install > SLOW_INSTALL_SECONDS),
@@ -45,7 +46,7 @@ def _habits() -> dict[str, Column]:
         "night_install": F.bool_or(F.hour("install_time") < 6),
         "events_on_the_minute": F.bool_and(F.second("event_time") == 0),
         "conversions_only": F.bool_and(is_conversion()),
-        "several_countries": F.min(F.hash("country_code")) != F.max(F.hash("country_code")),
+        "several_countries": F.min(country) != F.max(country),
         "reinstalls": F.min("install_time") != F.max("install_time"),
         "no_carrier": F.count("carrier") == 0,
     }

@@ -9,7 +9,7 @@ from attribution_audit.analytics.journeys import next_step
 from attribution_audit.functions.events import has_values, is_named
 from attribution_audit.functions.periods import Days
 from attribution_audit.functions.times import days, midnight
-from attribution_audit.models.classifier import Classifier, delay_band, measure_quality
+from attribution_audit.models.classifier import HASHED_WEIGHTS, Classifier, delay_band, measure_quality
 from attribution_audit.operators.firsts import earliest, keep_first
 from attribution_audit.plans.history import judged_conversions
 from attribution_audit.schemas import DEVICE, TIME_COLUMNS
@@ -36,17 +36,19 @@ def _traits(columns: tuple[str, ...]) -> dict[str, Column]:
     }
 
 
-def fraud_classifier(spark: SparkSession, output: str) -> Classifier:
+def fraud_classifier(spark: SparkSession, output: str, weights: int = HASHED_WEIGHTS) -> Classifier:
     """Sites differ in fraud by orders of magnitude, so the prior is wide."""
-    return Classifier(spark, f"{output}/fraud_model", _traits(FRAUD_TRAITS), prior_variance=1.0)
+    return Classifier(spark, f"{output}/fraud_model", _traits(FRAUD_TRAITS), prior_variance=1.0, weights=weights)
 
 
-def deposit_classifier(spark: SparkSession, output: str) -> Classifier:
+def deposit_classifier(spark: SparkSession, output: str, weights: int = HASHED_WEIGHTS) -> Classifier:
     """Deposit rates differ only moderately between sources, so the prior is narrow."""
-    return Classifier(spark, f"{output}/deposit_model", _traits(DEPOSIT_TRAITS), prior_variance=0.2)
+    return Classifier(spark, f"{output}/deposit_model", _traits(DEPOSIT_TRAITS), prior_variance=0.2, weights=weights)
 
 
-def score_conversions(events: DataFrame, fraud: DataFrame, scored_from: date, output: str) -> DataFrame:
+def score_conversions(
+    events: DataFrame, fraud: DataFrame, scored_from: date, output: str, weights: int = HASHED_WEIGHTS
+) -> DataFrame:
     """Train on first conversions before ``scored_from``, and score the later ones with the saved model.
 
     The later verdicts serve only as ``is_fraud`` and for the ``held_out_quality`` table under ``output``.
@@ -54,7 +56,7 @@ def score_conversions(events: DataFrame, fraud: DataFrame, scored_from: date, ou
     spark = events.sparkSession
     conversions = materialize(judged_conversions(events, fraud, ["ingest_seq", *TIME_COLUMNS, *FRAUD_TRAITS]), "judged")
     is_past = F.col("event_time") < midnight(scored_from)
-    classifier = fraud_classifier(spark, output)
+    classifier = fraud_classifier(spark, output, weights)
     classifier.train(conversions.where(is_past), "is_fraud")
     later = classifier.score(conversions.where(~is_past))
     scored = materialize(later.select("ingest_seq", "os", "device_id", "event_name", "is_fraud", "score"), "scored")
@@ -78,26 +80,34 @@ def label_registrations(events: DataFrame) -> DataFrame:
     return registrations.join(depositors, list(DEVICE), "left").fillna(False, ["deposited"])
 
 
-def score_registrations(events: DataFrame, period: Period, output: str) -> DataFrame:
+def score_registrations(events: DataFrame, period: Period, output: str, weights: int = HASHED_WEIGHTS) -> DataFrame:
     """Score the devices that registered in ``period``, learning from those whose outcome was known at its start."""
     registrations = materialize(label_registrations(events), "registrations")
     settled_before = period.start - timedelta(days=DEPOSIT_HORIZON_DAYS)
-    classifier = deposit_classifier(events.sparkSession, output)
+    classifier = deposit_classifier(events.sparkSession, output, weights)
     classifier.train(registrations.where(F.col("event_time") < midnight(settled_before)), "deposited")
     scored = classifier.score(registrations.where(Days.of(period).hold("event_time")))
     return scored.select("os", "device_id", "deposited", "score")
 
 
 def fraud_score_model(
-    spark: SparkSession, data_dir: str, scored_from: date = DEFAULT_SCORED_FROM, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    scored_from: date = DEFAULT_SCORED_FROM,
+    output: str | None = None,
+    weights: int = HASHED_WEIGHTS,
 ) -> DataFrame:
     """Learn from past verdicts to score new conversions before their verdict arrives."""
     events, fraud = read_events(spark, data_dir), read_fraud(spark, data_dir)
-    return score_conversions(events, fraud, scored_from, output or new_folder(spark, "models"))
+    return score_conversions(events, fraud, scored_from, output or new_folder(spark, "models"), weights)
 
 
 def deposit_propensity_model(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_SCORED_PERIOD, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_SCORED_PERIOD,
+    output: str | None = None,
+    weights: int = HASHED_WEIGHTS,
 ) -> DataFrame:
     """Predict at registration which devices will make a first deposit within a week."""
-    return score_registrations(read_events(spark, data_dir), period, output or new_folder(spark, "models"))
+    return score_registrations(read_events(spark, data_dir), period, output or new_folder(spark, "models"), weights)

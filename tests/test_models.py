@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from attribution_audit.models.forecast import forecast_week, partner_volume_forecast
-from attribution_audit.models.novelty import find_unexplained_habits
+from attribution_audit.models.forecast import SHARE_DECAY, forecast_week, partner_volume_forecast
+from attribution_audit.models.novelty import count_habits, find_unexplained_habits
 from attribution_audit.models.patterns import mine_patterns
 from attribution_audit.models.scores import DEFAULT_SCORED_FROM, deposit_propensity_model, score_conversions
 from attribution_audit.models.site_clusters import HABITS, cluster_sites, site_behaviour_clusters
@@ -115,9 +115,23 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, sample_di
     assert_rows(forecast_week(past, DEFAULT_SETTINGS.period).drop("actual"), rows(forecast.drop("actual")))
 
 
-def test_a_partner_without_recent_traffic_is_forecast_none(make):
-    forecast = forecast_week(make.events(event(event_time="2024-03-01")), DEFAULT_SETTINGS.period)
-    assert rows(forecast, "forecast") == [(0.0,)] * 7
+def test_all_history_counts_and_older_weeks_count_less(make):
+    def weekly(*older):
+        recent = [event(partner=partner, event_time=day) for partner, day in [("A", "2024-03-01"), ("B", "2024-03-31")]]
+        forecast = forecast_week(make.events(*recent, *older), DEFAULT_SETTINGS.period)
+        return dict(rows(forecast.groupBy("partner").sum("forecast")))
+
+    plain = weekly()
+    assert plain["A"] == pytest.approx(plain["B"] * SHARE_DECAY**4)
+    assert weekly(event(event_time="2024-01-15"))["A"] > plain["A"] > 0
+    assert weekly(*[event(event_time="1970-01-01")] * 50) == pytest.approx(plain, rel=0.02)
+
+
+def test_only_real_countries_make_several(make):
+    countries = {"dirty": ["RU", "ru", "RU ", "", None], "travelling": ["RU", "kz"]}
+    events = [event(site, site_id=site, country_code=code) for site, codes in countries.items() for code in codes]
+    counts = count_habits(make.events(*events), make.fraud()).where("habit = 'several_countries'")
+    assert rows(counts, "source_id", "habit_devices") == [("dirty", 0), ("travelling", 1)]
 
 
 def test_a_pattern_exactly_on_the_thresholds_passes(make):
