@@ -1,6 +1,5 @@
 """Breadth-first search from many sources at once, through shared groups rather than pairs."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,18 @@ from attribution_audit.operators.lookup import lookup
 from attribution_audit.sinks.workspace import Staging
 
 
+def advance(links: DataFrame, frontier: DataFrame, staging: Staging) -> tuple[DataFrame, DataFrame]:
+    """One hop: the links of the groups that the frontier does not touch, and the next frontier.
+
+    A touched group is settled, since all its members are reached. Nodes behind the frontier are thus
+    left without links, and only the frontier itself can be reached a second time.
+    """
+    touched = lookup(links, frontier, ["node"]).groupBy("group").agg(F.min("source").alias("source"))
+    marked = staging.save(lookup(links, touched, ["group"], "left"))
+    members = marked.where(F.col("source").isNotNull()).groupBy("node").agg(F.min("source").alias("source"))
+    return marked.where(F.col("source").isNull()).drop("source"), members.join(frontier, "node", "left_anti")
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame, staging: Staging) -> DataFrame:
     """Each ``node`` that can reach one of the ``sources``, with the fewest ``hops`` and the least such ``source``.
 
@@ -17,19 +28,11 @@ def nearest_sources(links: DataFrame, sources: DataFrame, staging: Staging) -> D
     from the frontier to its groups and on to their members, so a group of n nodes costs n rows, not
     n squared. The search runs until the frontier is empty. The result reads from ``staging``.
     """
-    starts = sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
-    levels = [staging.save(starts)]
-    for hops in count(1):
-        groups = lookup(links, levels[-1], ["node"]).groupBy("group").agg(F.min("source").alias("source"))
-        reached = lookup(links, groups, ["group"]).select("node", F.lit(hops).alias("hops"), "source")
-        # A neighbour of the frontier is new unless it lies in one of the last two levels.
-        frontier = staging.save(
-            reduce(DataFrame.unionByName, levels[-2:], reached)
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            .where(F.col("hops") == hops)
-        )
+    reached = sources.select("node", F.col("node").alias("source"))
+    levels = staging.new_table()
+    for hops in count():
+        frontier = staging.save(reached, f"{levels}/hops={hops}")
         if frontier.isEmpty():
             break
-        levels.append(frontier)
-    return reduce(DataFrame.unionByName, levels)
+        links, reached = advance(links, frontier, staging)
+    return links.sparkSession.read.parquet(levels).select("node", F.col("hops").cast("bigint"), "source")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attribution_audit.functions.events import is_fraud
+from attribution_audit.functions.events import is_fraud, salt
 from attribution_audit.operators.firsts import ARRIVAL
 from attribution_audit.operators.lookup import lookup
 from attribution_audit.plans.devices import credited_devices
@@ -12,6 +12,7 @@ from attribution_audit.settings import DEFAULT_SETTINGS, ReportSettings
 from attribution_audit.sources.tables import read_events, read_fraud
 
 SAMPLE_SIZE = 20
+HEATS = 256
 STRATUM = (*PLATFORM, "partner", "segment")
 
 
@@ -21,14 +22,16 @@ def draw_sample(
     """``size`` fraud and ``size`` clean devices of every partner, each with the ``weight`` of those it stands for.
 
     A row's lot is a hash of the seed and its arrival number, so the sample does not depend on how the
-    table is stored. Up to Spark's window group limit of 1,000, each task sends only its ``size``
-    lowest lots per stratum to the shuffle.
+    table is stored. A stratum's lowest lots are first found in each of many heats, so that no task
+    sorts a whole stratum, whatever the size of the sample.
     """
     devices = credited_devices(events, fraud, settings, [ARRIVAL], ["fraud_reason"]).withColumn(
         "segment", F.when(is_fraud(), "Fraud").otherwise("Clean")
     )
-    lots = Window.partitionBy(*STRATUM).orderBy(F.xxhash64(F.lit(seed), *STRATUM, ARRIVAL), ARRIVAL)
-    drawn = devices.withColumn("lot", F.row_number().over(lots)).where(F.col("lot") <= size)
+    lot, drawn = F.xxhash64(F.lit(seed), *STRATUM, ARRIVAL), devices
+    for contest in ([*STRATUM, salt(HEATS)], STRATUM):
+        place = F.row_number().over(Window.partitionBy(*contest).orderBy(lot, ARRIVAL))
+        drawn = drawn.withColumn("place", place).where(F.col("place") <= size)
     sizes = devices.groupBy(*STRATUM).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     return lookup(drawn, sizes, STRATUM).select(

@@ -8,6 +8,7 @@ import pytest
 from attribution_audit.graph.identity import FRAUD_IDENTIFIERS, device_identity_clusters, hops_to_fraud
 from attribution_audit.graph.site_risk import site_risk_propagation
 from attribution_audit.operators.components import connected_components
+from attribution_audit.operators.distances import advance
 from attribution_audit.sinks.files import Files
 from attribution_audit.sinks.workspace import Staging
 from tests.builders import event, verdict, write_tables
@@ -100,6 +101,16 @@ def test_risk_spreads_through_shared_devices(spark, data_dir):
     assert_rows(site_risk_propagation(spark, data_dir), [(s, len(sites[s]), own[s], risk[s]) for s in sites])
 
 
+def test_links_shrink_from_hop_to_hop(spark):
+    links = spark.range(4).selectExpr("explode(array(id, id + 1)) AS node", "id AS group")
+    frontier, seen = spark.range(1).selectExpr("id AS node", "id AS source"), []
+    with Staging(spark) as staging:
+        for _ in range(4):
+            links, frontier = advance(links, staging.save(frontier), staging)
+            seen.append((links.count(), rows(frontier, "node")))
+    assert seen == [(6, [(1,)]), (4, [(2,)]), (2, [(3,)]), (0, [(4,)])]
+
+
 def test_a_long_chain_contracts_in_few_steps(spark):
     with Staging(spark) as staging:
         leaders = connected_components(spark.range(2000).selectExpr("id AS a", "id + 1 AS b"), staging)
