@@ -39,7 +39,16 @@ _BLOCK = pa.schema(
         "checkpoints": pa.list_(_CHECKPOINT),
     }
 )
-_DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
+_TOKENIZED = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "part": pa.int32(),
+        "start": pa.int64(),
+        "n_tokens": pa.int64(),
+        "ids": pa.binary(),
+        "counts": pa.list_(pa.struct({"token": "int64", "count": "int64"})),
+    }
+)
 # Blocks are large rows that are already compressed. Small row groups let readers split and skip them.
 _BLOCK_FILES = {"compression": "none", "parquet.block.size": 16 << 20}
 
@@ -61,14 +70,17 @@ class TokenStore:
         are ignored. A folder that already holds a store is refused.
         """
         tokenizer = SharedTokenizer(self._spark, tokenizer_path)
+        id_type = np.min_scalar_type(max(tokenizer.highest_id, end_id))
         with Staging(self._spark) as staging, lean_writes(self._spark):
-            tokenized = staging.save(_tokenize_in_order(documents, tokenizer, end_id))
-            frequencies = scale_counts(_by_token(_count_tokens(tokenized)))
+            tokenized = staging.save(_tokenize_in_order(documents, tokenizer, end_id, id_type))
+            counts = tokenized.select(F.inline("counts")).groupBy("token").sum("count")
+            frequencies = scale_counts(_by_token(counts))
             table = pa.table({"token": np.arange(len(frequencies)), "frequency": frequencies})
             self._spark.createDataFrame(table).coalesce(1).write.parquet(self._frequencies_path)
 
-            placed = count_across_parts(tokenized, "start", ["part"], F.col("n_tokens"))
-            _encode_blocks(placed, frequencies, block_tokens).write.options(**_BLOCK_FILES).parquet(self._blocks_path)
+            placed = count_across_parts(tokenized.where("n_tokens > 0"), "start", ["part"], F.col("n_tokens"))
+            blocks = _encode_blocks(placed.drop("counts"), id_type, frequencies, block_tokens)
+            blocks.write.options(**_BLOCK_FILES).parquet(self._blocks_path)
 
     def blocks(self) -> DataFrame:
         """The blocks as they are stored."""
@@ -92,7 +104,7 @@ class TokenStore:
                     }
                 )
 
-        return self.blocks().mapInArrow(decode, _DOCUMENT)
+        return self.blocks().mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens(self, start: int, stop: int) -> DataFrame:
         """The stream from ``start`` to before ``stop``, as rows of ``start`` and ``ids``.
@@ -132,45 +144,33 @@ def _by_token(pairs: DataFrame) -> np.ndarray:
     return dense
 
 
-def _tokenize_in_order(documents: DataFrame, tokenizer: SharedTokenizer, end_id: int) -> DataFrame:
+def _tokenize_in_order(documents: DataFrame, tokenizer: SharedTokenizer, end_id: int, id_type: np.dtype) -> DataFrame:
+    """Documents with their ``start`` in their ``part``, and after each part a row with only its ``counts``."""
+    vocabulary = max(tokenizer.highest_id, end_id) + 1
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far = 0
+        counts = np.zeros(vocabulary, np.int64)
         for batch in batches:
             for rows, texts in ByteRows.of(batch["text"]).slices(ENCODING_SLICE_BYTES):
-                ids = tokenizer.encode(texts, end_id)
-                offsets = so_far + ids.offsets // ID_TYPE.itemsize
-                so_far = offsets[-1]
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows],
-                        "start": offsets[:-1],
-                        "n_tokens": np.diff(offsets),
-                        "ids": ids.to_arrow(),
-                        "part": batch["part"][rows],
-                    }
-                )
-
-    return in_id_order(documents).mapInArrow(tokenize, f"{_DOCUMENT}, part int")
-
-
-def _count_tokens(tokenized: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
-        for batch in batches:
-            for _, ids in ByteRows.of(batch["ids"]).slices(ENCODING_SLICE_BYTES):
-                earlier, counts = counts, np.bincount(ids.data.view(ID_TYPE), minlength=len(counts))
-                counts[: len(earlier)] += earlier
-        yield pa.record_batch({"token": np.flatnonzero(counts), "count": counts[counts > 0]})
+                encoded = tokenizer.encode(texts, end_id)
+                ids, offsets = encoded.data.view(ID_TYPE).astype(id_type), encoded.offsets // ID_TYPE.itemsize
+                packed = ByteRows(ids.view(np.uint8), offsets * id_type.itemsize).to_arrow()
+                placed = [batch["doc_id"][rows], batch["part"][rows], counts.sum() + offsets[:-1], np.diff(offsets)]
+                yield pa.record_batch([*placed, packed, pa.nulls(len(texts))], schema=_TOKENIZED)
+                counts += np.bincount(ids, minlength=vocabulary)
+        tally = pa.StructArray.from_arrays([np.flatnonzero(counts), counts[counts > 0]], ["token", "count"])
+        blanks = [pa.nulls(1)] * (len(_TOKENIZED) - 1)
+        yield pa.record_batch([*blanks, pa.ListArray.from_arrays([0, len(tally)], tally)], schema=_TOKENIZED)
 
-    return tokenized.select("ids").mapInArrow(count, "token long, count long").groupBy("token").sum("count")
+    return in_id_order(documents).mapInArrow(tokenize, from_arrow_schema(_TOKENIZED))
 
 
-def _encode_blocks(placed: DataFrame, frequencies: np.ndarray, block_tokens: int) -> DataFrame:
+def _encode_blocks(placed: DataFrame, id_type: np.dtype, frequencies: np.ndarray, block_tokens: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = RansCoder(frequencies)
         for run in _unbroken_runs(batches):
-            for rows, ids in ByteRows.of(run["ids"]).slices(block_tokens * ID_TYPE.itemsize):
-                symbols, start = ids.data.view(ID_TYPE), run["start"][rows.start].as_py()
+            for rows, ids in ByteRows.of(run["ids"]).slices(block_tokens * id_type.itemsize):
+                symbols, start = ids.data.view(id_type), run["start"][rows.start].as_py()
                 words, checkpoints = coder.encode(symbols)
                 block = {
                     "start": start,

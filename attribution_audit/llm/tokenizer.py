@@ -130,7 +130,9 @@ class SharedTokenizer:
     """A tokenizer for use inside tasks. Its file is broadcast, so executors need no copy of it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+        definition = Path(path).read_text(encoding="utf-8")
+        self.highest_id = max(Tokenizer.from_str(definition).get_vocab().values())
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: ByteRows, end_id: int | None = None) -> ByteRows:
         """The ids of each text, followed by ``end_id`` if there is one."""
