@@ -15,7 +15,7 @@ from attribution_audit.loads.gate import admit_inputs
 from attribution_audit.loads.shards import LandedEvents
 from attribution_audit.plans.backfill import backfill, requested_months
 from attribution_audit.plans.monthly import publish_month
-from attribution_audit.plans.outputs import TABLES, USER_EVENTS
+from attribution_audit.plans.outputs import TABLES
 from attribution_audit.session import build_session
 from attribution_audit.settings import CONVERSION_WINDOW_DAYS, DELIVERY_PART_BYTES, HOME_COUNTRY, Period, ReportSettings
 from attribution_audit.sinks.tables import StoredTable

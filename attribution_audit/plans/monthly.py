@@ -32,7 +32,6 @@ from attribution_audit.settings import (
 )
 from attribution_audit.sinks.concurrent import run_together
 from attribution_audit.sinks.parts import read_parts, write_parts
-from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sinks.workspace import Staging, new_folder
 from attribution_audit.sources.downloads import parse_downloads
 from attribution_audit.sources.tables import Renames, read_downloads, read_events
@@ -89,25 +88,23 @@ def publish_month(
             outputs.CHARTS: to_chart_series(summary),
             outputs.PIVOT: pivot.withColumnsRenamed(pivot_headers(settings.conversions)),
         }
-        deliveries = [
-            partial(write_parts, rows, VARIANT, f"{folder}/delivery/{table.name}", max_part_bytes)
-            for table, rows in {**stored, **derived}.items()
-            if table in deliver
-        ]
-        run_together(spark, [*deliveries, *_writes(derived, folder)])
+        writes = _writes(derived, folder)
+        if parcel := {table.name: rows for table, rows in {**stored, **derived}.items() if table in deliver}:
+            writes.insert(0, partial(write_parts, parcel, VARIANT, f"{folder}/delivery", max_part_bytes))
+        run_together(spark, writes)
 
     dates = F.lit(period.start).alias("period_start"), F.lit(period.end).alias("period_end")
     return outputs.SUMMARY.read(spark, folder).select(*dates, "*")
 
 
-def _writes(tables: Mapping[ReportTable, DataFrame], folder: str) -> list[Callable[[], StoredTable]]:
+def _writes(tables: Mapping[ReportTable, DataFrame], folder: str) -> list[Callable[[], object]]:
     return [partial(table.per_variant().write, rows, folder) for table, rows in tables.items()]
 
 
 def delivery_inventory(spark: SparkSession, output: str, period: Period) -> DataFrame:
     """What the delivered parts of a month hold, per variant and table, counted from the parts themselves."""
     tables = (
-        read_parts(spark, f"{period_folder(output, period)}/delivery/{name}").select(
+        read_parts(spark, f"{period_folder(output, period)}/delivery", name).select(
             *VARIANT, F.lit(name).alias("table_name"), "partner", "part_no", "part_bytes"
         )
         for name in outputs.TABLES

@@ -74,6 +74,6 @@ def report_delivery_parts(
 ) -> DataFrame:
     """Publish each variant's device table as CSV parts small enough to send, and show where each row went."""
     path = f"{output or new_folder(spark, 'report')}/delivery"
-    write_parts(join_fraud(spark, data_dir, settings), VARIANT, path, max_bytes)
-    delivered = read_parts(spark, path)
+    write_parts({outputs.USER_EVENTS.name: join_fraud(spark, data_dir, settings)}, VARIANT, path, max_bytes)
+    delivered = read_parts(spark, path, outputs.USER_EVENTS.name)
     return delivered.select(*SLICE, "device_id", "partner", "campaign", "fraud_reason", "part_no", "part_bytes")

@@ -1,9 +1,12 @@
-"""Starting a Spark session, and changing its options for a while."""
+"""Starting a Spark session, giving it a few rows, and changing its options for a while."""
 
-from collections.abc import Iterator, Mapping
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Joins on skewed keys rely on adaptive execution to split the hot partition, even at the cost of a shuffle.
 SESSION_OPTIONS = {
@@ -24,6 +27,11 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def small_table(spark: SparkSession, records: Sequence[Mapping], schema: StructType) -> DataFrame:
+    """A few records as a literal of the plan, which Spark knows to be small and needs no Python worker to read."""
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(records)), ArrayType(schema))))
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply ``options`` for the length of the block, and then put back what was there."""

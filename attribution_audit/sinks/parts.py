@@ -1,6 +1,8 @@
 """Deliver a report as gzipped CSV parts that each stay under a size limit."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from attribution_audit.functions import csv_text
 from attribution_audit.operators.lookup import lookup
+from attribution_audit.session import small_table
 from attribution_audit.sinks.versions import Versions
 from attribution_audit.sinks.workspace import Staging
 
@@ -16,31 +19,34 @@ from attribution_audit.sinks.workspace import Staging
 PARTS_PER_LANE = 4
 
 
-def write_parts(rows: DataFrame, groups: Sequence[str], path: str, max_bytes: int) -> None:
-    """Publish ``rows`` under ``path`` as ``<groups>/part_no=N/part_bytes=B/*.gz``.
+def write_parts(tables: Mapping[str, DataFrame], groups: Sequence[str], path: str, max_bytes: int) -> None:
+    """Publish ``tables`` together under ``path``, as ``table_name=T/<groups>/part_no=N/part_bytes=B/*.gz``.
 
-    Each part is one CSV file with a header. It holds rows of one group and at most ``max_bytes``
+    Each part is one CSV file with a header. It holds rows of one table and group and at most ``max_bytes``
     before compression, unless a single row is larger. A group's parts are numbered from 1 without
     gaps, and a group that fits has one part. Text is always quoted, so that null differs from ``""``.
+
+    Groups are folders and are planned in one place, so their number must not grow with the rows.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    header = ",".join(rows.columns) + "\n"
-    header_bytes = len(header.encode())
-    versions = Versions(rows.sparkSession, path)
+    spark, keys = next(iter(tables.values())).sparkSession, ["table_name", *groups]
+    headers = F.lit([",".join(rows.columns) + "\n" for rows in tables.values()])
+    header = F.map_from_arrays(F.lit(list(tables)), headers)[F.col("table_name")]
+    versions = Versions(spark, path)
     version = versions.next_folder()
 
-    with Staging(rows.sparkSession) as staging:
-        lines = staging.save(_render(rows, groups))
-        packed = _pack(lines, groups, max(max_bytes - header_bytes, 1), staging)
-        part = Window.partitionBy(*groups, "lane", "part_no")
+    with Staging(spark) as staging:
+        lines = staging.save(reduce(DataFrame.union, (_render(name, rows, groups) for name, rows in tables.items())))
+        packed = _pack(lines, keys, F.greatest(max_bytes - F.octet_length(header).cast("bigint"), F.lit(1)), staging)
+        part = Window.partitionBy("lane", *keys, "part_no")
         opens_part = F.col("offset") == F.min("offset").over(part)
-        folders = [*groups, "part_no", "part_bytes"]
+        folders = [*keys, "part_no", "part_bytes"]
         (
             packed.withColumns(
                 {
-                    "part_bytes": F.sum("size").over(part) + header_bytes,
-                    "line": F.when(opens_part, F.concat(F.lit(header), "line")).otherwise(F.col("line")),
+                    "part_bytes": F.sum("size").over(part) + F.octet_length(header),
+                    "line": F.when(opens_part, F.concat(header, "line")).otherwise(F.col("line")),
                 }
             )
             .sortWithinPartitions(*folders, "offset")
@@ -48,16 +54,17 @@ def write_parts(rows: DataFrame, groups: Sequence[str], path: str, max_bytes: in
             .write.partitionBy(*folders)
             .text(f"{versions.path}/{version}", compression="gzip", lineSep="\n")
         )
-    versions.complete(version, [version], schema=rows.schema.jsonValue())
+    versions.complete(version, [version], schemas={name: rows.schema.jsonValue() for name, rows in tables.items()})
 
 
-def read_parts(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the latest delivery under ``path``, each with its ``part_no`` and ``part_bytes``."""
+def read_parts(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One table of the latest delivery under ``path``, each row with its ``part_no`` and ``part_bytes``."""
     versions = Versions(spark, path)
     latest = versions.require_latest()
+    folders = (f"{versions.path}/{version}/table_name={table}" for version in latest["live"])
     rows = spark.read.csv(
-        [f"{versions.path}/{folder}" for folder in latest["live"]],
-        schema=StructType.fromJson(latest["schema"]),
+        list(filter(versions.files.exists, folders)),
+        schema=StructType.fromJson(latest["schemas"][table]),
         header=True,
         multiLine=True,
         escape='"',
@@ -83,13 +90,14 @@ def _field(field: StructField) -> Column:
     return csv_text.quote(value) if field.dataType == StringType() else value.cast("string")
 
 
-def _render(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _render(table: str, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each row's CSV ``line``, its ``size`` with the line break, and a ``draw`` that spreads the rows."""
-    lines = rows.select(*groups, csv_text.join_fields(map(_field, rows.schema)).alias("line"))
+    line = csv_text.join_fields(map(_field, rows.schema))
+    lines = rows.select(F.lit(table).alias("table_name"), *groups, line.alias("line"))
     return lines.withColumns({"size": F.octet_length("line").cast("bigint") + 1, "draw": F.xxhash64("line")})
 
 
-def _pack(lines: DataFrame, groups: Sequence[str], capacity: int, staging: Staging) -> DataFrame:
+def _pack(lines: DataFrame, groups: Sequence[str], capacity: Column, staging: Staging) -> DataFrame:
     """Add ``lane``, ``offset`` and ``part_no``, so that a part's lines take at most ``capacity`` bytes.
 
     Lines are laid end to end in their lane, and a line goes to the part in which it ends. Parts are
@@ -99,31 +107,38 @@ def _pack(lines: DataFrame, groups: Sequence[str], capacity: int, staging: Stagi
     """
     size = F.col("size")
     is_long = size * 2 > capacity
-    fits = F.sum(size) <= capacity
+    total, room = F.sum(size), F.max(capacity)
+    fits, lanes = total <= room, F.ceil(total / room / PARTS_PER_LANE)
     longest = F.max(F.when(is_long, 1).otherwise(size))
-    plans = lines.groupBy(*groups).agg(
+    planned = lines.groupBy(*groups).agg(
         fits.alias("fits"),
-        F.when(fits, capacity).otherwise(capacity - longest + 1).alias("stride"),
-        F.ceil(F.sum(size) / (PARTS_PER_LANE * capacity)).alias("lanes"),
+        F.when(fits, room).otherwise(room - longest + 1).alias("stride"),
+        lanes.alias("lanes"),
+        F.when(F.bool_or(is_long) & ~fits, 2 * lanes).otherwise(lanes).alias("all_lanes"),
     )
+    # Lanes are numbered through all groups, so that each has the task of its own number.
+    plans = planned.collect()
+    *first_lanes, lane_count = accumulate((plan.all_lanes for plan in plans), initial=0)
+    numbered = [{**plan.asDict(), "first_lane": first} for plan, first in zip(plans, first_lanes, strict=True)]
+    schema = planned.withColumn("first_lane", F.col("lanes")).schema
     alone = is_long & ~F.col("fits")
-    dealt = lookup(lines, staging.save(plans), groups).withColumns(
+    dealt = lookup(lines, small_table(lines.sparkSession, numbered, schema), groups).withColumns(
         {
-            "lane": F.pmod("draw", "lanes") + F.when(alone, F.col("lanes")).otherwise(0),
+            "lane": (F.col("first_lane") + F.pmod("draw", "lanes") + alone.cast("int") * F.col("lanes")).cast("int"),
             "length": F.when(alone, F.col("stride")).otherwise(size),
         }
     )
 
-    lane_keys = [*groups, "lane"]
     lanes_so_far = Window.partitionBy(*groups).orderBy("lane")
-    lanes = (
-        dealt.groupBy(*lane_keys)
+    earlier_parts = (
+        dealt.groupBy(*groups, "lane")
         .agg(F.ceil(F.sum("length") / F.max("stride")).alias("parts"))
-        .select(*lane_keys, (F.sum("parts").over(lanes_so_far) - F.col("parts")).alias("parts_before"))
+        .select("lane", (F.sum("parts").over(lanes_so_far) - F.col("parts")).alias("parts_before"))
     )
-    lines_so_far = Window.partitionBy(*lane_keys).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    lines_so_far = Window.partitionBy("lane").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lookup(dealt, staging.save(lanes), lane_keys)
+        dealt.join(staging.save(earlier_parts), "lane")
+        .repartitionById(max(lane_count, 1), "lane")
         .withColumn("offset", F.sum("length").over(lines_so_far))
         .withColumn("part_no", F.col("parts_before") + F.ceil(F.col("offset") / F.col("stride")))
     )

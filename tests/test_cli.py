@@ -36,8 +36,8 @@ def test_a_month_is_published_from_shard_folders_and_csv_files(spark, tmp_path,
     main(["monthly", "--as-of", "2024-04-02", "--country", "KZ", *inputs, *results])
 
     delivery = f"{output}/2024-03-01_2024-03-31/delivery"
-    assert read_parts(spark, f"{delivery}/partner_pivot").where("is_total AND `FTD1 Fraud %` = 99.99").count() == 2
-    summary = read_parts(spark, f"{delivery}/partner_summary")
+    assert read_parts(spark, delivery, "partner_pivot").where("is_total AND `FTD1 Fraud %` = 99.99").count() == 2
+    summary = read_parts(spark, delivery, "partner_summary")
     assert set(rows(summary.where("total > 0"), "region", "os", "fraud")) == {("ALL", "iOS", 0), ("KZ", "iOS", 1)}
 
 

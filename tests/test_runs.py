@@ -60,7 +60,7 @@ def test_a_stopped_monthly_run_is_completed_by_the_next(spark, make, output, mon
     assert rows(stored(outputs.PIVOT)) == rows(to_pivot(summary, CONVERSIONS))
     assert {"FTD1 Clean", "REG Fraud %", "Dep300 Organic Fraud"} < set(stored(outputs.PIVOT).columns)
     for name, table in outputs.TABLES.items():
-        delivered = rows(read_parts(spark, f"{folder}/delivery/{name}"))
+        delivered = rows(read_parts(spark, f"{folder}/delivery", name))
         assert_rows(stored(table), [row[:-2] for row in delivered])
         assert max(part_bytes for *_, part_bytes in delivered) <= 900
     unusable = StoredTable(spark, f"{folder}/unusable_downloads").read()
@@ -109,7 +109,7 @@ def test_delivery_parts_hold_the_whole_device_report(spark, messy_dir, output):
     placed = reports.report_delivery_parts(spark, messy_dir, output=output, max_bytes=8_000)
     most_parts, most_bytes = placed.agg(F.max("part_no"), F.max("part_bytes")).first()
     assert most_parts > 1 and most_bytes <= 8_000
-    delivered = read_parts(spark, f"{output}/delivery").drop("part_no", "part_bytes")
+    delivered = read_parts(spark, f"{output}/delivery", "user_events").drop("part_no", "part_bytes")
     assert_rows(delivered, defined_rows(messy_dir, "user_events"))
 
 

@@ -102,7 +102,7 @@ def test_parts_stay_under_the_limit_and_lose_nothing(spark, output, max_bytes):
     values = [("big", number, text, 0.1 * number, moment, day) for number, text in enumerate(texts)]
     values.append(("small", None, None, None, None, None))
     frame = spark.createDataFrame(values, "team string, n long, text string, cost double, at timestamp_ntz, day date")
-    write_parts(frame, ["team"], output, max_bytes)
+    write_parts({"t": frame}, ["team"], output, max_bytes)
 
     sizes = defaultdict(dict)
     for file in Path(output).rglob("*.gz"):
@@ -117,7 +117,7 @@ def test_parts_stay_under_the_limit_and_lose_nothing(spark, output, max_bytes):
     assert all(sorted(parts) == list(range(1, len(parts) + 1)) for parts in sizes.values())
     assert (len(sizes["big"]) == 1) == (max_bytes == 10**6)
 
-    delivered = read_parts(spark, output)
+    delivered = read_parts(spark, output, "t")
     assert_rows(delivered.select(*frame.columns), values)
     assert all(sizes[team][part] == size for team, part, size in rows(delivered, "team", "part_no", "part_bytes"))
 
@@ -125,16 +125,26 @@ def test_parts_stay_under_the_limit_and_lose_nothing(spark, output, max_bytes):
 def test_every_short_text_of_special_characters_survives_delivery(spark, output):
     texts = ["".join(characters) for length in range(6) for characters in product('a ",\\\r\n\0', repeat=length)]
     frame = spark.createDataFrame([("g", text, None, text) for text in texts], "g string, a string, b string, c string")
-    write_parts(frame, ["g"], output, 100_000)
-    assert rows(read_parts(spark, output), *frame.columns) == rows(frame)
+    write_parts({"t": frame}, ["g"], output, 100_000)
+    assert rows(read_parts(spark, output, "t"), *frame.columns) == rows(frame)
 
 
 def test_a_group_that_just_fits_has_one_part_and_a_rerun_leaves_none_stale(spark, output):
     frame = spark.createDataFrame([("a", "x" * 50), ("a", "y")], "g string, t string")
     exact = len('g,t\n"a",""\n"a","y"\n') + 50
     for max_bytes, parts in [(1, [1, 2]), (exact - 1, [1, 2]), (exact, [1, 1])]:
-        write_parts(frame, ["g"], output, max_bytes)
-        assert [part for (part,) in rows(read_parts(spark, output), "part_no")] == parts
+        write_parts({"t": frame}, ["g"], output, max_bytes)
+        assert [part for (part,) in rows(read_parts(spark, output, "t"), "part_no")] == parts
+
+
+def test_tables_are_delivered_together_under_their_own_headers(spark, output):
+    wide = spark.createDataFrame([("a", 1, "x")], "g string, `n %` long, t string")
+    parcel = {"wide": wide, "narrow": wide.select("t", "g"), "empty": wide.limit(0)}
+    write_parts(parcel, ["g"], output, 100)
+    for name, frame in parcel.items():
+        assert rows(read_parts(spark, output, name).drop("part_no", "part_bytes")) == rows(frame)
+    write_parts({"empty": parcel["empty"]}, ["g"], output, 100)
+    assert read_parts(spark, output, "empty").isEmpty()
 
 
 def test_staged_tables_are_removed_even_after_a_failure(spark):
