@@ -13,6 +13,8 @@ _LEAN_WRITES = {
     # Once a table is stored, the shuffle files that fed it are of no use, and they can be as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Both the JVM and the Python worker hold on to room for a whole batch, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Rows can be megabytes long, and by default a hundred are buffered before their size is looked at.
     "parquet.page.size.row.check.min": "1",
 }
@@ -32,7 +34,7 @@ def hash_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
 
 
 def lean_writes(spark: SparkSession) -> AbstractContextManager:
-    """Within this block, writes compress well and release their shuffle files when they end."""
+    """Within this block, writes take little memory, compress well and release their shuffle files when they end."""
     return session_options(spark, _LEAN_WRITES)
 
 

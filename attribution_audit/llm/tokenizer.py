@@ -7,7 +7,9 @@ tokenizer that does not behave so is given whole texts.
 
 import os
 import string
+from array import array
 from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +27,7 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 4 << 20
 
 _MEMORY_BYTES = 64 << 20
-_BYTES_PER_CALL = 2 << 10
+_BYTES_PER_CALL = 4 << 10
 # New words are encoded many to a call, kept apart by this noncharacter, unless one of them holds it.
 _SEPARATOR = "\ufdd0"
 _PROBE = "It's a  test,\n\n of the cafés: 12 345 ... \n\tEnd.\nOne-more(x) y'all a_b#1 so!? \n"
@@ -36,6 +38,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Shelf:
+    """A list of byte strings that grows in place and is read without a copy."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), array("i", [0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, rows: ByteRows) -> None:
+        self._offsets.frombytes((len(self._data) + rows.offsets[1:]).astype(np.intc).tobytes())
+        self._data += rows.data.data
+
+    def truncate(self, count: int) -> None:
+        del self._data[self._offsets[count] :], self._offsets[count + 1 :]
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+
 class _Memory:
     """Words with their ids, found by hash and confirmed by their bytes.
 
@@ -44,11 +71,13 @@ class _Memory:
 
     def __init__(self, max_bytes: int) -> None:
         self._max_bytes = max_bytes
+        self._words, self._ids = _Shelf(), _Shelf()
         # An empty word under the highest hash ends every search.
-        self._words = self._ids = pa.array([b""])
         self._hashes, self._places = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
+        for shelf in (self._words, self._ids):
+            shelf.extend(ByteRows.of(pa.array([b""])))
 
-    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    def ids_of(self, words: pa.Array, encode: Callable[[ByteRows], ByteRows]) -> pa.Array:
         """The ids of distinct ``words``, with ``encode`` called on a few of the unknown ones at a time."""
         rows = ByteRows.of(words)
         hashes = hash_tokens(rows, Tokens(rows.offsets[:-1], rows.offsets[1:]))
@@ -57,17 +86,19 @@ class _Memory:
         places = self._places[slots]
         is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
 
-        new_words, new = words.filter(is_new), by_hash[is_new[by_hash]]
-        new_ids = (encode(new_words[some]) for some, _ in ByteRows.of(new_words).slices(_BYTES_PER_CALL))
+        new = by_hash[is_new[by_hash]]
         places[is_new] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
+        for _, some in ByteRows.of(words.filter(is_new)).slices(_BYTES_PER_CALL):
+            self._ids.extend(encode(some))
+            self._words.extend(some)
         self._hashes = np.insert(self._hashes, slots[new], hashes[new])
         self._places = np.insert(self._places, slots[new], places[new])
         ids = self._ids.take(places)
 
         while len(self._words) > 1 and self._words.nbytes + self._ids.nbytes > self._max_bytes:
             half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+            for shelf in (self._words, self._ids):
+                shelf.truncate(half)
             self._hashes, self._places = self._hashes[self._places < half], self._places[self._places < half]
         return ids
 
@@ -76,17 +107,15 @@ class WordEncoder:
     """A tokenizer with a bounded memory of the words it has encoded."""
 
     def __init__(self, definition: str, memory_bytes: int = _MEMORY_BYTES) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         self._memory = _Memory(memory_bytes)
-        self._separating = Tokenizer.from_str(self._tokenizer.to_str())
+        self._separating = _load(definition)
+        special = "".join(token.content for token in self._separating.get_added_tokens_decoder().values())
         self._separating.add_special_tokens([_SEPARATOR])
 
-        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         self._ends_word = np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in special])
         probe = ByteRows.of(pa.array([_PROBE + special]))
-        whole = _plain_ids(self._tokenizer, probe.row(0))
+        whole = _plain_ids(self._separating, probe.row(0))
         self._by_word = self._encode_pieces(probe, self._word_bounds(probe)).row(0) == whole.tobytes()
 
     def encode(self, texts: ByteRows) -> ByteRows:
@@ -111,14 +140,27 @@ class WordEncoder:
         ids = ByteRows.of(self._memory.ids_of(pieces.dictionary, self._encode_new).take(pieces.indices))
         return ByteRows(ids.data, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
-    def _encode_new(self, pieces: pa.Array) -> pa.Array:
-        words = pieces.to_numpy(zero_copy_only=False)
-        ids = _plain_ids(self._separating, _SEPARATOR.encode().join([b"", *words, b""]))
+    def _encode_new(self, words: ByteRows) -> ByteRows:
+        separator = np.frombuffer(_SEPARATOR.encode(), np.uint8)
+        joined = np.insert(words.data, np.repeat(words.offsets, len(separator)), np.tile(separator, len(words) + 1))
+        ids = _plain_ids(self._separating, joined.tobytes())
         is_separator = ids == self._separating.token_to_id(_SEPARATOR)
         if is_separator.sum() != len(words) + 1:
-            return pa.array([_plain_ids(self._tokenizer, word).tobytes() for word in words])
+            singly = (_plain_ids(self._unchanged, words.row(row)).tobytes() for row in range(len(words)))
+            return ByteRows.of(pa.array(singly))
         offsets = np.flatnonzero(is_separator) - np.arange(len(words) + 1)
-        return ByteRows(ids[~is_separator].view(np.uint8), offsets * ID_TYPE.itemsize).to_arrow()
+        return ByteRows(ids[~is_separator].view(np.uint8), offsets * ID_TYPE.itemsize)
+
+    @cached_property
+    def _unchanged(self) -> Tokenizer:
+        return _load(self._definition)
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def _plain_ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
