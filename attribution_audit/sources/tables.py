@@ -38,10 +38,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables, under its declared schema. Raises if a needed column is not stored."""
     path, columns = table_path(data_dir, name), TABLE_COLUMNS[name]
-    stored = [column.lower() for column in spark.read.parquet(path).columns]
-    if absent := absent_columns(stored, columns.keys() - OPTIONAL_FRAUD_COLUMNS):
+    stored = spark.read.parquet(path)
+    if absent := absent_columns(map(str.lower, stored.columns), columns.keys() - OPTIONAL_FRAUD_COLUMNS):
         raise MissingColumns({path: absent})
-    return spark.read.schema(ddl(columns)).parquet(path)
+    # Reading again lists every file again, which a table that is stored as declared can do without.
+    return stored if stored.dtypes == list(columns.items()) else spark.read.schema(ddl(columns)).parquet(path)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
