@@ -45,10 +45,12 @@ def uniform_draw(seed: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key"), 12) + 0.5) / float(1 << 52)
 
 
-def in_id_order(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` in ``row_key`` order, with the number of each row's partition as ``part``."""
-    ordered = keyed_texts(documents).repartitionByRange("row_key").sortWithinPartitions("row_key")
-    return ordered.select("doc_id", "text", F.spark_partition_id().alias("part"))
+def in_parts(documents: DataFrame, by_id: bool) -> DataFrame:
+    """``doc_id``, ``text`` and the number of the row's partition as ``part``; if ``by_id``, in ``row_key`` order."""
+    texts = keyed_texts(documents)
+    if by_id:
+        texts = texts.repartitionByRange("row_key").sortWithinPartitions("row_key")
+    return texts.select("doc_id", "text", F.spark_partition_id().alias("part"))
 
 
 def count_across_parts(rows: DataFrame, counter: str, parts: Sequence[str], size: Column) -> DataFrame:

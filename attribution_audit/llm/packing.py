@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attribution_audit.llm.arrays import ByteRows, offsets_of
-from attribution_audit.llm.documents import count_across_parts, in_id_order
+from attribution_audit.llm.documents import count_across_parts, in_parts
 from attribution_audit.llm.tables import stored
 from attribution_audit.llm.tokenizer import ENCODING_SLICE_BYTES, ID_TYPE, SharedTokenizer
 
@@ -29,16 +29,19 @@ def decompose(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.n
     return np.repeat(document, pieces[document, column]), np.repeat(exponents[column], pieces[document, column])
 
 
-def pack_sequences(documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 2048) -> DataFrame:
+def pack_sequences(
+    documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 2048, by_id: bool = False
+) -> DataFrame:
     """One row per sequence, with every id of every document, and its ``end_id``, in exactly one of them.
 
     ``start`` counts the document's ids before the piece, ``length`` is ``2 ** bucket``, and ``ids`` holds
     little-endian 32-bit integers. ``sequence_id`` runs from 0 without gaps through the buckets, shortest
-    first, and within a bucket by ``doc_id`` and ``start``; it does not depend on the partitioning.
+    first, and within a bucket in the order in which the documents are read, so no text is shuffled.
+    ``by_id`` spends a shuffle to make that the order of their ``row_key`` under any partitioning.
 
-    Every row is packed, repeated ones too. Null ids come last, and equal ids in the order of a hash of
-    their texts. A null or empty text is one sequence of ``end_id``, and a very long one is many full
-    sequences. An empty table gives no rows. Other columns are ignored.
+    Every row is packed, whether it or its id is repeated or its id is null. A null or empty text is one
+    sequence of ``end_id``, and a very long one is many full sequences. An empty table gives no rows.
+    Other columns are ignored.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
@@ -68,6 +71,6 @@ def pack_sequences(documents: DataFrame, tokenizer_path: str, end_id: int, max_l
                 )
 
     # A bucket holds a large share of the corpus, so its pieces are numbered where they are and never gathered.
-    pieces = stored(in_id_order(documents).mapInArrow(cut, _PIECE), "pieces")
+    pieces = stored(in_parts(documents, by_id).mapInArrow(cut, _PIECE), "pieces")
     numbered = count_across_parts(pieces, "sequence_id", ["bucket", "part"], F.lit(1))
     return numbered.select("sequence_id", "bucket", "length", "doc_id", "start", "doc_tokens", "ids")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from attribution_audit.llm.arrays import ByteRows, changes, offsets_of
-from attribution_audit.llm.documents import count_across_parts, in_id_order
+from attribution_audit.llm.documents import count_across_parts, in_parts
 from attribution_audit.llm.rans import Checkpoint, RansCoder, scale_counts
 from attribution_audit.llm.tables import lean_writes
 from attribution_audit.llm.tokenizer import ENCODING_SLICE_BYTES, ID_TYPE, SharedTokenizer
@@ -162,7 +162,7 @@ def _tokenize_in_order(documents: DataFrame, tokenizer: SharedTokenizer, end_id:
         blanks = [pa.nulls(1)] * (len(_TOKENIZED) - 1)
         yield pa.record_batch([*blanks, pa.ListArray.from_arrays([0, len(tally)], tally)], schema=_TOKENIZED)
 
-    return in_id_order(documents).mapInArrow(tokenize, from_arrow_schema(_TOKENIZED))
+    return in_parts(documents, by_id=True).mapInArrow(tokenize, from_arrow_schema(_TOKENIZED))
 
 
 def _encode_blocks(placed: DataFrame, id_type: np.dtype, frequencies: np.ndarray, block_tokens: int) -> DataFrame:

@@ -115,16 +115,19 @@ def test_pieces_follow_the_binary_digits_of_each_length_and_are_numbered_by_buck
             expected[doc_id, start, length, len(ids), ids[start : start + length]] += 1
             start += length
 
-    def pack() -> list:
-        packed = pack_sequences(documents(spark, corpus()), tokenizer_file(BYTE_BPE), end_id=1, max_length=256)
-        return packed.orderBy("sequence_id").collect()
-
+    def pack(by_id: bool) -> list:
+        frame = pack_sequences(documents(spark, corpus()), tokenizer_file(BYTE_BPE), 1, max_length=256, by_id=by_id)
+        packed = frame.orderBy("sequence_id").collect()
+        pieces = Counter((row.doc_id, row.start, row.length, row.doc_tokens, as_ids(row.ids)) for row in packed)
+        assert pieces == expected
+        assert [row.sequence_id for row in packed] == list(range(len(packed)))
+        assert [1 << row.bucket for row in packed] == sorted(row.length for row in packed)
+        return packed
+
+    pack(by_id=False)
     with session_options(spark, MANY_PARTS):
-        packed = pack()
-    assert Counter((row.doc_id, row.start, row.length, row.doc_tokens, as_ids(row.ids)) for row in packed) == expected
-    assert [row.sequence_id for row in packed] == list(range(len(packed)))
-    assert [1 << row.bucket for row in packed] == sorted(row.length for row in packed)
-    assert pack() == packed
+        from_many_parts = pack(by_id=True)
+    assert pack(by_id=True) == from_many_parts
 
 
 def test_packing_an_empty_table_and_a_bad_length(spark):
