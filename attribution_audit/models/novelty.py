@@ -1,8 +1,8 @@
 """Look for kinds of fraud that the tracker does not know, in the behaviour of sites and campaigns.
 
-Scripts leave habits: they work at night, fire on the minute, or never open the app. A source is a
-lead when far more of its devices have such a habit than elsewhere, and yet the tracker flags those
-devices no more than usual. Where it does flag them, the fraud is of a known kind and is left out.
+Scripts leave habits: they work at night, fire on the minute, always wait the same time, or all use one
+carrier. A source is a lead when far more of its devices have such a habit than elsewhere, and yet the
+tracker flags those devices no more than usual. Where it does, the fraud is of a known kind and is left out.
 """
 
 from math import log
@@ -10,9 +10,10 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attribution_audit.functions.events import is_blank, is_conversion, is_fast_registration, is_named
+from attribution_audit.functions.events import has_values, is_blank, is_conversion, is_fast_registration, is_named
 from attribution_audit.functions.times import MINUTE, seconds_between
 from attribution_audit.operators.firsts import keep_first
+from attribution_audit.operators.lookup import lookup
 from attribution_audit.plans.history import with_flag
 from attribution_audit.schemas import DEVICE
 from attribution_audit.settings import FAST_INSTALL_SECONDS, FIRST_DEPOSIT, REGISTRATION, SLOW_INSTALL_SECONDS
@@ -52,30 +53,49 @@ def _habits() -> dict[str, Column]:
     }
 
 
+def _traits() -> dict[str, Column]:
+    """Aggregates of the same rows, each value of which is a habit of its own, such as ``touch_delay=137``."""
+    to_registration = F.when(is_named(REGISTRATION), seconds_between("install_time", "event_time"))
+    return {
+        "touch_delay": F.floor(F.min(seconds_between("attributed_touch_time", "install_time"))),
+        "registration_delay": F.floor(F.min(to_registration)),
+        "carrier": F.min("carrier"),
+    }
+
+
 def count_habits(events: DataFrame, fraud: DataFrame) -> DataFrame:
     """Per source and habit, its devices and those with the habit, and how many of each are flagged."""
-    habits = _habits()
+    fixed = [F.struct(F.lit(name).alias("habit"), shown.alias("shown")) for name, shown in _habits().items()]
+    valued = [
+        F.struct(F.concat(F.lit(f"{name}="), value.cast("string")).alias("habit"), F.lit(True).alias("shown"))
+        for name, value in _traits().items()
+    ]
     devices = (
         events.where(~is_blank("device_id"))
         .unpivot(events.drop(*SOURCE_KINDS).columns, list(SOURCE_KINDS), *SOURCE)
         .where(~is_blank("source_id"))
         .groupBy(*DEVICE, *SOURCE)
-        .agg(*(shown.alias(name) for name, shown in habits.items()))
+        .agg(F.array(*fixed, *valued).alias("habits"))
     )
-    tallies = (
-        F.struct(
-            F.lit(name).alias("habit"),
-            F.count_if(name).alias("habit_devices"),
-            F.count_if(F.col(name) & F.col("flagged")).alias("habit_flagged"),
-        )
-        for name in habits
-    )
-    sources = (
+    tallies = materialize(
         with_flag(devices, fraud)
-        .groupBy(*SOURCE)
-        .agg(F.count("*").alias("devices"), F.count_if("flagged").alias("flagged"), F.array(*tallies).alias("habits"))
+        .select(*SOURCE, "flagged", F.inline("habits"))
+        .where(has_values("habit"))
+        .groupBy(*SOURCE, "habit")
+        .agg(
+            F.count("*").alias("devices"),
+            F.count_if("flagged").alias("flagged"),
+            F.count_if("shown").alias("habit_devices"),
+            F.count_if(F.col("shown") & F.col("flagged")).alias("habit_flagged"),
+        ),
+        "source-habits",
     )
-    return sources.select(*SOURCE, "devices", "flagged", F.inline("habits"))
+    return tallies.drop("devices", "flagged").join(_source_sizes(tallies), list(SOURCE))
+
+
+def _source_sizes(counts: DataFrame) -> DataFrame:
+    """Every device is tested for a fixed habit, so the rows of any one of those count whole sources."""
+    return counts.where(F.col("habit") == "reinstalls").select(*SOURCE, "devices", "flagged")
 
 
 def find_unexplained_habits(events: DataFrame, fraud: DataFrame) -> DataFrame:
@@ -86,20 +106,26 @@ def find_unexplained_habits(events: DataFrame, fraud: DataFrame) -> DataFrame:
     most exp(-s). A lead is unlikely on its own; an alert is unlikely even among all the sources and
     habits that were tested.
     """
-    counts = materialize(count_habits(events, fraud), "source-habits")
-    totals = counts.groupBy("source_kind", "habit").agg(
-        F.count("*").alias("sources"),
-        F.sum("devices").alias("all_devices"),
-        F.sum("habit_devices").alias("all_habit_devices"),
-        (F.sum("flagged") / F.sum("devices")).alias("usual_flagged_share"),
+    counts = count_habits(events, fraud)
+    everywhere = counts.groupBy("source_kind", "habit").agg(F.sum("habit_devices").alias("all_habit_devices"))
+    totals = (
+        _source_sizes(counts)
+        .groupBy("source_kind")
+        .agg(
+            F.count("*").alias("sources"),
+            F.sum("devices").alias("all_devices"),
+            (F.sum("flagged") / F.sum("devices")).alias("usual_flagged_share"),
+        )
     )
     share, usual = F.col("share"), F.col("usual_share")
     divergence = share * F.log(share / usual) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - usual)))
-    tests = F.col("sources") * len(_habits()) * len(SOURCE_KINDS)
-    # The totals have one row per source kind and habit.
+    # Any value of a trait could have stood out, so the first device that has it is no evidence.
+    hindsight = F.when(F.col("habit").contains("="), F.log(usual)).otherwise(0)
+    tests = F.col("sources") * (len(_habits()) + len(_traits())) * len(SOURCE_KINDS)
+    # The totals have one row per source kind.
     leads = (
-        counts.where(F.col("habit_devices") >= MIN_HABIT_DEVICES)
-        .join(F.broadcast(totals), ["source_kind", "habit"])
+        lookup(counts.where(F.col("habit_devices") >= MIN_HABIT_DEVICES), everywhere, ["source_kind", "habit"])
+        .join(F.broadcast(totals), "source_kind")
         .withColumns(
             {
                 "share": F.expr("habit_devices / devices"),
@@ -109,7 +135,7 @@ def find_unexplained_habits(events: DataFrame, fraud: DataFrame) -> DataFrame:
         )
         .where(share >= usual * MIN_EXCESS)
         .where(F.col("flagged_share") <= F.col("usual_flagged_share") * KNOWN_FLAG_FACTOR)
-        .withColumn("surprise", F.col("devices") * divergence)
+        .withColumn("surprise", F.col("devices") * divergence + hindsight)
         .where(F.col("surprise") > log(1 / FALSE_ALERT_CHANCE))
         .withColumn("is_alert", F.col("surprise") > F.log(tests / FALSE_ALERT_CHANCE))
     )

@@ -127,6 +127,18 @@ def test_all_history_counts_and_older_weeks_count_less(make):
     assert weekly(*[event(event_time="1970-01-01")] * 50) == pytest.approx(plain, rel=0.02)
 
 
+def test_one_delay_or_carrier_over_and_over_raises_an_alert(make):
+    random, events = Random(6), []
+    for site in ("metronome", "one carrier", *(f"honest {number}" for number in range(12))):
+        for number in range(40):
+            delay = 137 if site == "metronome" and number < 15 else random.randrange(20, 900)
+            carrier = "c0" if site == "one carrier" else f"c{random.randrange(5)}"
+            touched = datetime(2024, 3, 5) - timedelta(seconds=delay)
+            events.append(event(f"{site}/{number}", site_id=site, attributed_touch_time=touched, carrier=carrier))
+    alerts = find_unexplained_habits(make.events(*events), make.fraud()).where("is_alert")
+    assert rows(alerts, "source_id", "habit") == [("metronome", "touch_delay=137"), ("one carrier", "carrier=c0")]
+
+
 def test_only_real_countries_make_several(make):
     countries = {"dirty": ["RU", "ru", "RU ", "", None], "travelling": ["RU", "kz"]}
     events = [event(site, site_id=site, country_code=code) for site, codes in countries.items() for code in codes]
