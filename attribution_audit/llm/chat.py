@@ -3,7 +3,8 @@
 A template declares a finite-state machine over roles and the text segments that each turn emits.
 The machine runs over blocks of turns, so no conversation has to fit in a task: each block is reduced
 to the state it leads to from every state, those few numbers are chained per conversation, and each
-block is then replayed from the state in which it is entered.
+block is then replayed from the state in which it is entered. Rows that repeat a turn number and
+role are counted first, so they do not make a block any larger.
 """
 
 import re
@@ -54,12 +55,19 @@ class ChatTemplate:
         control = "|".join(rf"\Q{string}\E" for string in self.control_strings)
         return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), rf"(?s)(?={control}).", r"$0\\")
 
-    def step(self, state: Column, role: Column) -> Column:
-        """The state after a turn of ``role``."""
+    def after(self, state: Column, role: Column, turns: Column) -> Column:
+        """The state after so many ``turns`` in a row of one ``role``."""
         following = F.lit(INVALID)
         for origin, moves in self.transitions.items():
             for allowed, target in moves.items():
-                following = F.when((state == origin) & (role == allowed), target).otherwise(following)
+                # Repeating a role leads through a few states and then round a cycle.
+                path = []
+                while target not in path:
+                    path.append(target)
+                    target = self.transitions.get(target, {}).get(allowed, INVALID)
+                lead = path.index(target)
+                place = F.least(turns - 1, lead + F.pmod(turns - 1 - lead, len(path) - lead)).cast("int")
+                following = F.when((state == origin) & (role == allowed), F.lit(path)[place]).otherwise(following)
         return following
 
 
@@ -85,6 +93,10 @@ CHATML = ChatTemplate(
 )
 
 
+def _sorted_list(*columns: Column | str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*columns)))
+
+
 def _scan(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """``start``, followed by the value after each of the items."""
     return F.aggregate(
@@ -92,27 +104,32 @@ def _scan(items: Column, start: Column, step: Callable[[Column, Column], Column]
     )
 
 
-def _block_states(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per ``block``, the number of ``turns_before`` it and the ``states`` before and after each of its turns."""
-    roles = F.sort_array(F.collect_list(F.struct("place", "role")))["role"]
-    states = F.array(*map(F.lit, [*template.transitions, INVALID]))
-    outcomes = F.transform(states, lambda state: F.aggregate("roles", state, template.step))
-    blocks = turns.groupBy("block").agg(roles.alias("roles"))
+def _run_entries(turns: DataFrame, template: ChatTemplate, turns_per_block: int) -> DataFrame:
+    """Per ``run`` of rows with one turn number and role, the state it is ``entered`` in and the ``turns_before`` it."""
 
-    chain = F.sort_array(F.collect_list(F.struct("block", F.size("roles").alias("size"), outcomes.alias("outcomes"))))
-    entered = _scan(
-        F.col("chain"), states[0], lambda state, link: F.get(link["outcomes"], F.array_position(states, state) - 1)
-    )
-    turns_before = _scan(F.col("chain"), F.lit(0).cast("long"), lambda count, link: count + link["size"])
-    entries = (
-        blocks.groupBy("block.conv_id")
-        .agg(chain.alias("chain"))
-        .select("chain", entered.alias("entered"), turns_before.alias("turns_before"))
-        .select(F.inline(F.arrays_zip("chain", "entered", "turns_before")))
-        .select("chain.block", "entered", "turns_before")
-    )
-    replayed = _scan(F.col("roles"), F.col("entered"), template.step)
-    return blocks.join(entries, "block").select("block", "turns_before", replayed.alias("states"))
+    def take_run(state: Column, run: Column) -> Column:
+        return template.after(state, run["run"]["role"], run["size"])
+
+    def take_block(state: Column, block: Column) -> Column:
+        return F.get(block["outcomes"], F.array_position(states, state) - 1)
+
+    def unroll(rows: DataFrame, step: Callable[[Column, Column], Column]) -> DataFrame:
+        """Each of a row's ``items``, with the state and the count that those before it lead to."""
+        entered = _scan(F.col("items"), F.col("entered"), step)
+        before = _scan(F.col("items"), F.col("turns_before"), lambda count, item: count + item["size"])
+        zipped = F.arrays_zip("items", entered.alias("entered"), before.alias("turns_before"))
+        return rows.select(F.inline(F.slice(zipped, 1, F.size("items")))).select("items.*", "entered", "turns_before")
+
+    states = F.lit([*template.transitions, INVALID])
+    block = F.struct("run.conv_id", F.expr(f"run.place div {turns_per_block:d}").alias("number")).alias("block")
+    runs = turns.groupBy("run").agg(F.count("*").alias("size"))
+    blocks = runs.groupBy(block).agg(_sorted_list("run", "size").alias("items"), F.sum("size").alias("size"))
+
+    outcomes = F.transform(states, lambda state: F.aggregate("items", state, take_run)).alias("outcomes")
+    chains = blocks.groupBy("block.conv_id").agg(_sorted_list("block", "size", outcomes).alias("items"))
+    from_start = chains.withColumns({"entered": states[0], "turns_before": F.lit(0).cast("long")})
+    entries = unroll(from_start, take_block).select("block", "entered", "turns_before")
+    return unroll(blocks.join(entries, "block"), take_run).drop("size")
 
 
 def validate_turns(
@@ -124,17 +141,17 @@ def validate_turns(
     A null role or text is empty, and rows without a ``conv_id`` are one conversation. From the first
     turn that the template does not allow, the state is ``INVALID``. Other columns are ignored.
     """
-    place = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
-    turns = conversations.select(
-        "conv_id", place.alias("place"), *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ).withColumn("block", F.struct("conv_id", F.expr(f"place div {turns_per_block:d}").alias("number")))
-    in_block = F.row_number().over(Window.partitionBy("block").orderBy("place", "role", "text"))
-    return turns.join(_block_states(turns, template), "block").select(
-        "conv_id",
-        (F.col("turns_before") + in_block - 1).alias("position"),
-        "role",
+    place = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1)).alias("place")
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    turns = conversations.select(F.struct("conv_id", place, role).alias("run"), text)
+    in_run = F.row_number().over(Window.partitionBy("run").orderBy("text"))
+    numbered = turns.join(_run_entries(turns, template, turns_per_block), "run").withColumn("in_run", in_run)
+    return numbered.select(
+        "run.conv_id",
+        (F.col("turns_before") + F.col("in_run") - 1).alias("position"),
+        "run.role",
         "text",
-        F.get("states", in_block).alias("state"),
+        template.after(F.col("entered"), F.col("run.role"), F.col("in_run")).alias("state"),
     )
 
 
@@ -170,7 +187,7 @@ def join_segments(segments: DataFrame, template: ChatTemplate = CHATML) -> DataF
 
     It is ``valid`` if the template allows every turn, and ``complete`` if it ends in a final state.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("position", "segment_no", "text", "loss")))
+    ordered = _sorted_list("position", "segment_no", "text", "loss")
     joined = segments.groupBy("conv_id").agg(ordered.alias("segments"), F.max_by("state", "position").alias("state"))
     return joined.select(
         "conv_id",

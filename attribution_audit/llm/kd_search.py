@@ -127,6 +127,7 @@ class KdForest:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best rows, or all if fewer.
 
         A query never finds its own id, and ties go to the smaller id. No rows or no queries give no hits.
+        Vectors so large that a score might not fit 64 bits fail the job rather than give a wrong one.
         """
         queries, home = self._on_grid(queries), block_of(self._shards)
         blocks, traverse = extent_of(queries).blocks(self._block_values), partial(_traverse, k)

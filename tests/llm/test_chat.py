@@ -59,9 +59,9 @@ def test_the_machine_carries_its_state_across_blocks(spark):
     template = ChatTemplate(counting, ("zero",), (Segment("body", TEXT),), ("<>",))
     draw, turns, expected = random.Random(9), [], []
     for conv_id in range(40):
-        state = "zero"
-        for position, turn in enumerate(sorted(draw.sample(range(-20, 60), draw.randint(1, 30)))):
-            role = draw.choice("xxxxxy")
+        state, numbers = "zero", draw.choices(range(-20, 60), k=draw.randint(1, 30))
+        own = [(turn, draw.choice("xxxxxy")) for turn in numbers] + [(-21, "x")] * (20_000 if conv_id == 0 else conv_id)
+        for position, (turn, role) in enumerate(sorted(own)):
             state = counting.get(state, {}).get(role, INVALID)
             turns.append((conv_id, turn, role, str(turn)))
             expected.append((conv_id, position, role, str(turn), state))
