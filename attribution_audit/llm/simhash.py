@@ -9,6 +9,7 @@ too many fingerprints share is not joined: its remaining bits are cut and indexe
 until every bucket is small. No link is lost by that.
 """
 
+import json
 from functools import partial, reduce
 from itertools import repeat
 from typing import NamedTuple
@@ -89,13 +90,14 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def _index(members: DataFrame, finer: list[tuple[int, Signature]]) -> DataFrame:
     """Replace each member's ``signature`` by the numbers of its finer ones, with its ``value`` under each."""
-    masks = np.array([signature for _, signature in finer], np.uint64).view(np.int64)
-    parents = [parent for parent, _ in finer]
-    table = pa.table({"signature": parents, "finer": range(len(finer)), "fixed": masks[:, 0], "wild": masks[:, 1]})
     # The number of signatures follows from the distance alone, whatever the number of fingerprints.
-    return members.join(F.broadcast(members.sparkSession.createDataFrame(table)), "signature").select(
-        F.col("finer").alias("signature"), F.expr("fingerprint & fixed").alias("value"), "wild", "fingerprint"
-    )
+    by_parent = [[] for _ in range(max(parent for parent, _ in finer) + 1)]
+    for number, (parent, signature) in enumerate(finer):
+        fixed, wild = np.array(signature, np.uint64).view(np.int64).tolist()
+        by_parent[parent].append({"signature": number, "fixed": fixed, "wild": wild})
+    variants = F.from_json(F.lit(json.dumps(by_parent)), "array<array<struct<signature int, fixed long, wild long>>>")
+    indexed = members.select("fingerprint", F.inline(variants[F.col("signature")]))
+    return indexed.select("signature", F.expr("fingerprint & fixed").alias("value"), "wild", "fingerprint")
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int, staging: Staging) -> DataFrame:
