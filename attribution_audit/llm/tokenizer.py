@@ -7,19 +7,16 @@ tokenizer that does not behave so is given whole texts.
 
 import os
 import string
-from array import array
-from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from attribution_audit.llm.arrays import ByteRows
-from attribution_audit.llm.words import Tokens, hash_tokens
+from attribution_audit.llm.word_memory import WordMemory
 
 # Ids travel and are returned as little-endian unsigned 32-bit integers in a binary column.
 ID_TYPE = np.dtype("<u4")
@@ -27,7 +24,6 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 4 << 20
 
 _MEMORY_BYTES = 64 << 20
-_BYTES_PER_CALL = 4 << 10
 # New words are encoded many to a call, kept apart by this noncharacter, unless one of them holds it.
 _SEPARATOR = "\ufdd0"
 _PROBE = "It's a  test,\n\n of the cafés: 12 345 ... \n\tEnd.\nOne-more(x) y'all a_b#1 so!? \n"
@@ -38,88 +34,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Shelf:
-    """A list of byte strings that grows in place and is read without a copy."""
-
-    def __init__(self) -> None:
-        self._data, self._offsets = bytearray(), array("i", [0])
-
-    def __len__(self) -> int:
-        return len(self._offsets) - 1
-
-    @property
-    def nbytes(self) -> int:
-        return len(self._data) + len(self._offsets) * self._offsets.itemsize
-
-    def extend(self, rows: ByteRows) -> None:
-        self._offsets.frombytes((len(self._data) + rows.offsets[1:]).astype(np.intc).tobytes())
-        self._data += rows.data.data
-
-    def truncate(self, count: int) -> None:
-        del self._data[self._offsets[count] :], self._offsets[count + 1 :]
-
-    def take(self, places: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
-        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
-
-
-class _Memory:
-    """Words with their ids, found by hash and confirmed by their bytes.
-
-    When it is full the newer half is forgotten, since words that took long to turn up are the rare ones.
-    """
-
-    def __init__(self, max_bytes: int) -> None:
-        self._max_bytes = max_bytes
-        self._words, self._ids = _Shelf(), _Shelf()
-        # An empty word under the highest hash ends every search.
-        self._hashes, self._places = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
-        for shelf in (self._words, self._ids):
-            shelf.extend(ByteRows.of(pa.array([b""])))
-
-    def ids_of(self, words: pa.Array, encode: Callable[[ByteRows], ByteRows]) -> pa.Array:
-        """The ids of distinct ``words``, with ``encode`` called on a few of the unknown ones at a time."""
-        rows = ByteRows.of(words)
-        hashes = hash_tokens(rows, Tokens(rows.offsets[:-1], rows.offsets[1:]))
-        by_hash, slots = np.argsort(hashes), np.empty(len(words), np.int64)
-        slots[by_hash] = np.searchsorted(self._hashes, hashes[by_hash])
-        places = self._places[slots]
-        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
-
-        new = by_hash[is_new[by_hash]]
-        places[is_new] = len(self._words) + np.arange(len(new))
-        for _, some in ByteRows.of(words.filter(is_new)).slices(_BYTES_PER_CALL):
-            self._ids.extend(encode(some))
-            self._words.extend(some)
-        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
-        self._places = np.insert(self._places, slots[new], places[new])
-        ids = self._ids.take(places)
-
-        while len(self._words) > 1 and self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            half = len(self._words) // 2
-            for shelf in (self._words, self._ids):
-                shelf.truncate(half)
-            self._hashes, self._places = self._hashes[self._places < half], self._places[self._places < half]
-        return ids
-
-
 class WordEncoder:
     """A tokenizer with a bounded memory of the words it has encoded."""
 
     def __init__(self, definition: str, memory_bytes: int = _MEMORY_BYTES) -> None:
         self._definition = definition
-        self._memory = _Memory(memory_bytes)
+        self._memory = WordMemory(memory_bytes)
         self._separating = _load(definition)
         special = "".join(token.content for token in self._separating.get_added_tokens_decoder().values())
         self._separating.add_special_tokens([_SEPARATOR])
 
+        # A cut before a mark that special tokens contain could break one of them up.
         self._ends_word = np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in special])
         probe = ByteRows.of(pa.array([_PROBE + special]))
         whole = _plain_ids(self._separating, probe.row(0))
         self._by_word = self._encode_pieces(probe, self._word_bounds(probe)).row(0) == whole.tobytes()
 
     def encode(self, texts: ByteRows) -> ByteRows:
-        """The ids of each text, without added special tokens."""
+        """The ids of each text, with no special token added. The string of one inside a text gets its id."""
         return self._encode_pieces(texts, self._word_bounds(texts) if self._by_word else np.unique(texts.offsets))
 
     def _word_bounds(self, texts: ByteRows) -> np.ndarray:
@@ -128,6 +60,7 @@ class WordEncoder:
         solid = (data > 0x20) & (data < 0x7F)
         letter = (data | 0x20) - np.uint8(ord("a")) < 26
         after_word = np.flatnonzero(letter[:-1] & solid[1:] & ~letter[1:]) + 1
+        # No character of two bytes that begins with one of these is white space.
         solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
