@@ -1,6 +1,6 @@
 """A corpus as one entropy-coded stream of token ids, which any number of tasks can read at once.
 
-A store is a folder with two Parquet tables, so Spark commits its files and any file system holds them:
+Each version of a store is two Parquet tables, so Spark commits its files and any file system holds them:
 
 ``frequencies``
     ``token`` and ``frequency``: the one table that all blocks share, counted over the whole corpus.
@@ -22,6 +22,7 @@ from attribution_audit.llm.documents import count_across_parts, in_parts
 from attribution_audit.llm.rans import Checkpoint, RansCoder, scale_counts
 from attribution_audit.llm.tables import lean_writes
 from attribution_audit.llm.tokenizer import ENCODING_SLICE_BYTES, ID_TYPE, SharedTokenizer
+from attribution_audit.sinks.versions import Versions
 from attribution_audit.sinks.workspace import Staging
 
 BLOCK_TOKENS = 1 << 20
@@ -58,8 +59,7 @@ class TokenStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._frequencies_path = f"{path}/frequencies"
-        self._blocks_path = f"{path}/blocks"
+        self._versions = Versions(spark, path)
 
     def write(self, documents: DataFrame, tokenizer_path: str, end_id: int, block_tokens: int = BLOCK_TOKENS) -> None:
         """Store the ids of every whole text, each followed by ``end_id``, in ascending ``doc_id`` order.
@@ -67,28 +67,27 @@ class TokenStore:
         Every row is stored, repeated ones too. Null ids come last, and equal ids in the order of a hash
         of their texts. A null or empty text is ``end_id`` alone, and a document longer than
         ``block_tokens`` gets a block of its own. An empty table makes an empty store. Other columns
-        are ignored. A folder that already holds a store is refused.
+        are ignored. Readers see an earlier store until this one is complete.
         """
         tokenizer = SharedTokenizer(self._spark, tokenizer_path)
         id_type = np.min_scalar_type(max(tokenizer.highest_id, end_id))
+        version = self._versions.next_folder()
+        folder = f"{self._versions.path}/{version}"
         with Staging(self._spark) as staging, lean_writes(self._spark):
             tokenized = staging.save(_tokenize_in_order(documents, tokenizer, end_id, id_type))
             counts = tokenized.select(F.inline("counts")).groupBy("token").sum("count")
             frequencies = scale_counts(_by_token(counts))
             table = pa.table({"token": np.arange(len(frequencies)), "frequency": frequencies})
-            self._spark.createDataFrame(table).coalesce(1).write.parquet(self._frequencies_path)
+            self._spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/frequencies")
 
             placed = count_across_parts(tokenized.where("n_tokens > 0"), "start", ["part"], F.col("n_tokens"))
             blocks = _encode_blocks(placed.drop("counts"), id_type, frequencies, block_tokens)
-            blocks.write.options(**_BLOCK_FILES).parquet(self._blocks_path)
-
-    def blocks(self) -> DataFrame:
-        """The blocks as they are stored."""
-        return self._spark.read.schema(from_arrow_schema(_BLOCK)).parquet(self._blocks_path)
+            blocks.write.options(**_BLOCK_FILES).parquet(f"{folder}/blocks")
+        self._versions.complete(version, [version])
 
     def documents(self) -> DataFrame:
         """Decode everything: ``doc_id``, its ``start`` in the stream, ``n_tokens`` and the ``ids``."""
-        frequencies = self._frequencies()
+        blocks, frequencies = self._open()
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             coder = RansCoder(frequencies)
@@ -104,14 +103,14 @@ class TokenStore:
                     }
                 )
 
-        return self.blocks().mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+        return blocks.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens(self, start: int, stop: int) -> DataFrame:
         """The stream from ``start`` to before ``stop``, as rows of ``start`` and ``ids``.
 
         Only the segments that overlap the range are decoded, each from its own checkpoint.
         """
-        frequencies = self._frequencies()
+        blocks, frequencies = self._open()
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             coder = RansCoder(frequencies)
@@ -123,11 +122,15 @@ class TokenStore:
                         ids = coder.decode(block["words"], Checkpoint(**point))[low - first : high - first]
                         yield pa.record_batch({"start": [low], "ids": [ids.tobytes()]})
 
-        overlapping = self.blocks().where((F.col("start") < stop) & (F.col("stop") > start))
+        overlapping = blocks.where((F.col("start") < stop) & (F.col("stop") > start))
         return overlapping.mapInArrow(decode, "start long, ids binary")
 
-    def _frequencies(self) -> np.ndarray:
-        return _by_token(self._spark.read.parquet(self._frequencies_path))
+    def _open(self) -> tuple[DataFrame, np.ndarray]:
+        """The blocks and the frequencies of the newest complete version."""
+        (version,) = self._versions.require_latest()["live"]
+        folder = f"{self._versions.path}/{version}"
+        frequencies = _by_token(self._spark.read.parquet(f"{folder}/frequencies"))
+        return self._spark.read.parquet(f"{folder}/blocks"), frequencies
 
 
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -98,12 +98,14 @@ def test_the_store_gives_back_every_document_in_id_order_and_any_range(spark, ou
     assert len(pieces) > 2 and as_ids(b"".join(row.ids for row in pieces)) == stream[start : start + 5_000]
 
 
-def test_an_empty_table_makes_an_empty_store_that_is_not_overwritten(spark, output):
-    store = TokenStore(spark, output)
+def test_an_empty_store_stays_until_a_later_write_is_complete(spark, output):
+    store, later = TokenStore(spark, output), documents(spark, [(1, "late")])
     store.write(documents(spark, []), tokenizer_file(WORD_BPE), end_id=2)
+    with pytest.raises(Exception, match="stopped"):
+        store.write(later.where("assert_true(doc_id = 0, 'stopped') IS NULL"), tokenizer_file(WORD_BPE), end_id=2)
     assert store.documents().count() == 0
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        store.write(documents(spark, [(1, "late")]), tokenizer_file(WORD_BPE), end_id=2)
+    store.write(later, tokenizer_file(WORD_BPE), end_id=2)
+    assert store.documents().count() == 1
 
 
 def test_pieces_follow_the_binary_digits_of_each_length_and_are_numbered_by_bucket(spark):
