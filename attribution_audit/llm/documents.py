@@ -34,15 +34,9 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     )
 
 
-def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``row_key`` is not in ``unwanted``."""
-    keys = unwanted.select("row_key")
-    return documents.join(keys, row_key(documents) == keys["row_key"], "left_anti")
-
-
-def uniform_draw(seed: str) -> Column:
-    """A number strictly between 0 and 1 that depends only on ``row_key``, so a retried task draws it again."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key"), 12) + 0.5) / float(1 << 52)
+def uniform_draw(seed: str, key: Column) -> Column:
+    """A number strictly between 0 and 1 that depends only on seed and key, so a retried task draws it again."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 12) + 0.5) / float(1 << 52)
 
 
 def in_parts(documents: DataFrame, by_id: bool) -> DataFrame:

@@ -103,17 +103,36 @@ def rake(
     return np.minimum(weights, 1), miss
 
 
-def _describe(tokenizer: SharedTokenizer, keywords: Mapping[str, Sequence[str]], texts: ByteRows) -> pa.Array:
+def _topics(keywords: Mapping[str, Sequence[str]], texts: ByteRows) -> pa.Array:
     column = texts.to_arrow()
     patterns = (rf"\b(?:{'|'.join(map(re.escape, words))})\b" for words in keywords.values())
     hits = [pc.count_substring_regex(column, pattern, ignore_case=True).to_numpy() for pattern in patterns]
-    topics = pa.array([GENERAL_TOPIC, *keywords]).take(np.argmax([np.zeros(len(texts)), *hits], axis=0))
-    n_tokens = tokenizer.encode(texts).lengths // ID_TYPE.itemsize + 1
-    return pa.StructArray.from_arrays([topics, n_tokens], ["topic", "n_tokens"])
+    return pa.array([GENERAL_TOPIC, *keywords]).take(np.argmax([np.zeros(len(texts)), *hits], axis=0))
+
+
+def _token_counts(tokenizer: SharedTokenizer, texts: ByteRows) -> pa.Array:
+    return pa.array(tokenizer.encode(texts).lengths // ID_TYPE.itemsize + 1)
+
+
+def _in_cells(documents: DataFrame, mixture: Mixture, *columns: Column | str) -> DataFrame:
+    """``columns`` of each row, with its cell and its ``draw``."""
+    topic = map_texts(F.col("text"), partial(_topics, dict(mixture.topic_keywords)), "string")
+    return documents.select(
+        *columns,
+        *(F.col(name).cast("string").alias(name) for name in ("source", "lang")),
+        topic.alias("topic"),
+        uniform_draw(mixture.seed, row_key(documents)).alias("draw"),
+    )
+
+
+def _profile(documents: DataFrame, tokenizer_path: str, mixture: Mixture) -> DataFrame:
+    count = partial(_token_counts, SharedTokenizer(documents.sparkSession, tokenizer_path))
+    n_tokens = map_texts(F.col("text"), count, "long", ENCODING_SLICE_BYTES).alias("n_tokens")
+    return stored(_in_cells(documents, mixture, "doc_id", n_tokens), "profiles")
 
 
 def _calibrate(profiles: DataFrame, mixture: Mixture) -> DataFrame:
-    """The ``probability`` of every cell."""
+    """The ``probability`` of every cell, ready to be broadcast, since their number has been checked."""
     sums = profiles.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
     cells = sums.orderBy(*DIMENSIONS).limit(mixture.max_cells + 1).toArrow()
     if cells.num_rows > mixture.max_cells:
@@ -137,13 +156,7 @@ def _calibrate(profiles: DataFrame, mixture: Mixture) -> DataFrame:
     if miss > mixture.tolerance:
         logger.warning("the targets cannot all be met; the worst is missed by %.2g of the corpus's tokens", miss)
     table = cells.select(DIMENSIONS).append_column("probability", pa.array(probabilities))
-    return profiles.sparkSession.createDataFrame(table)
-
-
-def _placed_key(documents: DataFrame) -> Column:
-    """Source and language decide a row's cell, so rows that differ in them are told apart."""
-    cell = (documents[name].cast("string").alias(name) for name in ("source", "lang"))
-    return F.struct(row_key(documents).alias("row"), *cell)
+    return F.broadcast(profiles.sparkSession.createDataFrame(table))
 
 
 def mix_to_targets(documents: DataFrame, tokenizer_path: str, mixture: Mixture = Mixture()) -> DataFrame:
@@ -153,20 +166,17 @@ def mix_to_targets(documents: DataFrame, tokenizer_path: str, mixture: Mixture =
     Targets that contradict each other give the last fit, with a logged warning.
 
     Whole texts are counted, with one token for the end, so a null or empty text has one token and the
-    general topic. A null source or language is a value of its own. The draw is a hash of id, text,
-    source and language: it is the same in every run, repeated rows share it, and a null id is no
-    obstacle. An empty table gives no rows. Other columns are ignored.
+    general topic. A null source or language is a value of its own. The draw is a hash of id and text:
+    it is the same in every run, repeated rows share it, and a null id is no obstacle. An empty
+    table gives no rows. Other columns are ignored.
     """
-    describe = partial(_describe, SharedTokenizer(documents.sparkSession, tokenizer_path), dict(mixture.topic_keywords))
-    about = map_texts(F.col("text"), describe, "struct<topic: string, n_tokens: long>", ENCODING_SLICE_BYTES)
-    described = documents.select("doc_id", _placed_key(documents).alias("row_key"), about.alias("about"))
-    profiles = stored(described.select("doc_id", "row_key.source", "row_key.lang", "about.*", "row_key"), "profiles")
+    profiles = _profile(documents, tokenizer_path, mixture)
     weighted = lookup(profiles, _calibrate(profiles, mixture), DIMENSIONS)
-    keep = uniform_draw(mixture.seed) < F.col("probability")
-    return weighted.select("doc_id", *DIMENSIONS, "n_tokens", "probability", keep.alias("keep"), "row_key")
+    return weighted.select("doc_id", *DIMENSIONS, "n_tokens", "probability", F.expr("draw < probability AS keep"))
 
 
 def sample_mixture(documents: DataFrame, tokenizer_path: str, mixture: Mixture = Mixture()) -> DataFrame:
-    """The rows that ``mix_to_targets`` keeps, with all their columns."""
-    kept = mix_to_targets(documents, tokenizer_path, mixture).where("keep").select("row_key")
-    return documents.join(kept, _placed_key(documents) == kept["row_key"], "left_semi")
+    """The rows that ``mix_to_targets`` keeps, with all their columns. No text is shuffled."""
+    cells = _calibrate(_profile(documents, tokenizer_path, mixture), mixture)
+    placed = _in_cells(documents, mixture, F.struct("*").alias("row"))
+    return lookup(placed, cells, DIMENSIONS).where("draw < probability").select("row.*")

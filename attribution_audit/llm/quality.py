@@ -9,14 +9,15 @@ without replacement in proportion to those weights.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attribution_audit.llm.arrays import ByteRows, changes, scramble
-from attribution_audit.llm.documents import SLICE_BYTES, keyed_texts, map_texts, uniform_draw, without_rows
+from attribution_audit.llm.documents import SLICE_BYTES, keyed_texts, map_texts, row_key, uniform_draw
 from attribution_audit.llm.tables import hash_sample, stored
 from attribution_audit.llm.words import hash_tokens, split_tokens
 
@@ -86,6 +87,11 @@ def _log_ratios(texts: DataFrame, labels: DataFrame, buckets: int) -> np.ndarray
     return ratios
 
 
+def _log_weights(ratios: np.ndarray, texts: ByteRows) -> pa.Array:
+    rows, grams = hashed_ngrams(texts, len(ratios))
+    return pa.array(np.bincount(rows, ratios[grams], len(texts)), pa.float64())
+
+
 def _calibrated_size(scored: DataFrame, labels: DataFrame, loss_ratio: float) -> int:
     """How many documents lie above the cut that costs least on the held-out labels; all, if there are none."""
     held_out = scored.join(F.broadcast(labels.where("NOT in_target")), "doc_id")
@@ -115,6 +121,26 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
         rows, count, k = rows.where(parts[holder]), sizes[holder], k - sum(sizes[:holder])
 
 
+class _Draw:
+    """The fitted weights, the ``scored`` rows, and the ``threshold`` that the top priorities reach."""
+
+    def __init__(self, documents: DataFrame, labels: DataFrame, settings: Resampling) -> None:
+        texts, sample = keyed_texts(documents), _sample_labels(labels, settings)
+        self._seed, self._ratios = settings.seed, _log_ratios(texts, sample, settings.buckets)
+        weighed = texts.select("doc_id", self.log_weight().alias("log_weight"), "row_key")
+        priority = F.col("log_weight") + self.noise(F.col("row_key"))
+        self.scored = stored(weighed.withColumn("priority", priority).drop("row_key"), "importance")
+        size = _calibrated_size(self.scored, sample, settings.loss_ratio) if settings.size is None else settings.size
+        self.threshold = kth_largest(self.scored, "priority", size)
+
+    def log_weight(self) -> Column:
+        return map_texts(F.col("text"), partial(_log_weights, self._ratios), "double")
+
+    def noise(self, key: Column) -> Column:
+        """A standard Gumbel variable."""
+        return -F.log(-F.log(uniform_draw(self._seed, key)))
+
+
 def importance_resample(documents: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
     """Each row's ``log_weight``, its ``priority`` with the Gumbel noise added, and whether to ``keep`` it.
 
@@ -126,21 +152,14 @@ def importance_resample(documents: DataFrame, labels: DataFrame, settings: Resam
     hash of id and text, so rows equal in both tie; a tie at the cut is kept whole. A row without an id
     is scored like any other. An empty table gives no rows. Other columns are ignored.
     """
-    texts, sample = keyed_texts(documents), _sample_labels(labels, settings)
-    ratios = _log_ratios(texts, sample, settings.buckets)
-
-    def weigh(part: ByteRows) -> pa.Array:
-        rows, grams = hashed_ngrams(part, len(ratios))
-        return pa.array(np.bincount(rows, ratios[grams], len(part)), pa.float64())
-
-    weighed = texts.select("row_key", "doc_id", map_texts(F.col("text"), weigh, "double").alias("log_weight"))
-    gumbel = -F.log(-F.log(uniform_draw(settings.seed)))
-    scored = stored(weighed.withColumn("priority", F.col("log_weight") + gumbel), "importance")
-    size = _calibrated_size(scored, sample, settings.loss_ratio) if settings.size is None else settings.size
-    keep = F.col("priority") >= kth_largest(scored, "priority", size)
-    return scored.select("doc_id", "log_weight", "priority", keep.alias("keep"), "row_key")
+    draw = _Draw(documents, labels, settings)
+    return draw.scored.withColumn("keep", F.col("priority") >= draw.threshold)
 
 
 def keep_quality(documents: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
-    """The rows that ``importance_resample`` keeps, with all their columns."""
-    return without_rows(documents, importance_resample(documents, labels, settings).where("NOT keep"))
+    """The rows that ``importance_resample`` keeps, with all their columns.
+
+    They are scored again where they lie, which costs less than shuffling their texts to the verdicts.
+    """
+    draw = _Draw(documents, labels, settings)
+    return documents.where(draw.log_weight() + draw.noise(row_key(documents)) >= draw.threshold)

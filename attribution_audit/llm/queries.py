@@ -114,7 +114,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's importance weight against the well-labelled ones, and whether it is drawn."""
     documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return importance_resample(documents, labels).drop("row_key")
+    return importance_resample(documents, labels)
 
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a mix that evens out sources, languages and topics, and its draw."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return mix_to_targets(documents, tokenizer_file(TRAINING_TOKENIZER)).drop("row_key")
+    return mix_to_targets(documents, tokenizer_file(TRAINING_TOKENIZER))
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
