@@ -16,16 +16,17 @@ from attribution_audit.plans.verdicts import (
 )
 from attribution_audit.schemas import DEVICE_EVENT, SLICE
 from attribution_audit.settings import ALL_COUNTRIES, DEFAULT_SETTINGS, ReportSettings
-from attribution_audit.sources.tables import read_downloads, read_events, read_fraud
+from attribution_audit.sources.tables import Renames, read_downloads, read_events, read_fraud
 
 
 def compare_fraud_sources(
-    events: DataFrame, fraud: DataFrame, downloads: DataFrame, settings: ReportSettings
+    events: DataFrame, fraud: DataFrame, downloads: DataFrame, settings: ReportSettings, renames: Renames = None
 ) -> DataFrame:
     """Each partner's devices that are fraud by the landed feed, by the raw downloads, and by both."""
     columns = ("region", *DEVICE_EVENT, "fraud_reason")
     landed = scope_verdicts(fraud, settings).labelled().select(*columns, ARRIVAL)
-    downloaded = scope_downloaded_verdicts(downloads, settings).labelled().select(*columns, "file_id", "record_no")
+    downloaded = scope_downloaded_verdicts(downloads, settings, renames).labelled()
+    downloaded = downloaded.select(*columns, "file_id", "record_no")
     verdicts = by_export_region(landed.unionByName(downloaded, allowMissingColumns=True), settings)
     views = {"landed": has_values(ARRIVAL), "downloaded": has_values("file_id")}
     devices = fraud_by_view(scope_conversions(events, settings), verdicts, views, F.struct(ARRIVAL, download_order()))
@@ -39,14 +40,14 @@ def compare_fraud_sources(
     )
 
 
-def compare_export_regions(downloads: DataFrame, settings: ReportSettings) -> DataFrame:
+def compare_export_regions(downloads: DataFrame, settings: ReportSettings, renames: Renames = None) -> DataFrame:
     """How the period's home-country downloads agree with the home-country part of those for all countries.
 
     Each device and event has one ``finding``. It is ``foreign`` if the home download returned it
     only for other countries, which means that the tracker ignored the country filter. Otherwise it
     is ``missing_from_home``, ``missing_from_all``, has a ``different_reason`` or ``agrees``.
     """
-    records = scope_downloaded_verdicts(downloads, settings).labelled()
+    records = scope_downloaded_verdicts(downloads, settings, renames).labelled()
     is_home, for_all = in_country(settings.country), F.col("region") == ALL_COUNTRIES
 
     def first_home_verdict(among: Column) -> Column:
@@ -69,15 +70,15 @@ def compare_export_regions(downloads: DataFrame, settings: ReportSettings) -> Da
 
 
 def fraud_source_comparison(
-    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, renames: Renames = None
 ) -> DataFrame:
     """Explain why a report from the raw downloads differs from one from the landed fraud feed."""
     feeds = read_events(spark, data_dir), read_fraud(spark, data_dir), read_downloads(spark, data_dir)
-    return compare_fraud_sources(*feeds, settings)
+    return compare_fraud_sources(*feeds, settings, renames)
 
 
 def export_region_consistency(
-    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS, renames: Renames = None
 ) -> DataFrame:
     """Check that the home-country fraud download is the home-country part of the one for all countries."""
-    return compare_export_regions(read_downloads(spark, data_dir), settings)
+    return compare_export_regions(read_downloads(spark, data_dir), settings, renames)

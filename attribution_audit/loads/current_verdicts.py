@@ -11,7 +11,7 @@ from attribution_audit.schemas import DEVICE_EVENT
 from attribution_audit.sinks.tables import KeyedTable
 from attribution_audit.sinks.workspace import Staging, new_folder
 from attribution_audit.sources.downloads import download_records
-from attribution_audit.sources.tables import read_downloads, read_fraud
+from attribution_audit.sources.tables import Renames, read_downloads, read_fraud
 
 
 class CurrentVerdicts:
@@ -32,9 +32,9 @@ class CurrentVerdicts:
         origin = {"file_id": F.lit(None).cast("bigint"), "initial": F.struct(*OUTCOME_COLUMNS)}
         self.table.replace(firsts.withColumns(origin))
 
-    def merge(self, downloads: DataFrame) -> None:
+    def merge(self, downloads: DataFrame, renames: Renames = None) -> None:
         """Apply each key's first record in its latest file. Only the keys that change are written."""
-        records = download_records(downloads).where(is_conversion())
+        records = download_records(downloads, renames=renames).where(is_conversion())
         latest = F.struct("file_id", -F.col("record_no"))
         changes = (
             records.groupBy(*DEVICE_EVENT)
@@ -60,9 +60,11 @@ class CurrentVerdicts:
         return self.table.read().select(*columns, outcome.alias("outcome"))
 
 
-def fraud_verdict_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fraud_verdict_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, renames: Renames = None
+) -> DataFrame:
     """Merge the fraud downloads into the stored verdicts, and show what each key's verdict became."""
     verdicts = CurrentVerdicts(spark, output or new_folder(spark, "verdicts"))
     verdicts.start(read_fraud(spark, data_dir))
-    verdicts.merge(read_downloads(spark, data_dir))
+    verdicts.merge(read_downloads(spark, data_dir), renames)
     return verdicts.read()
