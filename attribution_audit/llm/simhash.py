@@ -116,7 +116,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int, st
             .where("size > 1 AND varying & wild = wild")
             .select(*bucket, (F.col("size") > bucket_limit).alias("crowded"))
         )
-        shared = staging.save(lookup(index, sizes, bucket))
+        # Both sides grow with the corpus, so this is a shuffled join at every size.
+        shared = staging.save(lookup(index, sizes.hint("merge"), bucket))
 
         small = shared.where("NOT crowded")
         pairs = small.withColumnRenamed("fingerprint", "a").join(
