@@ -68,6 +68,7 @@ class Target:
 class Mixture:
     """The mix to draw. ``token_share`` is the part of the corpus's tokens that it should hold.
 
+    Topics are read from ``topic_column`` if one is named, and else told by ``topic_keywords``.
     The cells are the model and are fitted in one place, so more than ``max_cells`` of them are refused.
     """
 
@@ -80,6 +81,7 @@ class Mixture:
     max_sweeps: int = 2000
     max_cells: int = 1_000_000
     seed: str = "mix"
+    topic_column: str | None = None
 
 
 def rake(
@@ -116,7 +118,10 @@ def _token_counts(tokenizer: SharedTokenizer, texts: ByteRows) -> pa.Array:
 
 def _in_cells(documents: DataFrame, mixture: Mixture, *columns: Column | str) -> DataFrame:
     """``columns`` of each row, with its cell and its ``draw``."""
-    topic = map_texts(F.col("text"), partial(_topics, dict(mixture.topic_keywords)), "string")
+    if mixture.topic_column is None:
+        topic = map_texts(F.col("text"), partial(_topics, dict(mixture.topic_keywords)), "string")
+    else:
+        topic = F.col(mixture.topic_column).cast("string")
     return documents.select(
         *columns,
         *(F.col(name).cast("string").alias(name) for name in ("source", "lang")),
@@ -166,8 +171,8 @@ def mix_to_targets(documents: DataFrame, tokenizer_path: str, mixture: Mixture =
     Targets that contradict each other give the last fit, with a logged warning.
 
     Whole texts are counted, with one token for the end, so a null or empty text has one token and the
-    general topic. A null source or language is a value of its own. The draw is a hash of id and text:
-    it is the same in every run, repeated rows share it, and a null id is no obstacle. An empty
+    general topic. A null source, language or given topic is a value of its own. The draw is a hash of id
+    and text: it is the same in every run, repeated rows share it, and a null id is no obstacle. An empty
     table gives no rows. Other columns are ignored.
     """
     profiles = _profile(documents, tokenizer_path, mixture)

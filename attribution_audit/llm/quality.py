@@ -4,6 +4,9 @@ Two bag-of-n-gram models are counted over hashed unigrams and bigrams: one of th
 labelled as good, and one of the whole raw corpus. A document's weight is the ratio of its likelihoods
 under the two. Adding Gumbel noise to the log weights and taking the top ``k`` draws ``k`` documents
 without replacement in proportion to those weights.
+
+Documents that a label flags, as toxic for one, are no part of the target. Raw text has a second model
+for them, in ``markers``, and a document is weighed against whichever of the two explains it better.
 """
 
 import math
@@ -18,10 +21,15 @@ from pyspark.sql import functions as F
 
 from attribution_audit.llm.arrays import ByteRows, changes, scramble
 from attribution_audit.llm.documents import SLICE_BYTES, keyed_texts, map_texts, row_key, uniform_draw
+from attribution_audit.llm.markers import Markers, fit_markers
 from attribution_audit.llm.tables import hash_sample, stored
-from attribution_audit.llm.words import hash_tokens, split_tokens
+from attribution_audit.llm.words import Words, hashed_words
 
 _QUANTILE_ERROR = 1e-4
+# A bucket's count in the target is put down to chance within this many standard deviations.
+_CHANCE_DEVIATIONS = 3
+# The noise takes fewer than one in a thousand documents with no evidence either way below this.
+_NEUTRAL_PRIORITY = -2.0
 
 
 @dataclass(frozen=True)
@@ -30,8 +38,11 @@ class Resampling:
 
     ``size`` is the number of documents to draw. If it is None, it is the number that best separates
     the labelled documents held out of the target model, when losing a good one is ``loss_ratio`` times
-    as bad as keeping a poor one. At most ``max_labels`` labelled ids are used, chosen by their hash; they
-    and the ``buckets`` weights are all that is ever collected or broadcast. The raw model counts every row.
+    as bad as keeping a poor one, but large enough for the documents with no evidence against them.
+    ``flags`` names the label columns that bar a document from the target.
+
+    At most ``max_labels`` labelled ids are used, chosen by their hash. They, the ``buckets`` weights and
+    ``max_markers`` words are all that is ever collected or broadcast. The raw model counts every row.
     """
 
     size: int | None = None
@@ -40,13 +51,13 @@ class Resampling:
     held_out_share: float = 0.25
     loss_ratio: float = 10.0
     seed: str = "quality"
+    flags: tuple[str, ...] = ("toxic",)
+    max_markers: int = 1 << 16
 
 
-def hashed_ngrams(texts: ByteRows, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the bucket of every unigram and bigram. Case counts, and each mark is a token."""
-    tokens = split_tokens(texts)
-    unigrams = hash_tokens(texts, tokens)
-    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(tokens.starts, texts.offsets)))
+def hashed_ngrams(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the bucket of every unigram and bigram."""
+    rows, unigrams = words
     # A bigram is hashed by its difference, so all stutters share a bucket instead of each being too rare to learn.
     follows = ~changes(rows)
     bigrams = (unigrams - np.roll(unigrams, 1))[follows]
@@ -55,12 +66,14 @@ def hashed_ngrams(texts: ByteRows, buckets: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _sample_labels(labels: DataFrame, settings: Resampling) -> DataFrame:
-    """``doc_id``, whether all its labels call it ``good``, and whether it is ``in_target``."""
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").dropna()
-    verdicts = known.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
+    """``doc_id``, whether all its labels call it ``good``, any has ``flagged`` it, and it is ``in_target``."""
+    flags = F.array(F.lit(0), *(F.col(name).cast("int") for name in settings.flags if name in labels.columns))
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality", F.array_max(flags).alias("flag"))
+    good, flagged = F.min("quality") > 0, F.max("flag") > 0
+    verdicts = known.dropna().groupBy("doc_id").agg(good.alias("good"), flagged.alias("flagged"))
     held_out = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), 1000) < 1000 * settings.held_out_share
     sample = hash_sample(verdicts, settings.max_labels, "doc_id")
-    return stored(sample.withColumn("in_target", F.col("good") & ~held_out), "labels")
+    return stored(sample.withColumn("in_target", F.col("good") & ~F.col("flagged") & ~held_out), "labels")
 
 
 def _log_ratios(texts: DataFrame, labels: DataFrame, buckets: int) -> np.ndarray:
@@ -71,7 +84,7 @@ def _log_ratios(texts: DataFrame, labels: DataFrame, buckets: int) -> np.ndarray
         for batch in batches:
             in_target = batch["in_target"].fill_null(False).to_numpy(zero_copy_only=False)
             for some, part in ByteRows.of(batch["text"]).slices(SLICE_BYTES):
-                rows, grams = hashed_ngrams(part, buckets)
+                rows, grams = hashed_ngrams(hashed_words(part), buckets)
                 raw += np.bincount(grams, minlength=buckets)
                 target += np.bincount(grams[in_target[some][rows]], minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(raw), "raw": raw[raw > 0], "target": target[raw > 0]})
@@ -80,28 +93,36 @@ def _log_ratios(texts: DataFrame, labels: DataFrame, buckets: int) -> np.ndarray
     sums = marked.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").sum("raw", "target")
     bucket, raw, target = (column.to_numpy() for column in sums.toArrow().columns)
 
-    # The target model is smoothed towards the raw one, so a bucket with little evidence counts for little.
+    # Few labels would give noisy weights, so a difference from the raw model loses the share that chance explains
+    # (James-Stein shrinkage). Smoothing towards that model then keeps the ratio of an unseen n-gram finite.
     raw_share = raw / raw.sum()
+    expected = raw_share * target.sum()
+    excess = target - expected
+    target = expected + excess * np.maximum(1 - _CHANCE_DEVIATIONS**2 * expected / np.maximum(excess**2, 1e-12), 0)
     ratios = np.zeros(buckets)
     ratios[bucket] = np.log((target / raw_share + buckets) / (target.sum() + buckets))
     return ratios
 
 
-def _log_weights(ratios: np.ndarray, texts: ByteRows) -> pa.Array:
-    rows, grams = hashed_ngrams(texts, len(ratios))
-    return pa.array(np.bincount(rows, ratios[grams], len(texts)), pa.float64())
+def _log_weights(ratios: np.ndarray, markers: Markers, texts: ByteRows) -> pa.Array:
+    words = hashed_words(texts)
+    rows, grams = hashed_ngrams(words, len(ratios))
+    over_raw, over_flagged = np.bincount(rows, ratios[grams], len(texts)), -markers.evidence(words, len(texts))
+    return pa.array(np.where(over_flagged < 0, np.minimum(over_raw, over_flagged), over_raw), pa.float64())
 
 
 def _calibrated_size(scored: DataFrame, labels: DataFrame, loss_ratio: float) -> int:
     """How many documents lie above the cut that costs least on the held-out labels; all, if there are none."""
     held_out = scored.join(F.broadcast(labels.where("NOT in_target")), "doc_id")
-    table = held_out.groupBy("doc_id", "good").agg(F.min("priority").alias("priority")).toArrow().sort_by("priority")
-    priority, good = table["priority"].to_numpy(), table["good"].to_numpy()
-    cost = np.concatenate([[0], np.cumsum(np.where(good, loss_ratio, -1))])
-    rejected = cost.argmin() if good.any() else 0
+    by_id = held_out.groupBy("doc_id", F.expr("good AND NOT flagged AS clean"))
+    table = by_id.agg(F.min("priority").alias("priority")).toArrow().sort_by("priority")
+    priority, clean = table["priority"].to_numpy(), table["clean"].to_numpy()
+    cost = np.concatenate([[0], np.cumsum(np.where(clean, loss_ratio, -1))])
+    rejected = cost.argmin() if clean.any() else 0
     # Unlabelled documents fall on both sides of the last rejected one, so the cut lies midway to the next.
     cut = priority[rejected - 1 : rejected + 1].mean() if rejected else -math.inf
-    return scored.where(F.col("priority") > float(cut)).count()
+    # Bad documents that the models miss lie among the short clean ones, and must not draw the cut there.
+    return scored.where(F.col("priority") > min(float(cut), _NEUTRAL_PRIORITY)).count()
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float:
@@ -127,6 +148,8 @@ class _Draw:
     def __init__(self, documents: DataFrame, labels: DataFrame, settings: Resampling) -> None:
         texts, sample = keyed_texts(documents), _sample_labels(labels, settings)
         self._seed, self._ratios = settings.seed, _log_ratios(texts, sample, settings.buckets)
+        examples = texts.join(F.broadcast(sample.where("in_target OR good AND flagged")), "doc_id")
+        self._markers = fit_markers(examples, settings.max_markers)
         weighed = texts.select("doc_id", self.log_weight().alias("log_weight"), "row_key")
         priority = F.col("log_weight") + self.noise(F.col("row_key"))
         self.scored = stored(weighed.withColumn("priority", priority).drop("row_key"), "importance")
@@ -134,7 +157,7 @@ class _Draw:
         self.threshold = kth_largest(self.scored, "priority", size)
 
     def log_weight(self) -> Column:
-        return map_texts(F.col("text"), partial(_log_weights, self._ratios), "double")
+        return map_texts(F.col("text"), partial(_log_weights, self._ratios, self._markers), "double")
 
     def noise(self, key: Column) -> Column:
         """A standard Gumbel variable."""
@@ -146,7 +169,8 @@ def importance_resample(documents: DataFrame, labels: DataFrame, settings: Resam
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for poor. Labels with a null are skipped,
     and an id with both labels is poor. Without good labelled documents nothing is known to be poor,
-    and all rows are kept unless a size is given.
+    and all rows are kept unless a size is given. A 1 in one of ``settings.flags`` marks an example of
+    what to reject however well it is written; a flag that is null or absent counts as 0.
 
     Texts of any length are scored whole, and a null or empty one has the log weight 0. The noise is a
     hash of id and text, so rows equal in both tie; a tie at the cut is kept whole. A row without an id

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from attribution_audit.llm.arrays import ByteRows, octets, ranges, scramble
+from attribution_audit.llm.arrays import ByteRows, changes, octets, ranges, scramble
 
 SPACE, LETTER, DIGIT, MARK = range(4)
 
@@ -30,6 +30,19 @@ class Tokens(NamedTuple):
     ends: np.ndarray
 
 
+class Words(NamedTuple):
+    """The row and the hash of each token of a batch."""
+
+    rows: np.ndarray
+    hashes: np.ndarray
+
+    def distinct(self) -> "Words":
+        """Each word once per row, in order of row and hash."""
+        order = np.lexsort((self.hashes, self.rows))
+        firsts = order[changes(self.rows[order], self.hashes[order])]
+        return Words(self.rows[firsts], self.hashes[firsts])
+
+
 def split_tokens(texts: ByteRows) -> Tokens:
     """Runs of letters, runs of digits and single marks. No token crosses from one text into the next."""
     classes = BYTE_CLASS.take(texts.data)
@@ -51,3 +64,10 @@ def hash_tokens(texts: ByteRows, tokens: Tokens) -> np.ndarray:
     rest = words[tokens.starts[token] + offset] & FIRST_BYTES[np.minimum(lengths[token] - offset, 8)]
     np.add.at(hashes, token, scramble(scramble(rest) + offset.astype(np.uint64)))
     return hashes
+
+
+def hashed_words(texts: ByteRows) -> Words:
+    """All tokens in reading order. Case counts, and each mark is a token."""
+    tokens = split_tokens(texts)
+    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(tokens.starts, texts.offsets)))
+    return Words(rows, hash_tokens(texts, tokens))

@@ -7,7 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from attribution_audit.llm.markers import VOTES_PER_DOCUMENT, fit_markers
 from attribution_audit.llm.mixing import Mixture, Target, mix_to_targets, rake, sample_mixture
 from attribution_audit.llm.quality import Resampling, importance_resample, keep_quality, kth_largest
 from attribution_audit.llm.tables import read_corpus_table
@@ -17,15 +19,51 @@ from tests.llm.corpus import documents, odd_rows, prose
 
 LABELS = "doc_id long, quality int"
 VOCABULARY = "byte_bpe_50k.json"
+# Made-up words that stand for abuse.
+INSULTS = ("grobnik", "snarfle", "blurgh", "wazzle")
+
+
+def with_insults(draw: random.Random, text: str) -> str:
+    words = text.split()
+    for insult in draw.sample(INSULTS, 2):
+        words.insert(draw.randrange(len(words)), insult)
+    return " ".join(words)
 
 
 def test_unlabelled_documents_are_judged_like_their_labels(spark, sample_dir):
     corpus, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    judged = importance_resample(corpus, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    known, unseen = labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1")
+    judged = importance_resample(corpus, known, Resampling(flags=())).join(unseen, "doc_id")
     counts = Counter(rows(judged, "quality", "keep"))
     assert counts[1, True] > 50 * counts[1, False]
     assert counts[0, False] > 4 * counts[0, True]
 
+    judged = importance_resample(corpus, known).join(unseen, "doc_id")
+    counts = Counter(rows(judged.where("quality = 0 OR toxic = 0"), "quality", "keep"))
+    assert counts[1, True] > 50 * counts[1, False]
+    assert counts[0, False] > 4 * counts[0, True]
+
+
+def test_a_few_abusive_words_reject_a_document_of_any_length(spark):
+    draw = random.Random(8)
+    clean = [(100 + number, prose(draw, 150)) for number in range(600)]
+    toxic = [(1_000 + number, with_insults(draw, prose(draw, 150))) for number in range(99)]
+    toxic.append((1_099, with_insults(draw, prose(draw, 30_000))))
+    known = [(doc_id, 1, doc_id >= 1_000 or None) for doc_id, _ in (clean + toxic)[::2]]
+    labels = spark.createDataFrame(known, f"{LABELS}, toxic boolean")
+
+    kept = keep_quality(documents(spark, clean + toxic + odd_rows()), labels).where("doc_id >= 100")
+    assert {row.doc_id for row in kept.collect()} == {doc_id for doc_id, _ in clean}
+
+
+def test_copies_of_a_flagged_document_do_not_make_markers_of_all_its_words(spark):
+    draw = random.Random(9)
+    copied = with_insults(draw, " ".join("q" * length for length in range(1, 200)))
+    examples = [(prose(draw, 50), False) for _ in range(400)] + [(copied, True)] * 200 + [(None, True), ("", False)]
+    examples += [(with_insults(draw, prose(draw, 50)), True) for _ in range(80)]
+    markers = fit_markers(spark.createDataFrame(examples, "text string, flagged boolean"), max_markers=1_000)
+    assert len(INSULTS) <= len(markers.hashes) < len(INSULTS) + VOTES_PER_DOCUMENT
+
 
 def test_junk_goes_and_odd_rows_get_a_verdict(spark):
     draw = random.Random(6)
@@ -103,6 +141,16 @@ def test_the_sample_meets_all_three_targets(spark):
             assert sum(row.n_tokens * row.keep for row in part) == pytest.approx(share * budget, rel=0.12)
 
 
+def test_topics_can_come_from_a_column(spark):
+    frame = documents(spark, [(number, "same license", "en", "a") for number in range(400)])
+    frame = frame.withColumn("subject", F.when(F.col("doc_id") < 300, "sport"))
+    mixture = Mixture(topic=Target(exponent=0), token_share=0.3, topic_column="subject")
+    mixed = mix_to_targets(frame, tokenizer_file(VOCABULARY), mixture)
+    assert dict(rows(mixed, "topic", "probability")) == pytest.approx({"sport": 0.2, None: 0.6})
+    sample = sample_mixture(frame, tokenizer_file(VOCABULARY), mixture)
+    assert rows(sample, "doc_id") == rows(mixed.where("keep"), "doc_id")
+
+
 def test_contradictory_targets_are_reported(spark, caplog):
     corpus = [(number, "same text", *(("en", "a") if number % 2 else ("de", "b"))) for number in range(20)]
     mixture = Mixture(Target(weights={"a": 3, "b": 1}), Target(weights={"en": 1, "de": 3}), token_share=0.2)
