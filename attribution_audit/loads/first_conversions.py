@@ -1,12 +1,12 @@
 """A stored table of each device's first conversions, kept up to date without rereading old shards."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attribution_audit.functions.events import credited_partner, is_conversion
@@ -24,45 +24,63 @@ DEFAULT_CUTS = ("20240301", "20240401")
 
 FIRST_ROW_COLUMNS = ("ingest_seq", "event_time", "partner")
 
+# A platform and a shard suffix.
+Shard = tuple[str, str]
+
 
 class FirstConversions:
-    """The table under ``path``, together with the shards that it contains."""
+    """The table under ``path``, together with how far it has read each shard."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, DEVICE_EVENT)
 
-    def shards_done(self) -> set[tuple[str, str]]:
-        """Platform and suffix of every merged shard. There are a few per day, however large they grow."""
-        return set(map(tuple, self.table.progress(default=[])))
+    def last_merged(self) -> dict[Shard, int]:
+        """The highest ``ingest_seq`` merged from each shard. There are a few per day, however large they grow."""
+        return {(platform, suffix): last for platform, suffix, last in self.table.progress(default=[])}
+
+    def shards_done(self) -> set[Shard]:
+        return set(self.last_merged())
 
     def merge(self, events: DataFrame) -> None:
-        """Add the shards among ``events`` that have not been merged before. A shard must come whole.
+        """Add what is new in ``events``: unseen shards, and rows that have arrived in a shard since it was merged.
 
-        Shards are recorded together with their rows, so no stop can lose one or count it twice.
+        Shards may come in any order, but each with all the rows that it has received since its last load.
+        Progress is recorded together with the rows, so no stop can lose one or count it twice.
         """
-        done = self.shards_done()
-        unseen = sorted(set(map(tuple, events.select("os", "shard_suffix").distinct().collect())) - done)
-        log.info("%d shards are new", len(unseen))
-        if not unseen and self.table.exists():
+        merged = self.last_merged()
+        offered = events.groupBy("os", "shard_suffix").max("ingest_seq").collect()
+        latest = {(platform, suffix): last for platform, suffix, last in offered}
+        fresh = {shard: last for shard, last in latest.items() if shard not in merged or last > merged[shard]}
+        log.info("%d shards have new rows", len(fresh))
+        if not fresh and self.table.exists():
             return
-        per_platform = (
-            (F.col("os") == platform) & F.col("shard_suffix").isin([suffix for _, suffix in shards])
-            for platform, shards in groupby(unseen, itemgetter(0))
-        )
         rows = _combine(
-            events.where(is_conversion() & reduce(or_, per_platform, F.lit(False))).withColumns(
+            events.where(is_conversion() & _is_unmerged(fresh, merged)).withColumns(
                 {"partner": credited_partner(), "deliveries": F.lit(1), "last_event_time": F.col("event_time")}
             )
         )
-        if done:
+        if merged:
             rows = _combine(rows.unionByName(self.table.read_matching(rows.select(*DEVICE_EVENT))))
-        self.table.upsert(rows, progress=sorted([*done, *unseen]))
+        self.table.upsert(rows, progress=sorted((*shard, last) for shard, last in (merged | fresh).items()))
 
     def read(self) -> DataFrame:
         columns = ("os", "event_name", "device_id", *FIRST_ROW_COLUMNS, "deliveries", "last_event_time")
         return self.table.read().select(*columns)
 
 
+def _is_unmerged(fresh: Collection[Shard], merged: Mapping[Shard, int]) -> Column:
+    """Whether a row is in one of the ``fresh`` shards and past its merged part, as a filter that reaches the scan."""
+    suffix, tests = F.col("shard_suffix"), []
+    for platform, shards in groupby(sorted(fresh), itemgetter(0)):
+        marks = {name: merged.get((platform, name)) for _, name in shards}
+        test = (F.col("os") == platform) & suffix.isin(list(marks))
+        if grown := {name: last for name, last in marks.items() if last is not None}:
+            mark = F.map_from_arrays(F.lit(list(grown)), F.lit(list(grown.values())))[suffix]
+            test &= F.coalesce(F.col("ingest_seq") > mark, F.lit(True))
+        tests.append(test)
+    return reduce(or_, tests, F.lit(False))
+
+
 def _combine(rows: DataFrame) -> DataFrame:
     """Reduce to one row per key. The result does not depend on how the rows were split into loads."""
     return keep_first(
@@ -86,7 +104,7 @@ def split_into_loads(events: DataFrame, cuts: Sequence[str]) -> list[DataFrame]:
 def incremental_first_conversions(
     spark: SparkSession, data_dir: str, cuts: Sequence[str] = DEFAULT_CUTS, output: str | None = None
 ) -> DataFrame:
-    """Bring the table of first conversions up to date, load by load, with the shards that it lacks.
+    """Bring the table of first conversions up to date, load by load, with the rows that it lacks.
 
     The last closed load is then offered again, as it is when a scheduler retries, and is ignored.
     """

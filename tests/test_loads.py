@@ -98,6 +98,17 @@ def test_a_second_run_takes_in_new_shards_whatever_their_date(spark, tmp_path, o
     assert_as_defined(firsts, data_dir, "all_first_conversions")
 
 
+def test_a_second_run_takes_in_rows_that_arrived_in_a_merged_shard(spark, tmp_path, output):
+    events = [event(ingest_seq=5), event("d2", ingest_seq=6), event(ingest_seq=2**40, os="iOS")]
+    incremental_first_conversions(spark, write_tables(tmp_path, events), output=output)
+    events += [event(ingest_seq=7), event("d3", ingest_seq=8), event("d4", ingest_seq=2, shard_suffix="20240320")]
+    events += [event(ingest_seq=2**40 + 1, os="iOS")]
+    data_dir = write_tables(tmp_path, events)
+    firsts = incremental_first_conversions(spark, data_dir, output=output)
+    assert sorted(rows(firsts, "ingest_seq", "deliveries")) == [(2, 1), (5, 2), (6, 1), (8, 1), (2**40, 2)]
+    assert_as_defined(firsts, data_dir, "all_first_conversions")
+
+
 def test_the_gate_judges_each_input_by_its_own_columns(spark, make, tmp_path, output):
     complete = make.events(event("d1"), event("d1"), event(None)).drop("os", "shard_suffix")
     complete.withColumnRenamed("device_id", "Tracker ID").write.parquet(f"{tmp_path}/ios_20240301")
