@@ -1,6 +1,7 @@
 """The monthly run: from event shards and raw fraud downloads to every table of every variant."""
 
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attribution_audit.loads.exports import set_aside
+from attribution_audit.operators.firsts import ARRIVAL
 from attribution_audit.plans import outputs
 from attribution_audit.plans.conversions import scope_conversions
 from attribution_audit.plans.devices import partner_segments, user_events
@@ -32,10 +34,17 @@ from attribution_audit.settings import (
 )
 from attribution_audit.sinks.concurrent import run_together
 from attribution_audit.sinks.parts import read_parts, write_parts
+from attribution_audit.sinks.spreads import files_by_partner, in_place, small_scans
 from attribution_audit.sinks.workspace import Staging, new_folder
 from attribution_audit.sources.downloads import parse_downloads
 from attribution_audit.sources.tables import Renames, read_downloads, read_events
 
+# The segments are derived from the stored devices, so one shuffle by partner serves both tables.
+MONTHLY_LAYOUTS = {
+    outputs.USER_EVENTS: replace(outputs.USER_EVENTS, spread=files_by_partner, order=(ARRIVAL,)),
+    outputs.SEGMENTS: replace(outputs.SEGMENTS, spread=in_place),
+}
+
 
 def period_folder(output: str, period: Period) -> str:
     """Where the tables of one period lie."""
@@ -91,14 +100,17 @@ def publish_month(
         writes = _writes(derived, folder)
         if parcel := {table.name: rows for table, rows in {**stored, **derived}.items() if table in deliver}:
             writes.insert(0, partial(write_parts, parcel, VARIANT, f"{folder}/delivery", max_part_bytes))
-        run_together(spark, writes)
+        with small_scans(devices):
+            run_together(spark, writes)
 
     dates = F.lit(period.start).alias("period_start"), F.lit(period.end).alias("period_end")
     return outputs.SUMMARY.read(spark, folder).select(*dates, "*")
 
 
 def _writes(tables: Mapping[ReportTable, DataFrame], folder: str) -> list[Callable[[], object]]:
-    return [partial(table.per_variant().write, rows, folder) for table, rows in tables.items()]
+    return [
+        partial(MONTHLY_LAYOUTS.get(table, table).per_variant().write, rows, folder) for table, rows in tables.items()
+    ]
 
 
 def delivery_inventory(spark: SparkSession, output: str, period: Period) -> DataFrame:

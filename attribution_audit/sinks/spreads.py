@@ -1,16 +1,42 @@
 """Ways to spread rows over tasks ahead of a write into folders."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attribution_audit.session import session_options
+
+ROWS_PER_SCAN_TASK = 250_000
+
 
 def even_files(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """For large tables: adaptive execution splits a big folder over tasks and merges small ones."""
     return rows.hint("rebalance", *folders)
 
 
+def files_by_partner(rows: DataFrame, _: Sequence[str]) -> DataFrame:
+    """For the device table: even files of few partners each, which can go into partners' folders as they are.
+
+    A device's nearly equal rows of all variants also stay side by side, where they compress to little more than one.
+    """
+    return even_files(rows, ["partner"])
+
+
+def in_place(rows: DataFrame, _: Sequence[str]) -> DataFrame:
+    """For rows of which each task already holds those of few folders."""
+    return rows
+
+
+def small_scans(stored: DataFrame) -> AbstractContextManager[None]:
+    """A block in which tasks read so little of ``stored`` that they can widen and sort it without spilling."""
+    spark, option = stored.sparkSession, "spark.sql.files.minPartitionNum"
+    usual = int(spark.conf.get(option, None) or spark.sparkContext.defaultParallelism)
+    return session_options(spark, {option: str(max(usual, ceil(stored.count() / ROWS_PER_SCAN_TASK)))})
+
+
 def one_file_per_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """For tables of a few rows per partner, which people read from top to bottom."""
     # Given the bare columns, Spark may reuse an earlier shuffle on them that it has merged into one task.

@@ -20,6 +20,7 @@ from attribution_audit.sinks.tables import StoredTable
 from attribution_audit.sinks.workspace import shared_folder
 from tests.builders import download, event, export_text, verdict, write_tables
 from tests.compare import assert_as_defined, assert_rows, defined_rows, plan_of, rows
+from tests.work import stages_of
 
 MARCH = DEFAULT_SETTINGS.period
 FEBRUARY = Period.month_before(MARCH.start)
@@ -68,6 +69,17 @@ def test_a_stopped_monthly_run_is_completed_by_the_next(spark, make, output, mon
     assert Files(spark).glob(f"{shared_folder(spark)}/staging-*") == staged_before
 
 
+def test_one_shuffle_lays_out_both_the_devices_and_their_segments(spark, make, output):
+    events = make.events(*(event(f"d{number}", partner="AB"[number % 2]) for number in range(2_000)))
+    with stages_of(spark) as stages:
+        monthly.publish_month(events, make.downloads(), DEFAULT_SETTINGS, output, deliver=())
+    shuffled = sorted(stage.shuffleWriteRecords() for stage in stages)
+    assert [count for count in shuffled if count >= 1_000] == [2_000, 8_000]
+    for partner in "AB":
+        segments = outputs.read_partner_segments(spark, monthly.period_folder(output, MARCH), partner)
+        assert rows(segments.groupBy("segment").count()) == [("All", 4_000), ("Clean", 4_000)]
+
+
 def test_a_segment_is_read_alone_and_a_rerun_leaves_none_stale(spark, tmp_path, output):
     partners = ["", "007", "7", "a/b=%", "A/B=%", "zé", "ze\N{COMBINING ACUTE ACCENT}", "x" * 500]
     events = [event(f"d{number}", partner=partner, country_code="KZ") for number, partner in enumerate(partners)]
