@@ -12,7 +12,9 @@ from attribution_audit.plans.stages import distinct_partners, join_fraud, partne
 from attribution_audit.schemas import SLICE, VARIANT
 from attribution_audit.settings import DEFAULT_SETTINGS, DELIVERY_PART_BYTES, ReportSettings
 from attribution_audit.sinks.parts import read_parts, write_parts
-from attribution_audit.sinks.workspace import new_folder
+from attribution_audit.sinks.spreads import small_scans
+from attribution_audit.sinks.tables import StoredTable
+from attribution_audit.sinks.workspace import Staging, new_folder
 
 
 def user_events_report(
@@ -74,6 +76,11 @@ def report_delivery_parts(
 ) -> DataFrame:
     """Publish each variant's device table as CSV parts small enough to send, and show where each row went."""
     path = f"{output or new_folder(spark, 'report')}/delivery"
-    write_parts({outputs.USER_EVENTS.name: join_fraud(spark, data_dir, settings)}, VARIANT, path, max_bytes)
+    with Staging(spark) as staging:
+        stored = StoredTable(spark, staging.new_table(), VARIANT)
+        stored.replace(join_fraud(spark, data_dir, settings))
+        devices = stored.read()
+        with small_scans(devices):
+            write_parts({outputs.USER_EVENTS.name: devices}, VARIANT, path, max_bytes)
     delivered = read_parts(spark, path, outputs.USER_EVENTS.name)
     return delivered.select(*SLICE, "device_id", "partner", "campaign", "fraud_reason", "part_no", "part_bytes")

@@ -35,6 +35,11 @@ class Files:
                 found.append(status.getPath().toString())
         return found
 
+    def create_folder(self, path: str) -> None:
+        system, resolved = self._resolve(path)
+        if not system.mkdirs(resolved):
+            raise OSError(f"could not create {path}")
+
     def move(self, source: str, target: str) -> None:
         system, resolved = self._resolve(source)
         if not system.rename(resolved, self._resolve(target)[1]):

@@ -1,22 +1,22 @@
 """Deliver a report as gzipped CSV parts that each stay under a size limit."""
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import accumulate
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.accumulators import Accumulator, AddingAccumulatorParam
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from attribution_audit.functions import csv_text
 from attribution_audit.operators.lookup import lookup
 from attribution_audit.session import small_table
+from attribution_audit.sinks.files import Files
 from attribution_audit.sinks.versions import Versions
-from attribution_audit.sinks.workspace import Staging
-
-# A group is dealt into lanes of about this many parts, and each lane is packed by a task of its own.
-PARTS_PER_LANE = 4
 
 
 def write_parts(tables: Mapping[str, DataFrame], groups: Sequence[str], path: str, max_bytes: int) -> None:
@@ -26,34 +26,33 @@ def write_parts(tables: Mapping[str, DataFrame], groups: Sequence[str], path: st
     before compression, unless a single row is larger. A group's parts are numbered from 1 without
     gaps, and a group that fits has one part. Text is always quoted, so that null differs from ``""``.
 
+    CSV is many times the size of a stored table, so a large group is not shuffled: each task cuts the rows
+    that it reads into parts, the last of which may be short. The tables are read more than once, so
+    store any that is costly to compute or could come out differently.
+
     Groups are folders and are planned in one place, so their number must not grow with the rows.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    spark, keys = next(iter(tables.values())).sparkSession, ["table_name", *groups]
+    spark, folders = next(iter(tables.values())).sparkSession, ["table_name", *groups, "part_id"]
     headers = F.lit([",".join(rows.columns) + "\n" for rows in tables.values()])
     header = F.map_from_arrays(F.lit(list(tables)), headers)[F.col("table_name")]
     versions = Versions(spark, path)
     version = versions.next_folder()
-
-    with Staging(spark) as staging:
-        lines = staging.save(reduce(DataFrame.union, (_render(name, rows, groups) for name, rows in tables.items())))
-        packed = _pack(lines, keys, F.greatest(max_bytes - F.octet_length(header).cast("bigint"), F.lit(1)), staging)
-        part = Window.partitionBy("lane", *keys, "part_no")
-        opens_part = F.col("offset") == F.min("offset").over(part)
-        folders = [*keys, "part_no", "part_bytes"]
-        (
-            packed.withColumns(
-                {
-                    "part_bytes": F.sum("size").over(part) + F.octet_length(header),
-                    "line": F.when(opens_part, F.concat(header, "line")).otherwise(F.col("line")),
-                }
-            )
-            .sortWithinPartitions(*folders, "offset")
-            .select(*folders, "line")
-            .write.partitionBy(*folders)
-            .text(f"{versions.path}/{version}", compression="gzip", lineSep="\n")
-        )
+    folder = f"{versions.path}/{version}"
+
+    sizes = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    place = _cutter(max_bytes, sizes)("group_no", F.octet_length(header), F.octet_length("line") + 1)
+    (
+        _lines(tables, groups, max_bytes)
+        .withColumn("place", place)
+        .select("table_name", *groups, "place.*", "line")
+        .sortWithinPartitions(*folders, "offset")
+        .select(*folders, F.when(F.col("offset") == 0, F.concat(header, "line")).otherwise(F.col("line")).alias("line"))
+        .write.partitionBy(*folders)
+        .text(folder, compression="gzip", lineSep="\n")
+    )
+    _number_parts(versions.files, folder + "/*=*" * len(folders), dict(sizes.value))
     versions.complete(version, [version], schemas={name: rows.schema.jsonValue() for name, rows in tables.items()})
 
 
@@ -91,54 +90,61 @@ def _field(field: StructField) -> Column:
 
 
 def _render(table: str, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Each row's CSV ``line``, its ``size`` with the line break, and a ``draw`` that spreads the rows."""
+    """Each row's CSV ``line``, and a lower bound on its size that is much cheaper to compute."""
     line = csv_text.join_fields(map(_field, rows.schema))
-    lines = rows.select(F.lit(table).alias("table_name"), *groups, line.alias("line"))
-    return lines.withColumns({"size": F.octet_length("line").cast("bigint") + 1, "draw": F.xxhash64("line")})
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    least_bytes = sum(texts, F.lit(len(rows.columns)))
+    return rows.select(F.lit(table).alias("table_name"), *groups, line.alias("line"), least_bytes.alias("least_bytes"))
+
+
+def _lines(tables: Mapping[str, DataFrame], groups: Sequence[str], max_bytes: int) -> DataFrame:
+    """Every CSV ``line`` with its ``group_no``. Only a group that may fit in one part is brought into one task."""
+    keys = ["table_name", *groups]
+    lines = reduce(DataFrame.union, (_render(name, rows, groups) for name, rows in tables.items()))
+    planned = lines.groupBy(*keys).agg((F.sum("least_bytes") <= max_bytes).alias("may_fit"))
+    plans = [{**plan.asDict(), "group_no": number} for number, plan in enumerate(planned.collect())]
+    schema = planned.withColumn("group_no", F.lit(0)).schema
+
+    def lines_that(may_fit: bool) -> DataFrame:
+        chosen = [plan for plan in plans if plan["may_fit"] == may_fit]
+        of_their_tables = lines.where(F.col("table_name").isin([plan["table_name"] for plan in chosen]))
+        return lookup(of_their_tables, F.broadcast(small_table(lines.sparkSession, chosen, schema)), keys)
 
+    return lines_that(may_fit=False).union(lines_that(may_fit=True).repartitionById(max(len(plans), 1), "group_no"))
 
-def _pack(lines: DataFrame, groups: Sequence[str], capacity: Column, staging: Staging) -> DataFrame:
-    """Add ``lane``, ``offset`` and ``part_no``, so that a part's lines take at most ``capacity`` bytes.
 
-    Lines are laid end to end in their lane, and a line goes to the part in which it ends. Parts are
-    a ``stride`` apart, which is short enough to leave room for a line that began in the part before.
-    A line longer than half a part would waste too much of that room, so such lines get lanes of
-    their own, in which each counts as a full stride and therefore has a part to itself.
+def _cutter(max_bytes: int, sizes: Accumulator) -> Callable[..., Column]:
+    """A function from a line's group number, header size and own size to its ``part_id`` and ``offset`` there.
+
+    A task fills one part per group at a time, and at its end adds each part's id and size to ``sizes``.
     """
-    size = F.col("size")
-    is_long = size * 2 > capacity
-    total, room = F.sum(size), F.max(capacity)
-    fits, lanes = total <= room, F.ceil(total / room / PARTS_PER_LANE)
-    longest = F.max(F.when(is_long, 1).otherwise(size))
-    planned = lines.groupBy(*groups).agg(
-        fits.alias("fits"),
-        F.when(fits, room).otherwise(room - longest + 1).alias("stride"),
-        lanes.alias("lanes"),
-        F.when(F.bool_or(is_long) & ~fits, 2 * lanes).otherwise(lanes).alias("all_lanes"),
-    )
-    # Lanes are numbered through all groups, so that each has the task of its own number.
-    plans = planned.collect()
-    *first_lanes, lane_count = accumulate((plan.all_lanes for plan in plans), initial=0)
-    numbered = [{**plan.asDict(), "first_lane": first} for plan, first in zip(plans, first_lanes, strict=True)]
-    schema = planned.withColumn("first_lane", F.col("lanes")).schema
-    alone = is_long & ~F.col("fits")
-    dealt = lookup(lines, small_table(lines.sparkSession, numbered, schema), groups).withColumns(
-        {
-            "lane": (F.col("first_lane") + F.pmod("draw", "lanes") + alone.cast("int") * F.col("lanes")).cast("int"),
-            "length": F.when(alone, F.col("stride")).otherwise(size),
-        }
-    )
 
-    lanes_so_far = Window.partitionBy(*groups).orderBy("lane")
-    earlier_parts = (
-        dealt.groupBy(*groups, "lane")
-        .agg(F.ceil(F.sum("length") / F.max("stride")).alias("parts"))
-        .select("lane", (F.sum("parts").over(lanes_so_far) - F.col("parts")).alias("parts_before"))
-    )
-    lines_so_far = Window.partitionBy("lane").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        dealt.join(staging.save(earlier_parts), "lane")
-        .repartitionById(max(lane_count, 1), "lane")
-        .withColumn("offset", F.sum("length").over(lines_so_far))
-        .withColumn("part_no", F.col("parts_before") + F.ceil(F.col("offset") / F.col("stride")))
-    )
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        first_id = TaskContext.get().partitionId() << 32
+        open_parts, filled = {}, {}
+        for batch in batches:
+            part_ids, offsets = [], []
+            for group, header_bytes, line_bytes in zip(*(column.to_numpy().tolist() for column in batch), strict=True):
+                part_id = open_parts.get(group)
+                if part_id is None or filled[part_id] + line_bytes > max_bytes:
+                    part_id = open_parts[group] = first_id + len(filled)
+                    filled[part_id] = header_bytes
+                part_ids.append(part_id)
+                offsets.append(filled[part_id] - header_bytes)
+                filled[part_id] += line_bytes
+            columns = [pa.array(part_ids, pa.int64()), pa.array(offsets, pa.int64())]
+            yield pa.StructArray.from_arrays(columns, ["part_id", "offset"])
+        sizes.add(list(filled.items()))
+
+    return F.arrow_udf(cut, "part_id bigint, offset bigint").asNondeterministic()
+
+
+def _number_parts(files: Files, pattern: str, sizes: Mapping[int, int]) -> None:
+    """Rename the ``part_id`` folders that were just written to their number in the group and their size."""
+    found = (path.rpartition("/part_id=") for path in files.glob(pattern))
+    numbers = Counter()
+    for group, part_id in sorted((group, int(part_id)) for group, _, part_id in found):
+        numbers[group] += 1
+        numbered = f"{group}/part_no={numbers[group]}"
+        files.create_folder(numbered)
+        files.move(f"{group}/part_id={part_id}", f"{numbered}/part_bytes={sizes[part_id]}")

@@ -19,6 +19,7 @@ from attribution_audit.sinks.parts import read_parts, write_parts
 from attribution_audit.sinks.tables import KeyedTable, StoredTable
 from attribution_audit.sinks.workspace import Staging, new_folder, shared_folder
 from tests.compare import assert_rows, plan_of, rows
+from tests.work import stages_of
 
 QUOTING_TRAPS = [None, "", " a ", '"', '""', 'a"', '" ,', "\\", '\\"', "a\\", "a,b", "#", "null"]
 SPECIAL_CHARACTERS = ["\n", "\n\n", "a\r\nb", "\r", "\t", "\0", 'a\0\0"\0', "ж😀", "\N{BYTE ORDER MARK}"]
@@ -137,6 +138,20 @@ def test_a_group_that_just_fits_has_one_part_and_a_rerun_leaves_none_stale(spark
         assert [part for (part,) in rows(read_parts(spark, output, "t"), "part_no")] == parts
 
 
+def test_a_large_group_is_written_once_and_not_shuffled(spark, output):
+    frame = spark.range(0, 20_000, numPartitions=4).selectExpr("if(id % 500 = 0, null, 'a/b=[%]') AS g", "id")
+    with stages_of(spark) as stages:
+        write_parts({"t": frame}, ["g"], output, 20_000)
+    assert sum(stage.outputRecords() for stage in stages) == 20_000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+    delivered = read_parts(spark, output, "t")
+    assert rows(delivered, "g", "id") == rows(frame)
+    assert rows(delivered.where("g IS NULL"), "part_no") == [(1,)] * 40
+    numbers = {part_no for (part_no,) in rows(delivered.where("g IS NOT NULL"), "part_no")}
+    assert numbers == set(range(1, len(delivered.inputFiles())))
+
+
 def test_tables_are_delivered_together_under_their_own_headers(spark, output):
     wide = spark.createDataFrame([("a", 1, "x")], "g string, `n %` long, t string")
     parcel = {"wide": wide, "narrow": wide.select("t", "g"), "empty": wide.limit(0)}
