@@ -17,7 +17,8 @@ from attribution_audit.functions.events import (
 from attribution_audit.functions.times import HOUR, MINUTE, seconds, slot_number
 from attribution_audit.schemas import DEVICE, DEVICE_EVENT, ddl
 from attribution_audit.settings import REGISTRATION
-from attribution_audit.sinks.tables import KeyedTable
+from attribution_audit.sinks.tables import KeyedTable, StoredTable
+from attribution_audit.sinks.workspace import Staging
 from attribution_audit.sources.tables import EVENTS, FRAUD
 from attribution_audit.streaming.job import REPEAT_SALTS, StreamJob, upsert_into
 from attribution_audit.streaming.replay import replay
@@ -27,6 +28,9 @@ MATCH_TOLERANCE_SECONDS = 5 * MINUTE
 MATCH_SLOT_SECONDS = 2 * MATCH_TOLERANCE_SECONDS
 MATCH_SALTS = 8
 
+# A device is busy from the first batch that brings more of its conversions than this.
+BUSY_DEVICE_EVENTS = 1_000
+
 ALERT_COLUMNS = {
     "event_seq": "bigint",
     "fraud_seq": "bigint",
@@ -46,10 +50,11 @@ BURST_MIN_FAST_DEVICES = 3
 class FraudMatches(StreamJob):
     """Appends an alert for each conversion and fraud verdict about the same moment, whichever comes first.
 
-    The join key includes a time slot, so a row is compared only with its neighbours in time. Events
-    are also dealt over ``salts`` keys, each with a copy of the verdict, which splits a flood of
-    copies of one event. Raise it if ten minutes of one device's events are too many for that number
-    of tasks. A job keeps the number that it was started with.
+    The rows that can match are kept in the table ``seen``, and each batch is joined to itself and to the
+    stored rows of its time range. The join key includes a time slot, so a row is compared only with its
+    neighbours in time. A busy device's events are also dealt over ``salts`` keys, each with a copy of the
+    verdict, which splits a flood of copies of one event. Raise it if ten minutes of one device's events
+    are too many for that number of tasks. A job keeps the number that it was started with.
     """
 
     inputs = {
@@ -60,40 +65,76 @@ class FraudMatches(StreamJob):
     def __init__(self, spark: SparkSession, path: str | None = None, salts: int = MATCH_SALTS) -> None:
         super().__init__(spark, path)
         self.salts = salts
+        self.seen = StoredTable(spark, f"{self.path}/seen", ["feed"])
+        self.alerts = StoredTable(spark, f"{self.path}/alerts")
 
-    def rules(self) -> dict[str, int]:
-        return {"salts": self.salts, "slot_seconds": MATCH_SLOT_SECONDS}
+    def rules(self) -> dict[str, int | str]:
+        return {"salts": self.salts, "slot_seconds": MATCH_SLOT_SECONDS, "state": "table"}
 
     def writer(self, events: DataFrame, fraud: DataFrame) -> DataStreamWriter:
         can_match = is_conversion() & ~is_blank("device_id") & has_values("event_time")
+        slot = slot_number(F.col("event_time"), MATCH_SLOT_SECONDS)
+        shared = "ingest_seq", *DEVICE_EVENT, "event_time", slot.alias("slot")
+        conversions = events.where(can_match).select(F.lit(EVENTS).alias("feed"), *shared, credited_partner())
+        verdicts = fraud.where(can_match & is_fraud()).select(F.lit(FRAUD).alias("feed"), *shared, "fraud_reason")
+        return conversions.unionByName(verdicts, allowMissingColumns=True).writeStream.foreachBatch(self._take_batch)
+
+    def read(self) -> DataFrame:
+        return self.alerts.read() if self.alerts.exists() else self.spark.createDataFrame([], ddl(ALERT_COLUMNS))
+
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with Staging(self.spark) as staging:
+            # Read back in the job's session rather than the stream's, so that the joins are adaptive.
+            batch.write.parquet(path := staging.new_table())
+            arrived = self.spark.read.schema(batch.schema).parquet(path)
+            busy = staging.save(self._busy_devices(arrived).withColumn("is_busy", F.lit(True)))
+            own_salt = F.when(F.col("is_busy") & (F.col("feed") == EVENTS), salt(self.salts)).otherwise(0)
+            fresh = arrived.join(busy, list(DEVICE), "left").withColumn("salt", own_salt).drop("is_busy")
+            earlier = self._seen_around(arrived) if self.seen.exists() else fresh.limit(0)
+            alerts = self._match(fresh, fresh.unionByName(earlier), busy).union(self._match(earlier, fresh, busy))
+            # The alerts go first: they need ``seen`` as it was before this batch.
+            self.alerts.append_batch(alerts, batch_id)
+            self.seen.append_batch(fresh, batch_id)
+
+    def _busy_devices(self, arrived: DataFrame) -> DataFrame:
+        """The devices whose events are dealt over the salts, from this batch on or since an earlier one."""
+        counts = arrived.where(F.col("feed") == EVENTS).groupBy(*DEVICE).count()
+        busy = counts.where(F.col("count") > BUSY_DEVICE_EVENTS).select(*DEVICE)
+        if not self.seen.exists():
+            return busy
+        return busy.union(self.seen.read().where(F.col("salt") > 0).select(*DEVICE)).distinct()
+
+    def _seen_around(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows in the batch's range of slots or next to it. Row groups of other times are skipped."""
+        first, last = arrived.agg(F.min("slot") - 1, F.max("slot") + 1).first()
+        return self.seen.read().where(F.col("slot").between(first, last))
+
+    def _match(self, events_from: DataFrame, verdicts_from: DataFrame, busy: DataFrame) -> DataFrame:
+        """An alert for each conversion of the first rows and verdict of the second that are about one moment."""
         time, tolerance = F.col("event_time"), seconds(MATCH_TOLERANCE_SECONDS)
-        conversions = events.where(can_match).select(
-            F.col("ingest_seq").alias("event_seq"),
-            *DEVICE_EVENT,
-            "event_time",
-            credited_partner(),
-            slot_number(time, MATCH_SLOT_SECONDS).alias("slot"),
-            salt(self.salts).alias("salt"),
+        conversions = events_from.where(F.col("feed") == EVENTS).select(
+            F.col("ingest_seq").alias("event_seq"), *DEVICE_EVENT, "event_time", "partner", "slot", "salt"
         )
         # A verdict's range is as long as a slot, so its two ends name the two slots that it overlaps.
         ends = (slot_number(end, MATCH_SLOT_SECONDS) for end in (time - tolerance, time + tolerance))
-        verdicts = fraud.where(can_match & is_fraud()).select(
-            F.col("ingest_seq").alias("fraud_seq"),
-            *DEVICE_EVENT,
-            time.alias("verdict_time"),
-            "fraud_reason",
-            F.explode(F.array(*ends)).alias("slot"),
-            F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1).cast("bigint"))).alias("salt"),
+        last_salt = F.when(F.col("is_busy"), self.salts - 1).otherwise(0).cast("bigint")
+        verdicts = (
+            verdicts_from.where(F.col("feed") == FRAUD)
+            .join(busy, list(DEVICE), "left")
+            .select(
+                F.col("ingest_seq").alias("fraud_seq"),
+                *DEVICE_EVENT,
+                time.alias("verdict_time"),
+                "fraud_reason",
+                F.explode(F.array(*ends)).alias("slot"),
+                F.explode(F.sequence(F.lit(0), last_salt)).alias("salt"),
+            )
         )
-        alerts = (
+        return (
             conversions.join(verdicts, [*DEVICE_EVENT, "slot", "salt"])
             .where(F.col("verdict_time").between(time - tolerance, time + tolerance))
             .select(*ALERT_COLUMNS)
         )
-        return alerts.writeStream.format("parquet").option("path", f"{self.path}/alerts")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(ALERT_COLUMNS)).parquet(f"{self.path}/alerts")
 
 
 class SiteBursts(StreamJob):

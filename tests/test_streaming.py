@@ -12,7 +12,7 @@ from attribution_audit.settings import DEFAULT_SETTINGS, REGISTRATION
 from attribution_audit.sinks.versions import Versions
 from attribution_audit.sources.streams import read_stream
 from attribution_audit.sources.tables import EVENTS, read_events, table_path
-from attribution_audit.streaming.alerts import FraudMatches, SiteBursts
+from attribution_audit.streaming.alerts import BUSY_DEVICE_EVENTS, FraudMatches, SiteBursts
 from attribution_audit.streaming.conversions import DistinctConversions, HourlyConversions
 from attribution_audit.streaming.devices import DeviceSessions, StalledRegistrations
 from attribution_audit.streaming.exports import ExportIngest
@@ -109,6 +109,27 @@ def test_either_side_of_a_match_may_come_first(spark, deliver):
     assert rows(alerts, "event_seq", "fraud_seq") == [(1, 2), (2, 1)]
 
 
+def test_a_match_keeps_each_row_once_and_deals_out_only_a_flood(spark, deliver):
+    job, copies = FraudMatches(spark), BUSY_DEVICE_EVENTS + 1
+    deliver(job, [event("flood", ingest_seq=0), event("quiet", ingest_seq=-1)], [verdict("flood")])
+    deliver(job, [event("flood")] * copies, [])
+    alerts = deliver(job, [], [verdict("flood", ingest_seq=2), verdict("quiet", ingest_seq=3)])
+    flood_pairs = [(event_seq, fraud_seq) for event_seq in range(copies + 1) for fraud_seq in (1, 2)]
+    assert_rows(alerts.select("event_seq", "fraud_seq"), [(-1, 3), *flood_pairs])
+
+    seen = job.seen.read()
+    assert rows(seen.groupBy("device_id").count()) == [("flood", copies + 3), ("quiet", 2)]
+    assert set(rows(seen, "device_id", "salt")) == {("quiet", 0), *(("flood", salt) for salt in range(job.salts))}
+
+
+@pytest.mark.parametrize("crash_after", ["alerts", "seen"])
+def test_a_match_is_alerted_once_after_a_crash(spark, deliver, deliver_and_crash, crash_after):
+    job = FraudMatches(spark)
+    deliver_and_crash(crash_after, job, [event()], [verdict()])
+    assert deliver(job, [event(None, ingest_seq=2)], []).count() == 1
+    assert rows(deliver(job, [event(ingest_seq=3)], []), "event_seq", "fraud_seq") == [(1, 1), (3, 1)]
+
+
 def test_a_bad_download_is_set_aside_and_a_crash_doubles_nothing(spark, deliver, deliver_and_crash):
     job = ExportIngest(spark)
     deliver_and_crash("records", job, [download(export_text([verdict()])), download("")])
