@@ -5,12 +5,20 @@ row before the shuffle, and a placeholder id that holds a third of the table cos
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ARRIVAL = "ingest_seq"
 
+# About this many rows are held by a task that looks for repeats.
+ROWS_PER_TASK = 200_000
+
+# Rows are counted in this many buckets. One with so many rows over twice the mean holds a flood of copies.
+FLOOD_BUCKETS = 4096
+FLOOD_ROWS = 500
+
 
 def first_of(value: Column | str, among: Column, order: Column | None = None) -> Column:
     """Aggregate: ``value`` on the lowest-ordered row that meets ``among``; by default the first to arrive."""
@@ -35,3 +43,24 @@ def keep_first(
     """
     grouped = rows.groupBy(*keys).agg(F.min_by(F.struct(*columns), order).alias("_first"), *aggregates)
     return grouped.select(*("_first.*" if name == "_first" else name for name in grouped.columns))
+
+
+def first_arrivals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The distinct ``keys``, each with its lowest arrival number, for wide keys that seldom repeat.
+
+    Reducing such rows before the shuffle saves nothing, and makes a task hold all that it reads. So they are
+    first dealt over as many tasks as their number calls for, by ``spread_by``: a few of the keys, none
+    floating-point, that tell most rows apart. Only floods of rows that are equal in those, which would meet
+    in one task, are reduced where they lie. Counting the rows and finding the floods runs a job at once.
+    """
+
+    def distinct(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys).agg(F.min(ARRIVAL).alias(ARRIVAL))
+
+    bucket = F.pmod(F.xxhash64(*spread_by), FLOOD_BUCKETS)
+    counts = dict(rows.groupBy(bucket).count().collect())
+    total = sum(counts.values())
+    floods = [number for number, count in counts.items() if count > 2 * total / FLOOD_BUCKETS + FLOOD_ROWS]
+    tasks = max(ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.where(~bucket.isin(floods)).repartition(tasks, *spread_by)
+    return distinct(dealt).union(distinct(rows.where(bucket.isin(floods))))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from attribution_audit.functions.events import credited_partner, is_conversion, within_window
 from attribution_audit.functions.periods import Days
+from attribution_audit.operators.firsts import first_arrivals
 from attribution_audit.operators.scopes import ScopedRows
 from attribution_audit.schemas import DEVICE_EVENT, PLATFORM, SLICE, SOURCE_COLUMNS
 from attribution_audit.settings import ALL_COUNTRIES, DEFAULT_SETTINGS, NEW_MODEL, OLD_MODEL, ReportSettings
@@ -53,7 +54,7 @@ def drop_repeated_deliveries(events: DataFrame) -> DataFrame:
 
     The per-device tables skip this wide shuffle, because a repeat can never be a device's first row.
     """
-    distinct = events.groupBy("os", *SOURCE_COLUMNS).agg(F.min("ingest_seq").alias("ingest_seq"))
+    distinct = first_arrivals(events, ["os", *SOURCE_COLUMNS], spread_by=[*DEVICE_EVENT, "event_time"])
     return distinct.select("ingest_seq", "os", *SOURCE_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which large runs depend."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,14 +11,17 @@ from pyspark.sql import functions as F
 from attribution_audit.analytics.trends import top_fraud_sites
 from attribution_audit.audits.downloads import export_file_audit
 from attribution_audit.functions.periods import Days
+from attribution_audit.operators import firsts
 from attribution_audit.operators.lookup import lookup
+from attribution_audit.plans.conversions import drop_repeated_deliveries
 from attribution_audit.plans.stages import join_fraud, partner_summary
 from attribution_audit.session import session_options
 from attribution_audit.settings import Period
 from attribution_audit.sketches.sampling import audit_sample
 from attribution_audit.sources.tables import EVENTS, read_events, table_path
 from tests.builders import arrow_table, event
-from tests.compare import plan_of
+from tests.compare import plan_of, rows
+from tests.work import stages_of
 
 
 def test_all_variants_share_one_scan_of_each_feed_and_one_shuffle(spark, sample_dir):
@@ -57,6 +61,24 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job(spark, sample_dir)))
 
 
+@pytest.mark.parametrize("devices", [2_000, 6_000])
+def test_repeats_are_dropped_in_tasks_of_bounded_size(spark, make, monkeypatch, devices):
+    monkeypatch.setattr(firsts, "ROWS_PER_TASK", 200, raising=False)
+    events = make.events(*[event(f"d{number}") for number in range(devices)] * 2)
+    distinct = rows(drop_repeated_deliveries(events).select("ingest_seq", F.spark_partition_id()))
+    assert sorted(arrival for arrival, _ in distinct) == list(range(1, devices + 1))
+    assert max(Counter(task for _, task in distinct).values()) <= 200
+
+
+def test_a_flood_of_copies_shrinks_before_the_shuffle(spark, make):
+    near_copies = [event(None, cost_value=value) for value in (0.0, -0.0, float("nan"), None)]
+    events = make.events(*near_copies * 2_000, event(cost_value=0.0), event(cost_value=-0.0))
+    distinct = drop_repeated_deliveries(events.coalesce(4))
+    with stages_of(spark) as stages:
+        assert rows(distinct, "ingest_seq") == [(1,), (3,), (4,), (8_001,)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) <= 4 * 3 + 2
+
+
 def test_downloads_are_read_once(spark, sample_dir):
     plan = plan_of(export_file_audit(spark, sample_dir))
     assert plan.count("FileScan") == 1 and "Join" not in plan
